@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 import tempfile
@@ -72,10 +73,16 @@ def rows_of_sql(con, sql):
     return [tuple(_norm(x) for x in r) for r in con.execute(sql).fetchall()]
 
 
+def _naive_utc(v):
+    if isinstance(v, datetime.datetime) and v.tzinfo is not None:
+        return v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
+    return v
+
+
 def assert_same_rows(spark_df, con, sql, ordered=False, rel=1e-6):
     """Spark result equals the SQL result (as bags, or in order), floats within ``rel``."""
-    got = [tuple(r) for r in spark_df.collect()]
-    want = con.execute(sql).fetchall()
+    got = [tuple(_naive_utc(x) for x in r) for r in spark_df.collect()]
+    want = [tuple(_naive_utc(x) for x in r) for r in con.execute(sql).fetchall()]
     assert len(got) == len(want), (len(got), len(want))
     key = lambda r: tuple((x is None, str(type(x)), x if not isinstance(x, float) else round(x, 4)) for x in r)
     if not ordered:
