@@ -29,3 +29,14 @@ def count_fields(text: Column | str, sep: str = ",") -> Column:
     """Number of ``sep``-separated fields, empty ones included, without building an array."""
     col = F.col(text) if isinstance(text, str) else text
     return F.length(col) - F.length(F.replace(col, F.lit(sep), F.lit(""))) + F.lit(1)
+
+
+def with_fields(df, text: Column | str, sep: str, name: str = "f"):
+    """Add the split fields of ``text`` as array column ``name``, evaluated once per row.
+
+    Validity checks reference many fields of one split. A plain projection would be
+    inlined by the optimizer into each pushed-down predicate, splitting the same line once
+    per reference; producing the array through a one-element ``explode`` (a generator)
+    keeps it a computed column that predicates read instead of recompute.
+    """
+    return df.select("*", F.explode(F.array(split_fields(text, sep))).alias(name))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkwright.functions.numeric import is_decimal, parse_decimal
-from sparkwright.functions.text import field, split_fields, strip_quotes
+from sparkwright.functions.text import field, strip_quotes, with_fields
 from sparkwright.operators.metrics import accuracy, confusion_counts
 from sparkwright.operators.models import SEED, assemble, cached
 from sparkwright.operators.profile import correlate_with, describe_columns
@@ -49,9 +49,7 @@ N_COMPONENTS = 3
 def classify_bank_lines(lines: DataFrame) -> DataFrame:
     """Quotes removed, split on ``;``; valid lines have 17 fields and numeric
     age, balance, day, duration, campaign, pdays and previous. Text is trimmed."""
-    parts = lines.where(F.col("line") != F.lit(BANK_HEADER)).select(
-        "line_id", "line", split_fields(strip_quotes("line"), ";").alias("f")
-    )
+    parts = with_fields(lines.where(F.col("line") != F.lit(BANK_HEADER)).select("line_id", "line"), strip_quotes("line"), ";")
     cols, reason = [], F.when(F.size("f") != len(BANK_FIELDS), F.lit("field_count"))
     for i, (name, kind) in enumerate(BANK_FIELDS):
         raw = F.trim(field(F.col("f"), i))

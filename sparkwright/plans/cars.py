@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkwright.functions.numeric import parse_decimal, parse_whole
-from sparkwright.functions.text import count_fields, field, split_fields
+from sparkwright.functions.text import count_fields, field, split_fields, with_fields
 from sparkwright.operators.models import assemble, cached, kmeans_until_stable
 from sparkwright.operators.profile import standardize
 from sparkwright.plans.outputs import write_table
@@ -40,7 +40,7 @@ def without_headers(lines: DataFrame, header: str) -> DataFrame:
 def classify_car_lines(lines: DataFrame, header: str) -> DataFrame:
     """Typed columns named from ``header`` plus a ``reason`` for lines without exactly that many fields."""
     names = column_names(header)
-    parts = without_headers(lines, header).select("line_id", "line", split_fields("line", ",").alias("f"))
+    parts = with_fields(without_headers(lines, header).select("line_id", "line"), "line", ",")
     cols = []
     for i, name in enumerate(names):
         raw = field(F.col("f"), i)

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkwright.functions.numeric import is_decimal, round_to_multiple, row_mean
-from sparkwright.functions.text import field, split_fields, strip_quotes
+from sparkwright.functions.text import field, strip_quotes, with_fields
 from sparkwright.operators.metrics import accuracy, accuracy_and_weighted_f1, confusion_counts
 from sparkwright.operators.models import SEED, assemble, cached, drop_null_features, kmeans_until_stable
 from sparkwright.operators.profile import correlate_with, describe_columns, standardize
@@ -91,7 +91,7 @@ def classify_card_lines(lines: DataFrame) -> DataFrame:
     fields, a non-empty custid, a sex of 1, 2, M or F and decimal numbers elsewhere.
     """
     kept = lines.where(~F.col("line").contains(HEADER_MARKER) & ~F.col("line").contains(JUNK_MARKER))
-    parts = kept.select("line_id", "batch_name", "line", split_fields(strip_quotes("line"), ",").alias("f"))
+    parts = with_fields(kept.select("line_id", "batch_name", "line"), strip_quotes("line"), ",")
     raw = {name: F.trim(field(F.col("f"), i)) for i, name in enumerate(CARD_FIELDS)}
     reason = F.when(F.size("f") != len(CARD_FIELDS), F.lit("field_count"))
     reason = reason.when(raw["custid"] == "", F.lit("empty_custid"))
@@ -326,13 +326,25 @@ def credit_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return assign_split(_decoded(spark, data_dir)).select("line_id", "custid", "bucket", "part")
 
 
-def tree_scores(spark: SparkSession, decoded: DataFrame, summary: bool = True) -> DataFrame:
-    train, test = split_frames(decoded)
-    with cached(train):
-        model = fit_tree(train)
+def fit_and_score(spark: SparkSession, decoded: DataFrame, fit, score, name: str, summary=None) -> DataFrame:
+    """Fit on the train side and score the test side of one cached model frame.
+
+    The frame (parsed, decoded, split and assembled rows) is cached once for the fit's
+    passes and the scoring; the scores are written below the shared folder and read
+    back, so the returned table no longer depends on the cache or the raw text.
+    """
+    framed = model_frame(decoded)
+    with cached(framed):
+        model = fit(framed.where(F.col("part") == "train"))
+        path = write_table(score(model, framed.where(F.col("part") == "test")), output_path(spark, "credit", name))
     if summary:
-        write_summary(spark, "credit_tree", {"num_nodes": model.numNodes, "depth": model.depth})
-    return score_tree(model, test)
+        write_summary(spark, name, summary(model))
+    return spark.read.parquet(path)
+
+
+def tree_scores(spark: SparkSession, decoded: DataFrame, summary: bool = True) -> DataFrame:
+    facts = (lambda m: {"num_nodes": m.numNodes, "depth": m.depth}) if summary else None
+    return fit_and_score(spark, decoded, fit_tree, score_tree, "tree_scores", facts)
 
 
 def credit_decision_tree(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -341,17 +353,11 @@ def credit_decision_tree(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def credit_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
-    train, test = split_frames(_decoded(spark, data_dir))
-    with cached(train):
-        model = fit_forest(train)
-    return score_forest(model, test)
+    return fit_and_score(spark, _decoded(spark, data_dir), fit_forest, score_forest, "forest_scores")
 
 
 def credit_naive_bayes(spark: SparkSession, data_dir: str) -> DataFrame:
-    train, test = split_frames(_decoded(spark, data_dir))
-    with cached(train):
-        model = fit_naive_bayes(train)
-    return score_tree(model, test)
+    return fit_and_score(spark, _decoded(spark, data_dir), fit_naive_bayes, score_tree, "naive_bayes_scores")
 
 
 def compare_classifiers(spark: SparkSession, decoded: DataFrame) -> DataFrame:
@@ -386,20 +392,19 @@ def fold_column(custid: str = "custid"):
 def credit_tuned_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two-fold cross-validation of tree depth 4, 5, 6 by weighted F1 on train rows,
     refit of the best depth on all train rows, then test accuracy and weighted F1."""
-    train, test = split_frames(_decoded(spark, data_dir))
-    train = train.withColumn("fold", fold_column())
+    framed = model_frame(_decoded(spark, data_dir)).withColumn("fold", fold_column())
     tree = DecisionTreeClassifier(labelCol=LABEL, featuresCol="features", impurity="gini", maxBins=32, seed=SEED)
     grid = ParamGridBuilder().addGrid(tree.maxDepth, TUNED_DEPTHS).build()
     evaluator = MulticlassClassificationEvaluator(labelCol=LABEL, predictionCol="prediction", metricName="f1")
     cv = CrossValidator(
         estimator=tree, estimatorParamMaps=grid, evaluator=evaluator, foldCol="fold", numFolds=2, parallelism=3
     )
-    with cached(train):
-        cv_model = cv.fit(train)
-    metrics = list(cv_model.avgMetrics)
-    best = max(range(len(metrics)), key=lambda i: (metrics[i], -TUNED_DEPTHS[i]))
-    scored = score_tree(cv_model.bestModel, test)
-    quality = accuracy_and_weighted_f1(scored, LABEL).collect()[0]
+    with cached(framed):
+        cv_model = cv.fit(framed.where(F.col("part") == "train"))
+        metrics = list(cv_model.avgMetrics)
+        best = max(range(len(metrics)), key=lambda i: (metrics[i], -TUNED_DEPTHS[i]))
+        scored = score_tree(cv_model.bestModel, framed.where(F.col("part") == "test"))
+        quality = accuracy_and_weighted_f1(scored, LABEL).collect()[0]
     row = (TUNED_DEPTHS[best], float(metrics[best]), quality["accuracy"], quality["weighted_f1"])
     return spark.createDataFrame([row], "best_depth int, cv_f1 double, test_accuracy double, test_f1 double")
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkwright.functions.numeric import is_decimal, parse_decimal
-from sparkwright.functions.text import field, split_fields
+from sparkwright.functions.text import field, split_fields, with_fields
 from sparkwright.operators.metrics import accuracy, confusion_counts
 from sparkwright.operators.models import SEED, cached, drop_null_features
 from sparkwright.plans.outputs import write_summary, write_table
@@ -35,7 +35,7 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def classify_flower_lines(lines: DataFrame, header: str) -> DataFrame:
     names = column_names(header)
-    parts = lines.where(F.col("line") != F.lit(header)).select("line_id", "line", split_fields("line", ",").alias("f"))
+    parts = with_fields(lines.where(F.col("line") != F.lit(header)).select("line_id", "line"), "line", ",")
     cols = [parse_decimal(field(F.col("f"), i)).alias(n) for i, n in enumerate(names[:-1])]
     cols.append(field(F.col("f"), len(names) - 1).alias(names[-1]))
     reason = F.when(F.size("f") != len(names), F.lit("field_count"))
@@ -58,8 +58,7 @@ def flower_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def round_and_label(lines: DataFrame) -> DataFrame:
     """Header lines pass through; data lines get whole-number measures (half to even) and an
     upper-case species; lines that are not five fields with four numbers are left out."""
-    f = split_fields("line", ",")
-    parts = lines.select("line_id", "line", f.alias("f"))
+    parts = with_fields(lines.select("line_id", "line"), "line", ",")
     measures = [field(F.col("f"), i) for i in range(4)]
     numeric = F.size("f") == 5
     for m in measures:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkwright.functions.numeric import is_decimal, parse_decimal
-from sparkwright.functions.text import field, split_fields
+from sparkwright.functions.text import field, with_fields
 from sparkwright.operators.metrics import r2_score
 from sparkwright.operators.models import assemble, cached
 from sparkwright.operators.profile import correlate_with, describe_columns
@@ -25,9 +25,7 @@ HORSEPOWER_FILL = 80.0
 def classify_mpg_lines(lines: DataFrame, horsepower_fill: float = HORSEPOWER_FILL) -> DataFrame:
     """Eight fields: seven numbers and a name. Horsepower that is ``?`` or unparsable
     takes the fixed ``horsepower_fill``; any other unparsable number quarantines the line."""
-    parts = lines.where(~F.col("line").contains(HEADER_MARKER)).select(
-        "line_id", "line", split_fields("line", ",").alias("f")
-    )
+    parts = with_fields(lines.where(~F.col("line").contains(HEADER_MARKER)).select("line_id", "line"), "line", ",")
     cols, reason = [], F.when(F.size("f") != len(MPG_FIELDS), F.lit("field_count"))
     for i, name in enumerate(MPG_FIELDS):
         raw = field(F.col("f"), i)

@@ -9,20 +9,22 @@ from pyspark.sql import SparkSession
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
 
+SHARED_DIR_KEY = "sparkwright.shared.dir"
+
+
 def shared_dir(spark: SparkSession) -> str:
     """Folder shared by all executors, as named by ``spark.checkpoint.dir``.
 
     Jobs write landed tables, models and stream checkpoints below it so that lost
-    executors never take results with them. The setting belongs to the cluster;
-    the library only reads it.
+    executors never take results with them. The setting belongs to the cluster and is
+    read from the session. Only when it is unset does the library pick one itself: the
+    folder given to ``use_checkpoint_dir`` (tests, local tools) or else one below the
+    session's warehouse folder (shared storage on a cluster, a local folder in local mode).
     """
-    path = spark.conf.get(CHECKPOINT_DIR_KEY, None)
-    if not path:
-        path = spark.sparkContext.getCheckpointDir()
+    path = spark.sparkContext.getConf().get(CHECKPOINT_DIR_KEY, None) or spark.conf.get(SHARED_DIR_KEY, None)
     if not path:
-        raise RuntimeError(
-            f"{CHECKPOINT_DIR_KEY} is not set; point it at a folder every executor can reach"
-        )
+        path = posixpath.join(spark.conf.get("spark.sql.warehouse.dir"), "_checkpoints")
+        use_checkpoint_dir(spark, path)
     return path
 
 
@@ -32,11 +34,16 @@ def output_path(spark: SparkSession, *parts: str) -> str:
 
 
 def use_checkpoint_dir(spark: SparkSession, path: str) -> None:
-    """Set ``spark.checkpoint.dir`` when the session has none (local runs and tests)."""
-    current = spark.conf.get(CHECKPOINT_DIR_KEY, None) or spark.sparkContext.getCheckpointDir()
-    if not current:
-        spark.conf.set(CHECKPOINT_DIR_KEY, path)
-        spark.sparkContext.setCheckpointDir(path)
+    """Use ``path`` as the shared folder when the cluster names none (local runs and tests).
+
+    ``spark.checkpoint.dir`` itself is fixed when the context starts, so the choice is
+    recorded as a session setting and given to ``SparkContext.setCheckpointDir``.
+    """
+    if spark.sparkContext.getConf().get(CHECKPOINT_DIR_KEY, None):
+        return
+    spark.conf.set(SHARED_DIR_KEY, path)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(posixpath.join(path, "rdd"))
 
 
 def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "sparkwright") -> SparkSession:
