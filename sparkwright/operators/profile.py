@@ -60,7 +60,8 @@ def pearson(x, y):
     xx = F.when(y.isNotNull(), x.cast("double"))
     yy = F.when(x.isNotNull(), y.cast("double"))
     r = F.try_divide(F.covar_samp(xx, yy), F.stddev_samp(xx) * F.stddev_samp(yy))
-    return F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r))
+    # greatest/least skip nulls, so the clamp applies only to a defined coefficient.
+    return F.when(r.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
 
 
 def correlate_with(df: DataFrame, target: str, columns: Sequence[str]) -> DataFrame:
