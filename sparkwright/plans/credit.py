@@ -277,6 +277,26 @@ def credit_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return landed.rows(spark).select(*CREDIT_ROW_COLUMNS)
 
 
+def credit_quarantine_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Card lines that are neither headers nor junk but fail parsing, with the reason."""
+    return credit_quarantine(_lines(spark, data_dir))
+
+
+def credit_ingest_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines read, dropped (headers, junk), rejected and accepted, from one classification pass."""
+    lines = _lines(spark, data_dir)
+    classified = classify_card_lines(lines)
+    outcome = F.when(F.col("reason").isNull(), F.lit("accepted")).otherwise(F.lit("rejected"))
+    kept = classified.groupBy(outcome.alias("outcome")).agg(F.count(F.lit(1)).alias("n"))
+    read = lines.agg(F.lit("read").alias("outcome"), F.count(F.lit(1)).alias("n"))
+    totals = kept.unionByName(read)
+    dropped = totals.agg(
+        F.lit("dropped").alias("outcome"),
+        (F.sum(F.when(F.col("outcome") == "read", F.col("n")).otherwise(-F.col("n")))).cast("bigint").alias("n"),
+    )
+    return totals.unionByName(dropped)
+
+
 def credit_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return _features(spark, data_dir, clamped=False)
 

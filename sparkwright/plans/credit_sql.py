@@ -189,3 +189,30 @@ SELECT line_id, custid,
   {", ".join(f"CASE WHEN s_{c} <> 0 THEN ({c} - m_{c}) / s_{c} END AS {c}_z" for c in ["sex", "education", "marriage", "age"])}
 FROM credit_decode CROSS JOIN stats
 """
+
+_REASON = (
+    "CASE WHEN len(f) <> 25 THEN 'field_count' WHEN trim(f[1]) = '' THEN 'empty_custid' "
+    "WHEN trim(f[3]) NOT IN ('1', '2', 'M', 'F') THEN 'bad_sex' "
+    + " ".join(
+        f"WHEN NOT coalesce(regexp_full_match(trim(f[{i + 1}]), '{DECIMAL_PATTERN}'), false) THEN 'not_numeric:{name}'"
+        for i, name in enumerate(CARD_FIELDS)
+        if name not in CARD_TEXT_FIELDS
+    )
+    + " END"
+)
+
+CREDIT_QUARANTINE_LINES_SQL = f"""
+WITH {CREDIT_ROWS_CTE},
+reasons AS (SELECT line_id, {_REASON} AS reason FROM kept)
+SELECT r.line_id, l.line, r.reason FROM reasons r JOIN card_lines l USING (line_id) WHERE r.reason IS NOT NULL
+"""
+
+CREDIT_INGEST_COUNTS_SQL = f"""
+WITH {CREDIT_ROWS_CTE},
+c AS (SELECT (SELECT COUNT(*) FROM card_lines) AS n_read, (SELECT COUNT(*) FROM kept) AS n_kept,
+             (SELECT COUNT(*) FROM credit_rows) AS n_ok)
+SELECT 'read' AS outcome, n_read AS n FROM c
+UNION ALL SELECT 'dropped', n_read - n_kept FROM c
+UNION ALL SELECT 'rejected', n_kept - n_ok FROM c WHERE n_kept > n_ok
+UNION ALL SELECT 'accepted', n_ok FROM c WHERE n_ok > 0
+"""

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import importlib
 import os
+import re
 
 import pytest
 
@@ -37,5 +38,5 @@ CASES = list(_cases())
 def test_job_matches_reference_sql(spark, folder, module, job, sql):
     data_dir = os.path.join(data_root(), folder)
     fn = getattr(importlib.import_module(module), job)
-    ordered = "ORDER BY" in sql.split("SELECT")[-1] and "LIMIT" not in sql
+    ordered = re.search(r"ORDER BY[^()]*$", sql.strip()) is not None
     assert_same_rows(fn(spark, data_dir), duck(data_dir), sql, ordered=ordered)
