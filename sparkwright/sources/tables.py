@@ -15,9 +15,21 @@ def table_path(data_dir: str, name: str) -> str:
     return posixpath.join(data_dir, f"{name}.parquet")
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table ``name`` stored as ``<data_dir>/<name>.parquet``."""
-    return spark.read.parquet(table_path(data_dir, name))
+def read_table(spark: SparkSession, data_dir: str, name: str, min_partitions: int | None = None) -> DataFrame:
+    """The table ``name`` stored as ``<data_dir>/<name>.parquet``.
+
+    Large tables arrive as many files and row groups and scan in parallel as they are.
+    A table that is a single unsplittable row group would be parsed by one task, so when
+    the scan yields fewer partitions than the cluster's default parallelism (or
+    ``min_partitions``) its rows are spread round-robin first. That shuffle only ever
+    happens for inputs too small to split, and filters and column pruning still reach
+    the scan beneath it.
+    """
+    df = spark.read.parquet(table_path(data_dir, name))
+    target = min_partitions or spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        df = df.repartition(target)
+    return df
 
 
 def first_line(lines: DataFrame, order_col: str = "line_id", text_col: str = "line") -> str | None:
