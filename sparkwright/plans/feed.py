@@ -20,9 +20,10 @@ def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dedupe_feed(feed: DataFrame) -> DataFrame:
-    """One row per ``line_id``. Copies are identical, so any survivor is the row; the key
-    is the unique line id, so the shuffle is even however skewed the handles are."""
-    return feed.dropDuplicates(["line_id"]).select(*FEED_COLUMNS)
+    """One row per ``line_id``. Rows sharing a line id are exact copies, so removing
+    duplicate rows is the same as keeping one row per id, and it runs as a hash aggregate
+    on the row (no sort, no per-column ``first`` buffers)."""
+    return feed.select(*FEED_COLUMNS).distinct()
 
 
 def feed_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,9 +31,11 @@ def feed_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_lines_per_handle(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct lines per handle. Deduplication shuffles by line id; the count then
-    combines map-side, so the bot handle with a tenth of all rows is not a hot reducer."""
-    return dedupe_feed(_feed(spark, data_dir)).groupBy("handle").agg(F.count(F.lit(1)).alias("n"))
+    """Distinct lines per handle. The distinct (line id, handle) pairs shuffle on both
+    columns, and the count then combines map-side, so the bot handle with a tenth of all
+    rows never becomes one hot reducer."""
+    lines = _feed(spark, data_dir).select("line_id", "handle").distinct()
+    return lines.groupBy("handle").agg(F.count(F.lit(1)).alias("n"))
 
 
 def feed_upper_text(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,9 @@ def table_path(data_dir: str, name: str) -> str:
     return posixpath.join(data_dir, f"{name}.parquet")
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, min_partitions: int | None = None) -> DataFrame:
+def read_table(
+    spark: SparkSession, data_dir: str, name: str, min_partitions: int | None = None, spread: bool = True
+) -> DataFrame:
     """The table ``name`` stored as ``<data_dir>/<name>.parquet``.
 
     Large tables arrive as many files and row groups and scan in parallel as they are.
@@ -23,9 +25,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str, min_partitions: in
     the scan yields fewer partitions than the cluster's default parallelism (or
     ``min_partitions``) its rows are spread round-robin first. That shuffle only ever
     happens for inputs too small to split, and filters and column pruning still reach
-    the scan beneath it.
+    the scan beneath it. Lookup tables meant to be broadcast pass ``spread=False``.
     """
     df = spark.read.parquet(table_path(data_dir, name))
+    if not spread:
+        return df
     target = min_partitions or spark.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < target:
         df = df.repartition(target)
