@@ -23,8 +23,8 @@ REG_PARAM = 0.1
 
 
 def observations(ratings: DataFrame) -> DataFrame:
-    """One observation per (user, item): the mean of its non-null ratings. Ids are below
-    2^31 by contract and are narrowed to the int ids ALS works with."""
+    """One observation per (user, item): the mean of its non-null ratings. Ids in the
+    ratings source are below 2^31 and are narrowed to the int ids ALS works with."""
     rated = ratings.where(F.col("rating").isNotNull())
     return rated.groupBy("user_id", "item_id").agg(F.avg("rating").alias("rating")).select(
         F.col("user_id").cast("int").alias("user"),

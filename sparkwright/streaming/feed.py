@@ -71,6 +71,19 @@ def read_feed_stream(
     return reader.parquet(source_dir)
 
 
+def read_socket_lines(spark: SparkSession, host: str, port: int) -> DataFrame:
+    """Lines from a TCP text source, each stamped with its arrival time as ``arrived_at``.
+
+    For feeds that arrive over a socket instead of as files; the windowed jobs below work
+    on its ``arrived_at`` like on the file feed. The socket source cannot replay after a
+    restart, so landing through ``land_stream`` is what makes such a feed durable.
+    """
+    raw = spark.readStream.format("socket").option("host", host).option("port", port).option(
+        "includeTimestamp", True
+    ).load()
+    return raw.select(F.col("value").alias("text"), F.col("timestamp").alias("arrived_at"))
+
+
 def land_stream(stream: DataFrame, path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Append the stream to a Parquet folder through the exactly-once file sink."""
     writer = stream.writeStream.format("parquet").option("path", path).option("checkpointLocation", checkpoint)
