@@ -16,7 +16,7 @@ from sparkwright.operators.models import assemble, cached, kmeans_until_stable
 from sparkwright.operators.profile import standardize
 from sparkwright.plans.outputs import write_table
 from sparkwright.session import output_path
-from sparkwright.sources.ingest import Landed, accepted, land
+from sparkwright.sources.ingest import Landed, accepted, land, rejected
 from sparkwright.sources.tables import first_line, read_table
 
 DEFAULT_HEADER = "MAKE,FUELTYPE,ASPIRE,DOORS,BODY,DRIVE,CYLINDERS,HP,RPM,MPG-CITY,MPG-HWY,PRICE"
@@ -69,6 +69,12 @@ def car_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return landed.rows(spark)
 
 
+def car_quarantine_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalogue lines (other than headers) without the header's number of fields, with the reason."""
+    lines = _lines(spark, data_dir)
+    return rejected(classify_car_lines(lines, catalogue_header(lines)))
+
+
 def cleanse_lines(lines: DataFrame, header: str) -> DataFrame:
     """Doors ``two`` to ``2`` and anything else to ``4``; drive upper-cased; other fields kept."""
     n = len(column_names(header))

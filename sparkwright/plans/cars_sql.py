@@ -78,3 +78,8 @@ SELECT line_id,
   CAST(hp AS DOUBLE) AS hp, CAST(rpm AS DOUBLE) AS rpm, CAST(mpg_city AS DOUBLE) AS mpg_city
 FROM car_rows WHERE hp IS NOT NULL AND rpm IS NOT NULL AND mpg_city IS NOT NULL
 """
+
+CAR_QUARANTINE_LINES_SQL = f"""
+SELECT line_id, line, 'field_count' AS reason FROM car_lines
+WHERE line <> {_HEADER} AND len(string_split(line, ',')) <> 12
+"""

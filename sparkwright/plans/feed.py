@@ -72,3 +72,20 @@ def vocabulary_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct words found in both sources (distinct each side, then a semi join)."""
     sms, feed = _vocabularies(spark, data_dir)
     return sms.intersect(feed)
+
+
+LATE_AFTER_SECONDS = 600
+
+
+def feed_late_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivery lag per hour of arrival: distinct lines, those posted more than ten minutes
+    before they arrived, and the largest lag in seconds. Rows without a posting time count
+    as lines but never as late."""
+    lines = _feed(spark, data_dir).select("line_id", "arrived_at", "posted_at").distinct()
+    lag = F.unix_micros("arrived_at") - F.unix_micros("posted_at")
+    hour = F.date_trunc("hour", "arrived_at").alias("arrival_hour")
+    return lines.groupBy(hour).agg(
+        F.count(F.lit(1)).alias("n_lines"),
+        F.count_if(lag > LATE_AFTER_SECONDS * 1_000_000).alias("n_late"),
+        (F.max(lag) / 1e6).alias("max_lag_seconds"),
+    )

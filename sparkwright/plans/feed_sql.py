@@ -32,3 +32,11 @@ VOCABULARY_OVERLAP_SQL = f"""
 {_WORDS}
 SELECT word FROM sms_words WHERE word <> '' INTERSECT SELECT word FROM feed_words WHERE word <> ''
 """
+
+FEED_LATE_POSTS_SQL = """
+SELECT date_trunc('hour', arrived_at) AS arrival_hour, COUNT(*) AS n_lines,
+  COUNT(*) FILTER (WHERE epoch_us(arrived_at) - epoch_us(posted_at) > 600000000) AS n_late,
+  max(epoch_us(arrived_at) - epoch_us(posted_at)) / 1e6 AS max_lag_seconds
+FROM (SELECT DISTINCT line_id, arrived_at, posted_at FROM feed_lines)
+GROUP BY 1
+"""

@@ -270,7 +270,9 @@ def feed_sliding_line_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_running_total(spark: SparkSession, data_dir: str) -> DataFrame:
     schema = T.StructType([T.StructField("total", T.LongType())])
-    return _run_update_job(spark, data_dir, "running_total", running_total, [], schema)
+    newest = _run_update_job(spark, data_dir, "running_total", running_total, [], schema)
+    # Exactly one row, also before the first line has arrived.
+    return newest.agg(F.coalesce(F.max("total"), F.lit(0).cast("bigint")).alias("total"))
 
 
 def feed_event_time_counts(spark: SparkSession, data_dir: str) -> DataFrame:
