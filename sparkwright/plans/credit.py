@@ -12,9 +12,9 @@ quoted fields and malformed rows. The study:
    hash split of the customer id, and tunes the tree depth by cross-validation,
 7. segments customers by k-means on standardised demographics.
 
-Everything up to the models is narrow projections plus broadcast joins against the
-three literal code tables (a fixed handful of rows), i.e. one scan of the raw lines
-with no shuffle; reports add one partial/final hash aggregate each.
+Everything up to the models is narrow projections (the three code tables are literal
+maps looked up inside the projection), i.e. one scan of the raw lines with no join and
+no shuffle; reports add one partial/final hash aggregate each.
 """
 
 from __future__ import annotations
@@ -168,24 +168,26 @@ def credit_features_from_rows(rows: DataFrame, clamped: bool = False) -> DataFra
     )
 
 
-def code_tables(spark: SparkSession) -> tuple[DataFrame, DataFrame, DataFrame]:
-    sex = spark.createDataFrame(SEX_NAMES, "sex_code double, sex_name string")
-    edu = spark.createDataFrame(EDUCATION_NAMES, "ed_code double, ed_str string")
-    mar = spark.createDataFrame(MARRIAGE_NAMES, "marr_code double, marr_desc string")
-    return sex, edu, mar
+def code_lookup(pairs: list[tuple[float, str]], code) -> F.Column:
+    """Name of ``code`` in a literal code table, null when the code is not listed."""
+    table = F.create_map(*[x for k, v in pairs for x in (F.lit(k), F.lit(v))])
+    return F.try_element_at(table, code)
 
 
 def decode_codes(spark: SparkSession, features: DataFrame) -> DataFrame:
     """Attach ``sex_name``, ``ed_str`` and ``marr_desc``; rows with unlisted codes drop out.
 
-    The code tables are literals of a few rows, so broadcasting them is safe at any
-    input size: the join runs map-side with no shuffle of the feature rows.
+    The three code tables are literals of a few entries each, so the lookup is a map
+    literal inside the projection: the same result as an inner join against each table,
+    with no join, no broadcast and no shuffle, whatever the number of feature rows.
     """
-    sex, edu, mar = code_tables(spark)
-    out = features.join(F.broadcast(sex), features["sex"] == sex["sex_code"], "inner")
-    out = out.join(F.broadcast(edu), out["education"] == edu["ed_code"], "inner")
-    out = out.join(F.broadcast(mar), out["marriage"] == mar["marr_code"], "inner")
-    return out.select(*FEATURE_COLUMNS, "sex_name", "ed_str", "marr_desc")
+    names = features.withColumns({
+        "sex_name": code_lookup(SEX_NAMES, F.col("sex")),
+        "ed_str": code_lookup(EDUCATION_NAMES, F.col("education")),
+        "marr_desc": code_lookup(MARRIAGE_NAMES, F.col("marriage")),
+    })
+    listed = F.col("sex_name").isNotNull() & F.col("ed_str").isNotNull() & F.col("marr_desc").isNotNull()
+    return names.where(listed).select(*FEATURE_COLUMNS, "sex_name", "ed_str", "marr_desc")
 
 
 def split_column(custid: str = "custid"):
