@@ -77,20 +77,20 @@ def correlate_with(df: DataFrame, target: str, columns: Sequence[str]) -> DataFr
 def standardize(df: DataFrame, columns: Sequence[str], suffix: str = "_z", zero_sd: float | None = None) -> DataFrame:
     """Add ``(x - mean) / sample stddev`` columns named ``<c><suffix>``.
 
-    Means and deviations come from one aggregation over all rows; the resulting single
-    row is joined back by broadcast (its size is one row, whatever the input size).
-    When a deviation is 0 the scaled value is ``zero_sd`` (null by default).
+    Means and deviations come from one aggregation over all rows, used as a single
+    scalar subquery (a struct of all statistics, computed once and reused), so the rows
+    are neither joined nor collected. When a deviation is 0 the scaled value is
+    ``zero_sd`` (null by default).
     """
     stats = df.agg(
-        *[F.avg(F.col(c).cast("double")).alias(f"__m_{c}") for c in columns],
-        *[F.stddev_samp(F.col(c).cast("double")).alias(f"__s_{c}") for c in columns],
-    )
-    joined = df.crossJoin(F.broadcast(stats))
+        F.struct(
+            *[F.avg(F.col(c).cast("double")).alias(f"m{i}") for i, c in enumerate(columns)],
+            *[F.stddev_samp(F.col(c).cast("double")).alias(f"s{i}") for i, c in enumerate(columns)],
+        ).alias("stats")
+    ).scalar()
+    fallback = F.lit(zero_sd).cast("double") if zero_sd is not None else F.lit(None).cast("double")
     scaled = {}
-    for c in columns:
-        m, s = F.col(f"__m_{c}"), F.col(f"__s_{c}")
-        z = (F.col(c).cast("double") - m) / s
-        fallback = F.lit(zero_sd).cast("double") if zero_sd is not None else F.lit(None).cast("double")
-        scaled[f"{c}{suffix}"] = F.when(s != 0, z).otherwise(fallback)
-    out = joined.withColumns(scaled)
-    return out.drop(*[f"__m_{c}" for c in columns], *[f"__s_{c}" for c in columns])
+    for i, c in enumerate(columns):
+        m, s = stats.getField(f"m{i}"), stats.getField(f"s{i}")
+        scaled[f"{c}{suffix}"] = F.when(s != 0, (F.col(c).cast("double") - m) / s).otherwise(fallback)
+    return df.withColumns(scaled)

@@ -88,15 +88,11 @@ def flower_mean_sepal_length(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flower_count_above_mean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lines strictly above the overall mean. The mean is a one-row aggregate joined back
-    by broadcast, so the plan stays distributed without a driver round trip."""
+    """Lines strictly above the overall mean. The mean is a scalar subquery over the same
+    values, so the plan stays lazy and distributed: no join and no driver round trip."""
     values = _sepal_values(_lines(spark, data_dir))
-    mean = values.agg(F.try_divide(F.sum("v"), F.count(F.lit(1))).alias("mean_sepal_length"))
-    joined = values.crossJoin(F.broadcast(mean))
-    return joined.agg(
-        F.first("mean_sepal_length", ignorenulls=True).alias("mean_sepal_length"),
-        F.count_if(F.col("v") > F.col("mean_sepal_length")).alias("n_above"),
-    )
+    mean = values.agg(F.try_divide(F.sum("v"), F.count(F.lit(1)))).scalar()
+    return values.agg(mean.alias("mean_sepal_length"), F.count_if(F.col("v") > mean).alias("n_above"))
 
 
 def flower_petal_width_by_species(spark: SparkSession, data_dir: str) -> DataFrame:
