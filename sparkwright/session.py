@@ -10,6 +10,7 @@ CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
 
 SHARED_DIR_KEY = "sparkwright.shared.dir"
+NAMESPACE_KEY = "sparkwright.namespace"
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -21,7 +22,7 @@ def shared_dir(spark: SparkSession) -> str:
     folder given to ``use_checkpoint_dir`` (tests, local tools) or else one below the
     session's warehouse folder (shared storage on a cluster, a local folder in local mode).
     """
-    path = spark.sparkContext.getConf().get(CHECKPOINT_DIR_KEY, None) or spark.conf.get(SHARED_DIR_KEY, None)
+    path = spark.conf.get(CHECKPOINT_DIR_KEY, None) or spark.conf.get(SHARED_DIR_KEY, None)
     if not path:
         path = posixpath.join(spark.conf.get("spark.sql.warehouse.dir"), "_checkpoints")
         use_checkpoint_dir(spark, path)
@@ -29,21 +30,25 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def output_path(spark: SparkSession, *parts: str) -> str:
-    """Path below the shared folder, e.g. ``output_path(spark, 'credit', 'rows')``."""
-    return posixpath.join(shared_dir(spark), "sparkwright", *parts)
+    """Path below the shared folder, e.g. ``output_path(spark, 'credit', 'rows')``.
+
+    When the session sets ``sparkwright.namespace``, outputs go below a folder of that
+    name, so separate runs (test sessions, benchmark repetitions, environments) share the
+    cluster's folder without sharing tables, models or stream checkpoints.
+    """
+    namespace = spark.conf.get(NAMESPACE_KEY, None)
+    return posixpath.join(shared_dir(spark), "sparkwright", *([namespace] if namespace else []), *parts)
 
 
 def use_checkpoint_dir(spark: SparkSession, path: str) -> None:
     """Use ``path`` as the shared folder when the cluster names none (local runs and tests).
 
     ``spark.checkpoint.dir`` itself is fixed when the context starts, so the choice is
-    recorded as a session setting and given to ``SparkContext.setCheckpointDir``.
+    recorded as a session setting that ``shared_dir`` reads.
     """
-    if spark.sparkContext.getConf().get(CHECKPOINT_DIR_KEY, None):
+    if spark.conf.get(CHECKPOINT_DIR_KEY, None):
         return
     spark.conf.set(SHARED_DIR_KEY, path)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(posixpath.join(path, "rdd"))
 
 
 def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "sparkwright") -> SparkSession:

@@ -22,7 +22,7 @@ def read_table(
 
     Large tables arrive as many files and row groups and scan in parallel as they are.
     A table that is a single unsplittable row group would be parsed by one task, so when
-    the scan yields fewer partitions than the cluster's default parallelism (or
+    the scan yields fewer partitions than the session's shuffle partitions (or
     ``min_partitions``) its rows are spread round-robin first. That shuffle only ever
     happens for inputs too small to split, and filters and column pruning still reach
     the scan beneath it. Lookup tables meant to be broadcast pass ``spread=False``.
@@ -30,7 +30,7 @@ def read_table(
     df = spark.read.parquet(table_path(data_dir, name))
     if not spread:
         return df
-    target = min_partitions or spark.sparkContext.defaultParallelism
+    target = min_partitions or int(spark.conf.get("spark.sql.shuffle.partitions", "1"))
     if df.rdd.getNumPartitions() < target:
         df = df.repartition(target)
     return df

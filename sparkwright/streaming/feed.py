@@ -225,10 +225,16 @@ def batch_sample(stream: DataFrame) -> DataFrame:
 # Jobs: run a stream over the feed in a data folder until it is caught up
 # ---------------------------------------------------------------------------
 
+# Bumped whenever a job's stateful plan changes: a checkpoint must only ever be resumed
+# by the plan that wrote it.
+PLAN_VERSION = "v2"
+
+
 def _job_dir(spark: SparkSession, name: str, source_dir: str) -> str:
-    """Per-job, per-source folder: a checkpoint only ever sees the source it started with."""
+    """Per-job, per-source, per-plan folder: a checkpoint only ever sees the source and the
+    query plan it started with."""
     tag = hashlib.sha1(source_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
-    return output_path(spark, "feed_stream", name, tag)
+    return output_path(spark, "feed_stream", PLAN_VERSION, name, tag)
 
 
 def _run_update_job(spark, source_dir, name, transform, keys, schema) -> DataFrame:

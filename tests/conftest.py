@@ -6,11 +6,12 @@ import datetime
 import math
 import os
 import tempfile
+import uuid
 
 import duckdb
 import pytest
 
-from sparkwright.session import local_session, use_checkpoint_dir
+from sparkwright.session import NAMESPACE_KEY, local_session, use_checkpoint_dir
 
 RAW_TABLES = [
     "card_lines", "bank_lines", "sms_lines", "car_lines", "mpg_lines", "flower_lines",
@@ -30,6 +31,8 @@ def spark():
     session = local_session(cores=4, shuffle_partitions=4, app="sparkwright-tests")
     session.sparkContext.setLogLevel("ERROR")
     use_checkpoint_dir(session, tempfile.mkdtemp(prefix="sparkwright-tests-"))
+    # Each test session writes below its own folder of the shared location.
+    session.conf.set(NAMESPACE_KEY, f"tests-{uuid.uuid4().hex[:12]}")
     yield session
     session.stop()
 
