@@ -62,10 +62,3 @@ def kmeans_until_stable(
         distanceMeasure="euclidean",
     )
     return km.fit(df)
-
-
-def probability_of(vector_col: str, index: int) -> F.Column:
-    """Element ``index`` of a probability vector column."""
-    from pyspark.ml.functions import vector_to_array
-
-    return vector_to_array(F.col(vector_col)).getItem(index)

@@ -251,11 +251,6 @@ def score_forest(model, test: DataFrame) -> DataFrame:
     )
 
 
-def split_frames(decoded: DataFrame) -> tuple[DataFrame, DataFrame]:
-    framed = model_frame(decoded)
-    return framed.where(F.col("part") == "train"), framed.where(F.col("part") == "test")
-
-
 # ---------------------------------------------------------------------------
 # Jobs over the raw lines: each takes (spark, data_dir)
 # ---------------------------------------------------------------------------

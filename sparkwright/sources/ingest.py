@@ -13,7 +13,6 @@ streams its rows straight into the two partitions.
 
 from __future__ import annotations
 
-import posixpath
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -90,5 +89,5 @@ def land(
     counts = {"read": n_read, "dropped": n_read - n_acc - n_rej, "rejected": n_rej, "accepted": n_acc}
     spark.createDataFrame(list(counts.items()), "outcome string, n bigint").coalesce(1).write.mode(
         "overwrite"
-    ).json(posixpath.join(path + "_report"))
+    ).json(path + "_counts")
     return Landed(path=path, columns=tuple(out_cols), counts=counts)
