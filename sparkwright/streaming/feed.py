@@ -12,7 +12,8 @@ new data). Every query keeps a checkpoint, so a stopped job resumes where it lef
   is dropped and memory stays bounded on an endless stream. Each micro-batch's changed
   rows go to ``<log>/batch_id=<n>`` through ``foreachBatch``; a replayed batch overwrites
   its own folder, which makes the sink idempotent. The current result is the latest
-  version of every key (``latest``), a plain shuffle on the key.
+  version of every key (``latest``), a plain shuffle on the key. A window is updated only
+  in the few batches that receive its rows, so the log stays proportional to the result.
 
 Windows are tumbling or sliding windows of ``arrived_at`` aligned to the epoch (the
 three-second arrival batches) or of ``posted_at`` for event-time counts.
