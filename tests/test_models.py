@@ -173,3 +173,14 @@ def test_als_factors_and_scores(spark, d):
             assert math.isclose(r["prediction"], expect, rel_tol=1e-5, abs_tol=1e-5)
         else:
             assert math.isnan(r["prediction"])
+
+
+def test_credit_study_overwrites_on_rerun(spark, d):
+    first = credit.credit_study(spark, d).collect()
+    study = output_path(spark, "credit", "study")
+    sizes = {t: spark.read.parquet(f"{study}/{t}").count() for t in ("features", "decoded", "segments", "model_accuracy")}
+    second = credit.credit_study(spark, d).collect()
+    assert first == second
+    assert first == credit.default_rate_by_marriage_education(spark, d).collect()
+    assert sizes == {t: spark.read.parquet(f"{study}/{t}").count() for t in sizes}
+    assert sizes["model_accuracy"] == 3
