@@ -13,10 +13,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A plain decimal number: optional sign, digits with an optional fraction (or a bare
-# fraction), optional exponent.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# fraction), optional exponent. ``\z`` (not ``$``) so a trailing line break never passes.
+DECIMAL_CORE = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
+DECIMAL_PATTERN = r"^" + DECIMAL_CORE + r"\z"
 # A whole number: optional sign and digits only.
-WHOLE_PATTERN = r"^[+-]?[0-9]+$"
+WHOLE_PATTERN = r"^[+-]?[0-9]+\z"
 
 
 def _col(c: Column | str) -> Column:

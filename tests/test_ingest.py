@@ -105,3 +105,29 @@ def test_staff_rejects_non_objects(spark):
     assert got[1]["salary"] == 4000.5
     assert got[2]["reason"] and got[3]["reason"]
     assert got[4]["reason"] is None and got[4]["name"] is None and got[4]["age"] is None
+
+
+def test_line_pattern_agrees_with_field_rules(spark):
+    # Lines made up for the test, each bending one rule.
+    base = GOOD.split(",")
+    variants = [GOOD, GOOD + ",", " " + GOOD, GOOD.replace(",M,", ", M ,"), GOOD.replace(",M,", ",m,"),
+                GOOD.replace(",25,", ",25.,"), GOOD.replace(",25,", ",.5,"), GOOD.replace(",25,", ",+2e1,"),
+                GOOD.replace(",25,", ",2 5,"), GOOD.replace(",25,", ",\t25,"), GOOD + "\r", "\t" + GOOD[10:],
+                "   ," + ",".join(base[1:]), ",".join(base[:-1]), GOOD.replace(",25,", ",1d,"),
+                GOOD.replace(",25,", ",NaN,"), GOOD.replace(",25,", ",,")]
+    lines = spark.createDataFrame([(i, "b", v) for i, v in enumerate(variants)], "line_id bigint, batch_name string, line string")
+    cls = credit.classify_card_lines(lines)
+    fields = F.split(F.translate("line", '"', ""), ",", -1)
+    rule_ok = F.size(fields) == 25
+    for i, name in enumerate(credit.CARD_FIELDS):
+        t = F.trim(F.get(fields, i))
+        if name == "custid":
+            rule_ok = rule_ok & (t != "")
+        elif name == "sex":
+            rule_ok = rule_ok & t.isin(credit.VALID_SEX)
+        else:
+            rule_ok = rule_ok & F.coalesce(t.rlike(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"), F.lit(False))
+    got = {r["line_id"]: (r["reason"] is None) for r in cls.collect()}
+    want = {r["line_id"]: r["ok"] for r in lines.select("line_id", rule_ok.alias("ok")).collect()}
+    assert got == want
+    assert sum(want.values()) >= 6
