@@ -41,7 +41,7 @@ def fit_factors(obs: DataFrame) -> ALSModel:
     return als.fit(obs)
 
 
-def train_and_save(spark: SparkSession, data_dir: str) -> tuple[ALSModel, str]:
+def fit_saved_model(spark: SparkSession, data_dir: str) -> tuple[ALSModel, str]:
     """Fit the factor model and save user and item factors together as one model; the
     training RMSE and rating deviation are recorded."""
     obs = observations(read_table(spark, data_dir, "ratings"))
@@ -58,7 +58,7 @@ def train_and_save(spark: SparkSession, data_dir: str) -> tuple[ALSModel, str]:
 
 
 def als_user_factors(spark: SparkSession, data_dir: str) -> DataFrame:
-    model, _ = train_and_save(spark, data_dir)
+    model, _ = fit_saved_model(spark, data_dir)
     return model.userFactors.select(F.col("id").cast("bigint").alias("user_id"), F.col("features").alias("factors"))
 
 
@@ -72,7 +72,7 @@ def score_pairs(model: ALSModel, requests: DataFrame) -> DataFrame:
 
 
 def als_score_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    model, _ = train_and_save(spark, data_dir)
+    model, _ = fit_saved_model(spark, data_dir)
     return score_pairs(model, read_table(spark, data_dir, "rating_requests"))
 
 
