@@ -20,18 +20,18 @@ def read_table(
 ) -> DataFrame:
     """The table ``name`` stored as ``<data_dir>/<name>.parquet``.
 
-    Large tables arrive as many files and row groups and scan in parallel as they are.
-    A table that is a single unsplittable row group would be parsed by one task, so when
-    the scan yields fewer partitions than the session's shuffle partitions (or
-    ``min_partitions``) its rows are spread round-robin first. That shuffle only ever
-    happens for inputs too small to split, and filters and column pruning still reach
-    the scan beneath it. Lookup tables meant to be broadcast pass ``spread=False``.
+    Large tables arrive as many files and row groups and scan in parallel as they are,
+    untouched. A table that scans as one partition (a single unsplittable row group) would
+    be parsed by one task, so its rows are spread round-robin over the cluster's cores (or
+    ``min_partitions``) first. That shuffle only ever moves one row group, and filters and
+    column pruning still reach the scan beneath it. Lookup tables meant to be broadcast
+    pass ``spread=False``.
     """
     df = spark.read.parquet(table_path(data_dir, name))
     if not spread:
         return df
-    target = min_partitions or int(spark.conf.get("spark.sql.shuffle.partitions", "1"))
-    if df.rdd.getNumPartitions() < target:
+    target = min_partitions or _cores(spark)
+    if target > 1 and df.rdd.getNumPartitions() == 1:
         df = df.repartition(target)
     return df
 
@@ -44,3 +44,12 @@ def first_line(lines: DataFrame, order_col: str = "line_id", text_col: str = "li
     """
     row = lines.select(order_col, text_col).orderBy(order_col).limit(1).collect()
     return row[0][text_col] if row else None
+
+
+def _cores(spark: SparkSession) -> int:
+    """Task slots of the cluster (the default parallelism), or the shuffle width when the
+    session does not expose its context."""
+    try:
+        return spark.sparkContext.defaultParallelism
+    except Exception:
+        return int(spark.conf.get("spark.sql.shuffle.partitions", "1"))
