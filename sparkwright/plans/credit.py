@@ -174,20 +174,23 @@ def code_lookup(pairs: list[tuple[float, str]], code) -> F.Column:
     return F.try_element_at(table, code)
 
 
-def decode_codes(spark: SparkSession, features: DataFrame) -> DataFrame:
-    """Attach ``sex_name``, ``ed_str`` and ``marr_desc``; rows with unlisted codes drop out.
+def decode_codes(spark: SparkSession, features: DataFrame, keep_unlisted: bool = False) -> DataFrame:
+    """Attach ``sex_name``, ``ed_str`` and ``marr_desc``; rows with unlisted codes drop out
+    (an inner join), or keep null names with ``keep_unlisted`` (a left join).
 
     The three code tables are literals of a few entries each, so the lookup is a map
-    literal inside the projection: the same result as an inner join against each table,
-    with no join, no broadcast and no shuffle, whatever the number of feature rows.
+    literal inside the projection: the same result as joining each table, with no join,
+    no broadcast and no shuffle, whatever the number of feature rows.
     """
     names = features.withColumns({
         "sex_name": code_lookup(SEX_NAMES, F.col("sex")),
         "ed_str": code_lookup(EDUCATION_NAMES, F.col("education")),
         "marr_desc": code_lookup(MARRIAGE_NAMES, F.col("marriage")),
     })
-    listed = F.col("sex_name").isNotNull() & F.col("ed_str").isNotNull() & F.col("marr_desc").isNotNull()
-    return names.where(listed).select(*FEATURE_COLUMNS, "sex_name", "ed_str", "marr_desc")
+    if not keep_unlisted:
+        listed = F.col("sex_name").isNotNull() & F.col("ed_str").isNotNull() & F.col("marr_desc").isNotNull()
+        names = names.where(listed)
+    return names.select(*FEATURE_COLUMNS, "sex_name", "ed_str", "marr_desc")
 
 
 def split_column(custid: str = "custid"):

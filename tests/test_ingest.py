@@ -82,6 +82,10 @@ def test_decode_drops_unlisted_codes(spark):
     assert [(r["line_id"], r["sex_name"], r["ed_str"], r["marr_desc"]) for r in decoded] == [
         (1, "Male", "University", "Single")
     ]
+    kept = credit.decode_codes(spark, credit.credit_features_from_rows(credit.credit_rows(lines)), keep_unlisted=True)
+    assert sorted((r["line_id"], r["ed_str"], r["marr_desc"]) for r in kept.collect()) == [
+        (1, "University", "Single"), (2, None, "Single"), (3, "University", None)
+    ]
 
 
 def test_split_is_stable_per_customer(spark):
