@@ -23,6 +23,7 @@ import posixpath
 
 from pyspark.ml.classification import DecisionTreeClassifier, NaiveBayes, RandomForestClassifier
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -236,15 +237,14 @@ def fit_naive_bayes(train: DataFrame):
     return NaiveBayes(labelCol=LABEL, featuresCol="features", smoothing=1.0, modelType="multinomial").fit(train)
 
 
-def score_tree(model, test: DataFrame) -> DataFrame:
+def score_predictions(model, test: DataFrame) -> DataFrame:
+    """Test rows with their label and the model's predicted class."""
     return model.transform(test).select("line_id", LABEL, F.col("prediction").cast("double").alias("prediction"))
 
 
 def score_forest(model, test: DataFrame) -> DataFrame:
     """Forest scores: ``p_default`` is the forest's class-1 probability and the
     prediction is 1.0 exactly when it exceeds one half."""
-    from pyspark.ml.functions import vector_to_array
-
     scored = model.transform(test).withColumn("p_default", vector_to_array("probability").getItem(1))
     return scored.select(
         "line_id",
@@ -364,7 +364,7 @@ def fit_and_score(spark: SparkSession, decoded: DataFrame, fit, score, name: str
 
 def tree_scores(spark: SparkSession, decoded: DataFrame, summary: bool = True) -> DataFrame:
     facts = (lambda m: {"num_nodes": m.numNodes, "depth": m.depth}) if summary else None
-    return fit_and_score(spark, decoded, fit_tree, score_tree, "tree_scores", facts)
+    return fit_and_score(spark, decoded, fit_tree, score_predictions, "tree_scores", facts)
 
 
 def credit_decision_tree(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -377,7 +377,7 @@ def credit_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def credit_naive_bayes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return fit_and_score(spark, _decoded(spark, data_dir), fit_naive_bayes, score_tree, "naive_bayes_scores")
+    return fit_and_score(spark, _decoded(spark, data_dir), fit_naive_bayes, score_predictions, "naive_bayes_scores")
 
 
 def compare_classifiers(spark: SparkSession, decoded: DataFrame) -> DataFrame:
@@ -391,9 +391,9 @@ def compare_classifiers(spark: SparkSession, decoded: DataFrame) -> DataFrame:
         bayes = fit_naive_bayes(train)
         results = []
         for name, scored in (
-            ("tree", score_tree(tree, test)),
+            ("tree", score_predictions(tree, test)),
             ("forest", score_forest(forest, test)),
-            ("naive_bayes", score_tree(bayes, test)),
+            ("naive_bayes", score_predictions(bayes, test)),
         ):
             row = accuracy(scored, LABEL).collect()[0]
             results.append((name, float(row["accuracy"]) if row["accuracy"] is not None else None, int(row["n"])))
@@ -423,7 +423,7 @@ def credit_tuned_tree(spark: SparkSession, data_dir: str) -> DataFrame:
         cv_model = cv.fit(framed.where(F.col("part") == "train"))
         metrics = list(cv_model.avgMetrics)
         best = max(range(len(metrics)), key=lambda i: (metrics[i], -TUNED_DEPTHS[i]))
-        scored = score_tree(cv_model.bestModel, framed.where(F.col("part") == "test"))
+        scored = score_predictions(cv_model.bestModel, framed.where(F.col("part") == "test"))
         quality = accuracy_and_weighted_f1(scored, LABEL).collect()[0]
     row = (TUNED_DEPTHS[best], float(metrics[best]), quality["accuracy"], quality["weighted_f1"])
     return spark.createDataFrame([row], "best_depth int, cv_f1 double, test_accuracy double, test_f1 double")
