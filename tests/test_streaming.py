@@ -105,3 +105,45 @@ def test_sample_keeps_first_five_per_window(spark):
     )
     assert got.count() == expect.count()
     assert got.exceptAll(expect).count() == 0
+
+
+def test_late_posts_and_copies_across_batches(spark):
+    """Posts up to six hours late, and copies redelivered in a later batch, count once in
+    their posting minute even when they arrive after later minutes were already seen."""
+    import datetime as dt
+
+    tmp = tempfile.mkdtemp(prefix="feed-late-")
+    src = os.path.join(tmp, "source")
+    os.makedirs(src)
+    t0 = dt.datetime(2026, 3, 2, 0, 0, 0)
+    # Feed rows made up for the test: (line_id, arrived_at, posted_at, handle, text).
+    first = [(i, t0 + dt.timedelta(minutes=10 * i), t0 + dt.timedelta(minutes=10 * i, seconds=-2), "a", "x")
+             for i in range(61)]
+    late_arrival = t0 + dt.timedelta(minutes=600, seconds=5)
+    second = [
+        (100, late_arrival, late_arrival - dt.timedelta(hours=5, minutes=59), "b", "late"),
+        (101, late_arrival, late_arrival - dt.timedelta(minutes=30), "b", "late"),
+        (5, first[5][1], first[5][2], "a", "x"),
+        (102, late_arrival, None, "c", "no posting time"),
+    ]
+    schema = "line_id bigint, arrived_at timestamp, posted_at timestamp, handle string, text string"
+    spark.createDataFrame(first, schema).coalesce(1).write.parquet(os.path.join(src, "feed_lines_0.parquet"))
+    spark.createDataFrame(second, schema).coalesce(1).write.parquet(os.path.join(src, "feed_lines_1.parquet"))
+    log, ck = os.path.join(tmp, "log"), os.path.join(tmp, "checkpoint")
+    s = stream_jobs.read_feed_stream(spark, os.path.join(src, "*"), "*.parquet", max_files_per_trigger=1)
+    query = stream_jobs.run_update_query(stream_jobs.event_time_counts(s), log, ck)
+    query.awaitTermination()
+    assert len([p for p in query.recentProgress if p["numInputRows"] > 0]) == 2
+    schema_out = stream_jobs.T.StructType([
+        stream_jobs.T.StructField("window_start", stream_jobs.T.TimestampType()),
+        stream_jobs.T.StructField("n", stream_jobs.T.LongType()),
+    ])
+    got = stream_jobs.latest(spark, log, ["window_start"], schema_out)
+    all_rows = spark.createDataFrame(first + second, schema)
+    expect = (
+        all_rows.where("posted_at IS NOT NULL").dropDuplicates(["line_id"])
+        .groupBy(F.window("posted_at", "1 minute").start.alias("window_start")).count()
+        .withColumnRenamed("count", "n")
+    )
+    assert got.count() == expect.count() == 63
+    assert got.exceptAll(expect).count() == 0
