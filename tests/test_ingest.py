@@ -6,8 +6,9 @@ import os
 
 from pyspark.sql import functions as F
 
-from sparkwright.plans import credit, staff
+from sparkwright.plans import bank, cars, credit, flowers, mpg, staff
 from sparkwright.session import output_path
+from sparkwright.sources.ingest import land
 from tests.conftest import data_root
 
 HEADER = ",".join(f.upper() for f in credit.CARD_FIELDS)
@@ -135,3 +136,28 @@ def test_line_pattern_agrees_with_field_rules(spark):
     want = {r["line_id"]: r["ok"] for r in lines.select("line_id", rule_ok.alias("ok")).collect()}
     assert got == want
     assert sum(want.values()) >= 6
+
+
+def test_every_ingest_accounts_for_every_line(spark):
+    d = os.path.join(data_root(), "odd")
+    read = {t: spark.read.parquet(os.path.join(d, f"{t}.parquet")) for t in
+            ("card_lines", "bank_lines", "car_lines", "mpg_lines", "flower_lines", "staff_json")}
+    landed = {
+        "card_lines": credit.land_credit_rows(spark, read["card_lines"], output_path(spark, "test", "all", "card")),
+        "car_lines": cars.land_car_rows(spark, read["car_lines"], output_path(spark, "test", "all", "car")),
+    }
+    for name, classify, lines in (
+        ("bank_lines", bank.classify_bank_lines, read["bank_lines"]),
+        ("mpg_lines", mpg.classify_mpg_lines, read["mpg_lines"]),
+        ("staff_json", staff.classify_staff_json, read["staff_json"]),
+    ):
+        landed[name] = land(spark, lines, classify(lines), ["line_id"], output_path(spark, "test", "all", name))
+    header = read["flower_lines"].orderBy("line_id").first()["line"]
+    landed["flower_lines"] = land(spark, read["flower_lines"], flowers.classify_flower_lines(read["flower_lines"], header),
+                                  ["line_id"], output_path(spark, "test", "all", "flower"))
+    for name, result in landed.items():
+        c = result.counts
+        assert c["read"] == read[name].count() == c["dropped"] + c["rejected"] + c["accepted"], name
+        assert c["accepted"] > 0, name
+        assert result.quarantine(spark).count() == c["rejected"], name
+    assert landed["staff_json"].counts["dropped"] == 0
