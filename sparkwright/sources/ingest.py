@@ -18,6 +18,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 ACCEPTED = "accepted"
 REJECTED = "rejected"
@@ -35,25 +36,21 @@ def rejected(classified: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Landed:
-    """Where a landed ingest lives and how many lines went where."""
+    """Where a landed ingest lives, its schema and how many lines went where."""
 
     path: str
     columns: tuple[str, ...]
     counts: dict[str, int]
+    schema: T.StructType
+
+    def _read(self, spark: SparkSession) -> DataFrame:
+        return spark.read.schema(self.schema).parquet(self.path)
 
     def rows(self, spark: SparkSession) -> DataFrame:
-        return (
-            spark.read.parquet(self.path)
-            .where(F.col("status") == ACCEPTED)
-            .select(*self.columns)
-        )
+        return self._read(spark).where(F.col("status") == ACCEPTED).select(*self.columns)
 
     def quarantine(self, spark: SparkSession) -> DataFrame:
-        return (
-            spark.read.parquet(self.path)
-            .where(F.col("status") == REJECTED)
-            .select("line_id", "line", "reason")
-        )
+        return self._read(spark).where(F.col("status") == REJECTED).select("line_id", "line", "reason")
 
 
 def land(
@@ -70,18 +67,15 @@ def land(
     """
     out_cols = list(dict.fromkeys(["line_id", *columns]))
     status = F.when(F.col("reason").isNull(), F.lit(ACCEPTED)).otherwise(F.lit(REJECTED))
-    (
-        classified.select(
-            *[F.col(c) for c in out_cols],
-            F.when(F.col("reason").isNotNull(), F.col("line")).alias("line"),
-            F.col("reason"),
-            status.alias("status"),
-        )
-        .write.mode("overwrite")
-        .partitionBy("status")
-        .parquet(path)
+    outcome = classified.select(
+        *[F.col(c) for c in out_cols],
+        F.when(F.col("reason").isNotNull(), F.col("line")).alias("line"),
+        F.col("reason"),
+        status.alias("status"),
     )
-    landed = spark.read.parquet(path)
+    outcome.write.mode("overwrite").partitionBy("status").parquet(path)
+    # The declared schema also reads an empty landing (no status folders) as zero rows.
+    landed = spark.read.schema(outcome.schema).parquet(path)
     by_status = {r["status"]: r["n"] for r in landed.groupBy("status").agg(F.count("*").alias("n")).collect()}
     n_read = lines.count()
     n_acc = int(by_status.get(ACCEPTED, 0))
@@ -90,4 +84,4 @@ def land(
     spark.createDataFrame(list(counts.items()), "outcome string, n bigint").coalesce(1).write.mode(
         "overwrite"
     ).json(path + "_counts")
-    return Landed(path=path, columns=tuple(out_cols), counts=counts)
+    return Landed(path=path, columns=tuple(out_cols), counts=counts, schema=outcome.schema)

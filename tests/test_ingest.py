@@ -161,3 +161,10 @@ def test_every_ingest_accounts_for_every_line(spark):
         assert c["accepted"] > 0, name
         assert result.quarantine(spark).count() == c["rejected"], name
     assert landed["staff_json"].counts["dropped"] == 0
+
+
+def test_empty_input_lands_as_zero_rows(spark):
+    empty = spark.createDataFrame([], "line_id bigint, batch_name string, line string")
+    landed = credit.land_credit_rows(spark, empty, output_path(spark, "test", "empty_card"))
+    assert landed.counts == {"read": 0, "dropped": 0, "rejected": 0, "accepted": 0}
+    assert landed.rows(spark).count() == 0 and landed.quarantine(spark).count() == 0
