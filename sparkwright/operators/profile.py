@@ -89,8 +89,10 @@ def standardize(df: DataFrame, columns: Sequence[str], suffix: str = "_z", zero_
         ).alias("stats")
     ).scalar()
     fallback = F.lit(zero_sd).cast("double") if zero_sd is not None else F.lit(None).cast("double")
+    # One reference to the subquery; the scaled columns read its fields.
+    with_stats = df.withColumn("__stats", stats)
     scaled = {}
     for i, c in enumerate(columns):
-        m, s = stats.getField(f"m{i}"), stats.getField(f"s{i}")
+        m, s = F.col(f"__stats.m{i}"), F.col(f"__stats.s{i}")
         scaled[f"{c}{suffix}"] = F.when(s != 0, (F.col(c).cast("double") - m) / s).otherwise(fallback)
-    return df.withColumns(scaled)
+    return with_stats.withColumns(scaled).drop("__stats")

@@ -92,7 +92,11 @@ def flower_count_above_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     values, so the plan stays lazy and distributed: no join and no driver round trip."""
     values = _sepal_values(_lines(spark, data_dir))
     mean = values.agg(F.try_divide(F.sum("v"), F.count(F.lit(1)))).scalar()
-    return values.agg(mean.alias("mean_sepal_length"), F.count_if(F.col("v") > mean).alias("n_above"))
+    with_mean = values.withColumn("mean_sepal_length", mean)
+    return with_mean.agg(
+        F.first("mean_sepal_length").alias("mean_sepal_length"),
+        F.count_if(F.col("v") > F.col("mean_sepal_length")).alias("n_above"),
+    )
 
 
 def flower_petal_width_by_species(spark: SparkSession, data_dir: str) -> DataFrame:
