@@ -84,6 +84,11 @@ SEGMENT_FEATURES = ["sex", "education", "marriage", "age"]
 # Ingest
 # ---------------------------------------------------------------------------
 
+def is_dropped_line(line) -> F.Column:
+    """Header and junk lines, which are neither rows nor rejects."""
+    return line.contains(HEADER_MARKER) | line.contains(JUNK_MARKER)
+
+
 def classify_card_lines(lines: DataFrame) -> DataFrame:
     """Parse card lines into typed fields plus a ``reason`` (null when valid).
 
@@ -91,7 +96,7 @@ def classify_card_lines(lines: DataFrame) -> DataFrame:
     Quotes are removed, the line is split on commas; a valid line has exactly 25
     fields, a non-empty custid, a sex of 1, 2, M or F and decimal numbers elsewhere.
     """
-    kept = lines.where(~F.col("line").contains(HEADER_MARKER) & ~F.col("line").contains(JUNK_MARKER))
+    kept = lines.where(~is_dropped_line(F.col("line")))
     parts = with_fields(kept.select("line_id", "batch_name", "line"), strip_quotes("line"), ",")
     raw = {name: F.trim(field(F.col("f"), i)) for i, name in enumerate(CARD_FIELDS)}
     reason = F.when(F.size("f") != len(CARD_FIELDS), F.lit("field_count"))
@@ -283,18 +288,19 @@ def credit_quarantine_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def credit_ingest_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lines read, dropped (headers, junk), rejected and accepted, from one classification pass."""
+    """Lines read, dropped (headers, junk), rejected and accepted: one aggregate over the
+    parsed lines and one over the raw lines, each a single partial/final pass."""
     lines = _lines(spark, data_dir)
     classified = classify_card_lines(lines)
     outcome = F.when(F.col("reason").isNull(), F.lit("accepted")).otherwise(F.lit("rejected"))
     kept = classified.groupBy(outcome.alias("outcome")).agg(F.count(F.lit(1)).alias("n"))
-    read = lines.agg(F.lit("read").alias("outcome"), F.count(F.lit(1)).alias("n"))
-    totals = kept.unionByName(read)
-    dropped = totals.agg(
-        F.lit("dropped").alias("outcome"),
-        (F.sum(F.when(F.col("outcome") == "read", F.col("n")).otherwise(-F.col("n")))).cast("bigint").alias("n"),
-    )
-    return totals.unionByName(dropped)
+    raw = lines.agg(
+        F.count(F.lit(1)).alias("read"), F.count_if(is_dropped_line(F.col("line"))).alias("dropped")
+    ).select(F.inline(F.array(
+        F.struct(F.lit("read").alias("outcome"), F.col("read").alias("n")),
+        F.struct(F.lit("dropped").alias("outcome"), F.col("dropped").alias("n")),
+    )))
+    return kept.unionByName(raw)
 
 
 def credit_features(spark: SparkSession, data_dir: str) -> DataFrame:
