@@ -17,7 +17,7 @@ from sparkwright.operators.profile import standardize
 from sparkwright.plans.outputs import write_table
 from sparkwright.session import output_path
 from sparkwright.sources.ingest import Landed, accepted, land, rejected
-from sparkwright.sources.tables import first_line, read_table
+from sparkwright.sources.tables import header_line, read_table
 
 DEFAULT_HEADER = "MAKE,FUELTYPE,ASPIRE,DOORS,BODY,DRIVE,CYLINDERS,HP,RPM,MPG-CITY,MPG-HWY,PRICE"
 NUMERIC_COLUMNS = {"hp", "rpm", "mpg_city", "mpg_hwy", "price"}
@@ -30,7 +30,7 @@ def column_names(header: str) -> list[str]:
 
 
 def catalogue_header(lines: DataFrame) -> str:
-    return first_line(lines) or DEFAULT_HEADER
+    return header_line(lines, DEFAULT_HEADER)
 
 
 def without_headers(lines: DataFrame, header: str) -> DataFrame:

@@ -19,7 +19,7 @@ from sparkwright.operators.models import SEED, cached, drop_null_features
 from sparkwright.plans.outputs import write_summary, write_table
 from sparkwright.session import output_path
 from sparkwright.sources.ingest import accepted, land
-from sparkwright.sources.tables import first_line, read_table
+from sparkwright.sources.tables import header_line, read_table
 
 DEFAULT_HEADER = "Sepal.Length,Sepal.Width,Petal.Length,Petal.Width,Species"
 HEADER_MARKER = "Sepal"
@@ -43,13 +43,13 @@ def classify_flower_lines(lines: DataFrame, header: str) -> DataFrame:
 
 
 def flower_rows(lines: DataFrame) -> DataFrame:
-    header = first_line(lines) or DEFAULT_HEADER
+    header = header_line(lines, DEFAULT_HEADER)
     return accepted(classify_flower_lines(lines, header), ["line_id", *column_names(header)])
 
 
 def flower_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = _lines(spark, data_dir)
-    header = first_line(lines) or DEFAULT_HEADER
+    header = header_line(lines, DEFAULT_HEADER)
     landed = land(spark, lines, classify_flower_lines(lines, header), column_names(header),
                   output_path(spark, "flowers", "ingest"))
     return landed.rows(spark)
@@ -76,7 +76,7 @@ def flower_round_label(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _sepal_values(lines: DataFrame) -> DataFrame:
-    header = first_line(lines) or DEFAULT_HEADER
+    header = header_line(lines, DEFAULT_HEADER)
     value = F.coalesce(parse_decimal(field(split_fields("line", ","), 0)), F.lit(0.0))
     return lines.where(F.col("line") != F.lit(header)).select(value.alias("v"))
 

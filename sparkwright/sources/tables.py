@@ -53,3 +53,12 @@ def _cores(spark: SparkSession) -> int:
         return spark.sparkContext.defaultParallelism
     except Exception:
         return int(spark.conf.get("spark.sql.shuffle.partitions", "1"))
+
+
+def header_line(lines: DataFrame, default: str, sep: str = ",") -> str:
+    """The export's header: its first line when that looks like one (as many fields as
+    ``default`` and no digits, which every data line has), else ``default``."""
+    first = first_line(lines)
+    if first is None or any(ch.isdigit() for ch in first) or len(first.split(sep)) != len(default.split(sep)):
+        return default
+    return first

@@ -50,3 +50,15 @@ def test_json_lines_with_declared_schema(spark):
     df = read_json_lines(spark, path, staff.STAFF_SCHEMA)
     rows = df.orderBy(F.col("_corrupt_record").isNotNull(), "name").collect()
     assert [r["age"] for r in rows[:2]] == ["9", "10"] and rows[2]["_corrupt_record"] == "{oops"
+
+
+def test_header_falls_back_when_first_line_is_data(spark):
+    from sparkwright.plans import cars as car_jobs
+    from sparkwright.sources.tables import header_line
+
+    # Catalogue lines made up for the test, without a header line.
+    rows = [(1, "orlo,gas,std,two,sedan,fwd,four,100,5000,30,35,12000"), (2, "orlo,gas,std,four,wagon,rwd,four,?,5000,30,35,?")]
+    lines = spark.createDataFrame(rows, "line_id bigint, line string")
+    assert header_line(lines, car_jobs.DEFAULT_HEADER) == car_jobs.DEFAULT_HEADER
+    typed = car_jobs.car_rows(lines).orderBy("line_id").collect()
+    assert [r["hp"] for r in typed] == [100, None] and typed[0]["doors"] == "two"
