@@ -80,3 +80,19 @@ def test_r2(spark):
     assert math.isclose(r, 1 - (0.25 + 0.25) / 2.0)
     const = spark.createDataFrame([(1.0, 1.5), (1.0, 1.0)], "y double, prediction double")
     assert r2_score(const, "y").collect()[0]["r2"] is None
+
+
+def test_metrics_agree_with_mllib_evaluators(spark):
+    from pyspark.ml.evaluation import MulticlassClassificationEvaluator, RegressionEvaluator
+
+    rng = np.random.default_rng(11)
+    pairs = [(float(a), float(p)) for a, p in zip(rng.integers(0, 3, 300), rng.integers(0, 3, 300))]
+    df = spark.createDataFrame(pairs, "label double, prediction double")
+    ours = accuracy_and_weighted_f1(df, "label").collect()[0]
+    for metric, value in (("accuracy", ours["accuracy"]), ("f1", ours["weighted_f1"])):
+        assert math.isclose(MulticlassClassificationEvaluator(metricName=metric).evaluate(df), value, rel_tol=1e-12)
+    y = rng.normal(size=200)
+    reg = spark.createDataFrame([(float(a), float(a + b)) for a, b in zip(y, rng.normal(scale=0.3, size=200))],
+                                "label double, prediction double")
+    assert math.isclose(RegressionEvaluator(metricName="r2").evaluate(reg), r2_score(reg, "label").collect()[0]["r2"],
+                        rel_tol=1e-9)
