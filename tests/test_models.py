@@ -184,3 +184,17 @@ def test_credit_study_overwrites_on_rerun(spark, d):
     assert first == credit.default_rate_by_marriage_education(spark, d).collect()
     assert sizes == {t: spark.read.parquet(f"{study}/{t}").count() for t in sizes}
     assert sizes["model_accuracy"] == 3
+
+
+def test_tree_learns_a_planted_rule(spark):
+    rng = np.random.default_rng(5)
+    rows = []
+    for i in range(2000):
+        feats = {c: float(rng.integers(0, 10)) for c in credit.MODEL_FEATURES}
+        rows.append((i, *feats.values(), 1.0 if feats["avg_pay_dur"] > 4 and feats["age"] < 7 else 0.0))
+    schema = "line_id bigint, " + ", ".join(f"{c} double" for c in credit.MODEL_FEATURES) + ", defaulted double"
+    framed = credit.assemble(spark.createDataFrame(rows, schema), credit.MODEL_FEATURES)
+    model = credit.fit_tree(framed)
+    assert model.depth <= 5
+    scored = credit.score_predictions(model, framed)
+    assert _accuracy(scored, "defaulted") > 0.99
