@@ -198,3 +198,12 @@ def test_tree_learns_a_planted_rule(spark):
     assert model.depth <= 5
     scored = credit.score_predictions(model, framed)
     assert _accuracy(scored, "defaulted") > 0.99
+
+
+def test_pca_components_are_orthonormal_with_falling_variance(spark, d):
+    enc = bank.bank_encode(spark, d)
+    components, shares = bank.fit_components(enc)
+    assert np.allclose(components.T @ components, np.eye(3), atol=1e-9)
+    assert list(shares) == sorted(shares, reverse=True) and 0 < sum(shares) <= 1 + 1e-12
+    for j in range(3):
+        assert components[np.argmax(np.abs(components[:, j])), j] > 0
