@@ -143,3 +143,9 @@ def species_tree(spark: SparkSession, rows: DataFrame, max_depth: int = 2) -> Da
 
 def flower_species_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     return species_tree(spark, flower_rows(_lines(spark, data_dir)))
+
+
+def flower_species_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out rows per actual and predicted species of the depth-two tree."""
+    scored = flower_species_tree(spark, data_dir)
+    return confusion_counts(scored, "species", "predicted")

@@ -97,3 +97,14 @@ def mpg_describe(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mpg_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     return correlate_with(_rows(spark, data_dir), "mpg", NUMERIC)
+
+
+def mpg_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fitted mpg and residual for every held-out row (``line_id % 10 == 9``) of the
+    regression fitted on the other rows."""
+    rows = _rows(spark, data_dir)
+    train = rows.where(F.col("line_id") % 10 != 9)
+    with cached(train):
+        model, _ = fit_mpg_regression(train)
+    scored = model.transform(assemble(rows.where(F.col("line_id") % 10 == 9), REGRESSORS))
+    return scored.select("line_id", "mpg", "prediction", (F.col("mpg") - F.col("prediction")).alias("residual"))

@@ -207,3 +207,11 @@ def test_pca_components_are_orthonormal_with_falling_variance(spark, d):
     assert list(shares) == sorted(shares, reverse=True) and 0 < sum(shares) <= 1 + 1e-12
     for j in range(3):
         assert components[np.argmax(np.abs(components[:, j])), j] > 0
+
+
+def test_mpg_predictions_and_flower_confusion(spark, d):
+    pred = mpg.mpg_predictions(spark, d)
+    assert pred.where(F.abs(F.col("mpg") - F.col("prediction") - F.col("residual")) > 1e-9).count() == 0
+    assert pred.count() == mpg.mpg_r2(spark, d).collect()[0]["n_test"]
+    conf = flowers.flower_species_confusion(spark, d)
+    assert conf.agg(F.sum("n")).collect()[0][0] == flowers.flower_species_tree(spark, d).count()
