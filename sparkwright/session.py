@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import posixpath
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -40,6 +41,11 @@ def output_path(spark: SparkSession, *parts: str) -> str:
     return posixpath.join(shared_dir(spark), "sparkwright", *([namespace] if namespace else []), *parts)
 
 
+def run_path(spark: SparkSession, *parts: str) -> str:
+    """A new path below the shared folder on every call, so no run changes what an earlier one returned."""
+    return output_path(spark, *parts, f"run-{uuid.uuid4().hex}")
+
+
 def use_checkpoint_dir(spark: SparkSession, path: str) -> None:
     """Use ``path`` as the shared folder when the cluster names none (local runs and tests).
 
