@@ -61,7 +61,7 @@ def _fit(texts: pa.Array, labels: np.ndarray, alpha: float, l1: float, l2: float
     return Weights(kept, (np.sign(z[kept]) * l1 - z[kept]) / (np.sqrt(n[kept]) / alpha + l2), float(bias))
 
 
-def learn_toxicity(labelled: DataFrame, max_rows: int = 20_000, alpha: float = 0.1, l1: float = 1.0, l2: float = 1.0, epochs: int = 3) -> Weights:
+def learn_toxicity(labelled: DataFrame, max_rows: int = 10_000, alpha: float = 1.0, l1: float = 4.0, l2: float = 0.1, epochs: int = 3) -> Weights:
     """Weights learnt from ``text`` and ``toxic`` (0 or 1) of at most ``max_rows`` labelled rows.
 
     Above that number an even sample by a hash of the text is used. One task reads the sample in
