@@ -40,7 +40,7 @@ ANSWERS = "chunk int, bucket int, places binary, firsts binary, several binary"
 RESULT = "doc_id bigint, n_bytes bigint, n_removed bigint, spans array<struct<start:bigint,stop:bigint>>, kept binary"
 
 
-def remove_repeated_passages(docs: DataFrame, keep: list[str] | None = None, chunk_bytes: int = 8 << 20) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, keep: list[str] | None = None, chunk_bytes: int = 4 << 20) -> DataFrame:
     """Cut every byte covered by a 50-byte string that also starts in a document of smaller id.
 
     ``docs`` needs ``doc_id`` and ``text``; ``keep`` names other columns to carry along (one named
