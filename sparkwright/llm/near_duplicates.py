@@ -92,27 +92,34 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     and classes are the connected components. A pair at 0.8 shares a band with probability
     0.99997. Null texts and texts without words are alone in their class.
 
-    Copies are folded into one text first. In each band every text is compared with one leader;
-    after that only texts of still different classes are compared with each other, so a large
-    group of near copies costs one comparison per text and no link between classes is lost.
+    Copies are folded into one text first. In each turn every text is compared with a few leaders
+    of its buckets, other ones each time, until the texts of different classes that still share a
+    bucket make no more pairs than there are bucket entries, or a turn links hardly any. Those pairs
+    are then all compared. So a large group of near copies costs a few comparisons per text, and no
+    link between classes is lost.
     """
     described = written(add_columns(docs, "text", _describe, "text_key bigint, bands array<bigint>, shingles binary", ["doc_id"]), "shingles")
     texts = described.where("text_key is not null").groupBy("text_key").agg(F.first("bands").alias("bands"))
     banded = texts.select("text_key", F.posexplode("bands").alias("band", "value"))
-    leaders = banded.groupBy("band", "value").agg(F.min("text_key").alias("leader"), F.count("*").alias("n")).where("n > 1")
-    buckets = written(banded.join(leaders, ["band", "value"]).select("band", "value", "text_key", "leader"), "buckets")
+    shared = banded.groupBy("band", "value").agg(F.count("*").alias("n")).where("n > 1").drop("n")
+    buckets = written(banded.join(shared, ["band", "value"]).withColumn("class", F.col("text_key")), "buckets")
     sets = described.where("text_key is not null").select("text_key", "shingles").dropDuplicates(["text_key"])
-    pairs = buckets.where("text_key <> leader").select(F.col("leader").alias("a"), F.col("text_key").alias("b")).distinct()
-    links = written(_similar(pairs, sets, similarity), "links")
-    classes = components(links)
-
-    placed = buckets.join(classes, buckets.text_key == classes.node, "left").select("band", "value", "text_key", F.coalesce("component", "text_key").alias("class"))
-    split = placed.groupBy("band", "value").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
-    open_rows = written(placed.join(split.select("band", "value"), ["band", "value"]), "open")
-    left, right = open_rows.select("band", "value", F.col("text_key").alias("a"), F.col("class").alias("class_a")), open_rows.withColumnRenamed("text_key", "b")
-    crossing = left.join(right, ["band", "value"]).where("class_a < class").select("a", "b").distinct()
-    more = written(_similar(crossing, sets, similarity), "more_links")
-    classes = components(links.unionByName(more))
+    entries, links, classes, turn = buckets.count(), None, None, 0
+    while True:
+        pairs = _with_leaders(buckets, turn)
+        found = written(_similar(pairs, sets, similarity), "links")
+        links = found if links is None else links.unionByName(found)
+        classes = components(links)
+        buckets = written(_still_split(buckets, classes), "buckets")
+        by_class = buckets.groupBy("band", "value", "class").count().groupBy("band", "value").agg(F.sum("count").alias("n"), F.sum(F.col("count") * F.col("count")).alias("own"))
+        crossing = by_class.agg(F.sum((F.col("n") * F.col("n") - F.col("own")) / 2)).first()[0] or 0
+        turn += 1
+        if crossing <= entries or 100 * found.count() < entries:
+            break
+    if crossing:
+        left, right = (buckets.select("band", "value", F.col("text_key").alias(x), F.col("class").alias(f"class_{x}")) for x in "ab")
+        pairs = left.join(right, ["band", "value"]).where("class_a < class_b").select("a", "b").distinct()
+        classes = components(links.unionByName(written(_similar(pairs, sets, similarity), "links")))
 
     labelled = described.select("doc_id", "text_key").join(classes, F.col("text_key") == F.col("node"), "left")
     labelled = labelled.select("doc_id", "text_key", F.coalesce("component", "text_key").alias("class"))
@@ -120,6 +127,21 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     return labelled.join(smallest, "class", "left").select("doc_id", F.coalesce("smallest", "doc_id").alias("class_id"), "text_key")
 
 
+def _with_leaders(buckets: DataFrame, turn: int) -> DataFrame:
+    """Every text with the leader of each of its buckets, unless they are of one class."""
+    order = F.xxhash64("text_key", F.col("band") % 5, F.lit(turn))
+    leaders = buckets.groupBy("band", "value").agg(F.min(F.struct(order.alias("order"), "text_key", "class")).alias("leader"))
+    apart = buckets.join(leaders, ["band", "value"]).where(F.col("class") != F.col("leader.class"))
+    return apart.select(F.col("leader.text_key").alias("a"), F.col("text_key").alias("b")).distinct()
+
+
+def _still_split(buckets: DataFrame, classes: DataFrame) -> DataFrame:
+    """The buckets that hold more than one class, with the texts' present classes."""
+    placed = buckets.drop("class").join(classes.withColumnRenamed("node", "text_key"), "text_key", "left").select("band", "value", "text_key", F.coalesce("component", "text_key").alias("class"))
+    split = placed.groupBy("band", "value").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
+    return placed.join(split.select("band", "value"), ["band", "value"])
+
+
 def _similar(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     """The pairs (a, b) of texts whose shingle sets are similar enough."""
     of_b = pairs.join(sets.select(F.col("text_key").alias("b"), F.col("shingles").alias("set_b")), "b")
