@@ -47,11 +47,12 @@ def kmeans_until_stable(
     features_col: str,
     k: int,
     seed: int = SEED,
-    max_iter: int = 200,
+    max_iter: int = 1000,
     prediction_col: str = "prediction",
 ) -> KMeansModel:
     """Euclidean k-means iterated until no centre moves (tolerance 0), i.e. until the
-    assignments stop changing; the final centres are the means of their rows."""
+    assignments stop changing; the final centres are the means of their rows. Raises if
+    ``max_iter`` passes were not enough."""
     km = KMeans(
         k=k,
         seed=seed,
@@ -61,4 +62,7 @@ def kmeans_until_stable(
         predictionCol=prediction_col,
         distanceMeasure="euclidean",
     )
-    return km.fit(df)
+    model = km.fit(df)
+    if model.summary.numIter >= max_iter:
+        raise RuntimeError(f"k-means assignments still changed after {max_iter} passes")
+    return model

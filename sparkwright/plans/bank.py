@@ -7,7 +7,7 @@ import numpy as np
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import IndexToString, PCA, StringIndexer, VectorAssembler
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkwright.functions.numeric import is_decimal, parse_decimal
@@ -16,7 +16,7 @@ from sparkwright.operators.metrics import accuracy, confusion_counts
 from sparkwright.operators.models import SEED, assemble, cached
 from sparkwright.operators.profile import correlate_with, describe_columns
 from sparkwright.plans.outputs import write_summary, write_table
-from sparkwright.session import output_path
+from sparkwright.session import run_path
 from sparkwright.sources.ingest import accepted, land
 from sparkwright.sources.tables import read_table
 
@@ -72,7 +72,7 @@ def _rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bank_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = read_table(spark, data_dir, "bank_lines")
-    landed = land(spark, lines, classify_bank_lines(lines), BANK_COLUMNS[1:], output_path(spark, "bank", "ingest"))
+    landed = land(spark, lines, classify_bank_lines(lines), BANK_COLUMNS[1:], run_path(spark, "bank", "ingest"))
     return landed.rows(spark)
 
 
@@ -176,22 +176,20 @@ def bank_pca_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = to_label.transform(model.transform(test)).select(
         "line_id", "outcome_flag", F.col("predicted_label").cast("double").alias("prediction")
     )
-    path = write_table(scored, output_path(spark, "bank", "pca_forest_scores"))
+    path = write_table(scored, run_path(spark, "bank", "pca_forest_scores"))
     scored = spark.read.parquet(path)
     acc = accuracy(scored, "outcome_flag").collect()[0]
     write_summary(spark, "bank_pca_forest", {"accuracy": acc["accuracy"], "n_test": acc["n"]})
     confusion_counts(scored, "outcome_flag").write.mode("overwrite").parquet(
-        output_path(spark, "bank", "pca_forest_confusion"))
+        run_path(spark, "bank", "pca_forest_confusion"))
     return scored
 
 
 def bank_job_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Job labels indexed most frequent first (ties by text) with ``StringIndexer``;
-    the per-job counts come from one partial/final aggregate."""
-    rows = _rows(spark, data_dir).where(F.col("job").isNotNull())
-    counts = rows.groupBy("job").agg(F.count(F.lit(1)).alias("n"))
-    with cached(counts):
-        model = StringIndexer(inputCol="job", outputCol="job_index", stringOrderType="frequencyDesc").fit(rows)
-        out = model.transform(counts).select("job", "n", "job_index")
-        path = write_table(out, output_path(spark, "bank", "job_index"))
-    return spark.read.parquet(path)
+    """Job labels indexed most frequent first, ties by text.
+
+    Only the grouped counts (one row per distinct job) are ranked, all on the executors.
+    """
+    counts = _rows(spark, data_dir).where(F.col("job").isNotNull()).groupBy("job").agg(F.count(F.lit(1)).alias("n"))
+    rank = F.row_number().over(Window.orderBy(F.col("n").desc(), "job"))
+    return counts.select("job", "n", (rank - 1).cast("double").alias("job_index"))

@@ -15,7 +15,7 @@ from sparkwright.functions.text import count_fields, field, split_fields, with_f
 from sparkwright.operators.models import assemble, cached, kmeans_until_stable
 from sparkwright.operators.profile import standardize
 from sparkwright.plans.outputs import write_table
-from sparkwright.session import output_path
+from sparkwright.session import run_path
 from sparkwright.sources.ingest import Landed, accepted, land, rejected
 from sparkwright.sources.tables import header_line, read_table
 
@@ -65,7 +65,7 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def car_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land typed rows and quarantine, then return the typed rows."""
-    landed = land_car_rows(spark, _lines(spark, data_dir), output_path(spark, "cars", "ingest"))
+    landed = land_car_rows(spark, _lines(spark, data_dir), run_path(spark, "cars", "ingest"))
     return landed.rows(spark)
 
 
@@ -103,7 +103,7 @@ def export_tab_text(lines: DataFrame, path: str) -> str:
 
 def car_tab_export(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = _lines(spark, data_dir)
-    export_tab_text(lines, output_path(spark, "cars", "tab_export"))
+    export_tab_text(lines, run_path(spark, "cars", "tab_export"))
     return tab_lines(lines)
 
 
@@ -192,9 +192,9 @@ def cluster_cars(spark: SparkSession, encoded: DataFrame, k: int = 3) -> DataFra
         centres = [(i, *[float(v) for v in c]) for i, c in enumerate(model.clusterCenters())]
         spark.createDataFrame(centres, "cluster int, " + ", ".join(f"{c} double" for c in zcols)).write.mode(
             "overwrite"
-        ).parquet(output_path(spark, "cars", "cluster_centres"))
+        ).parquet(run_path(spark, "cars", "cluster_centres"))
         out = model.transform(framed).select("line_id", F.col("prediction").cast("int").alias("cluster"), *zcols)
-        path = write_table(out, output_path(spark, "cars", "clusters"))
+        path = write_table(out, run_path(spark, "cars", "clusters"))
     return spark.read.parquet(path)
 
 

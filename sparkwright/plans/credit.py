@@ -35,7 +35,7 @@ from sparkwright.operators.models import SEED, assemble, cached, drop_null_featu
 from sparkwright.operators.profile import correlate_with, describe_columns, standardize
 from sparkwright.operators.rates import rate_by_group
 from sparkwright.plans.outputs import write_summary, write_table
-from sparkwright.session import output_path
+from sparkwright.session import output_path, run_path
 from sparkwright.sources.ingest import Landed, accepted, land, rejected
 from sparkwright.sources.tables import read_table
 
@@ -221,7 +221,7 @@ def assign_split(decoded: DataFrame) -> DataFrame:
 def model_frame(decoded: DataFrame) -> DataFrame:
     """Split, drop rows with a null feature and assemble the nine-feature vector."""
     framed = drop_null_features(assign_split(decoded), MODEL_FEATURES)
-    return assemble(framed, MODEL_FEATURES)
+    return assemble(framed, MODEL_FEATURES).select("line_id", "custid", LABEL, "part", "features")
 
 
 def fit_tree(train: DataFrame, depth: int = 5):
@@ -277,7 +277,7 @@ def _decoded(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def credit_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land typed rows and quarantine below the shared folder, then return the typed rows."""
-    landed = land_credit_rows(spark, _lines(spark, data_dir), output_path(spark, "credit", "ingest"))
+    landed = land_credit_rows(spark, _lines(spark, data_dir), run_path(spark, "credit", "ingest"))
     write_summary(spark, "credit_ingest_counts", landed.counts)
     return landed.rows(spark).select(*CREDIT_ROW_COLUMNS)
 
@@ -362,7 +362,7 @@ def fit_and_score(spark: SparkSession, decoded: DataFrame, fit, score, name: str
     framed = model_frame(decoded)
     with cached(framed):
         model = fit(framed.where(F.col("part") == "train"))
-        path = write_table(score(model, framed.where(F.col("part") == "test")), output_path(spark, "credit", name))
+        path = write_table(score(model, framed.where(F.col("part") == "test")), run_path(spark, "credit", name))
     if summary:
         write_summary(spark, name, summary(model))
     return spark.read.parquet(path)
@@ -459,13 +459,15 @@ def segment_customers(spark: SparkSession, decoded: DataFrame, k: int = 4) -> Da
     z = drop_null_features(standardize_demographics(decoded), zcols)
     framed = assemble(z, zcols)
     with cached(framed):
+        if framed.isEmpty():  # a constant column has no standard score, so no row can be placed
+            return spark.createDataFrame([], "line_id bigint, custid string, segment int")
         model = kmeans_until_stable(framed, "features", k)
         centres = [(i, *[float(v) for v in c]) for i, c in enumerate(model.clusterCenters())]
         spark.createDataFrame(centres, "segment int, " + ", ".join(f"{c} double" for c in zcols)).write.mode(
             "overwrite"
-        ).parquet(output_path(spark, "credit", "segment_centres"))
+        ).parquet(run_path(spark, "credit", "segment_centres"))
         out = model.transform(framed).select("line_id", "custid", F.col("prediction").cast("int").alias("segment"))
-        path = write_table(out, output_path(spark, "credit", "segments"))
+        path = write_table(out, run_path(spark, "credit", "segments"))
     return spark.read.parquet(path)
 
 

@@ -69,9 +69,14 @@ def vocabulary_union(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def vocabulary_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct words found in both sources (distinct each side, then a semi join)."""
+    """Distinct words found in both sources.
+
+    Each source is first reduced to its distinct words; a word counts when both have it. One
+    shuffle of distinct words does it, and no common word gathers its occurrences in a task.
+    """
     sms, feed = _vocabularies(spark, data_dir)
-    return sms.intersect(feed)
+    both = sms.distinct().withColumn("source", F.lit(1)).unionByName(feed.distinct().withColumn("source", F.lit(2)))
+    return both.groupBy("word").agg(F.count("*").alias("n")).where("n = 2").select("word")
 
 
 LATE_AFTER_SECONDS = 600

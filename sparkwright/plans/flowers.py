@@ -17,7 +17,7 @@ from sparkwright.functions.text import field, split_fields, with_fields
 from sparkwright.operators.metrics import accuracy, confusion_counts
 from sparkwright.operators.models import SEED, cached, drop_null_features
 from sparkwright.plans.outputs import write_summary, write_table
-from sparkwright.session import output_path
+from sparkwright.session import run_path
 from sparkwright.sources.ingest import accepted, land
 from sparkwright.sources.tables import header_line, read_table
 
@@ -51,7 +51,7 @@ def flower_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = _lines(spark, data_dir)
     header = header_line(lines, DEFAULT_HEADER)
     landed = land(spark, lines, classify_flower_lines(lines, header), column_names(header),
-                  output_path(spark, "flowers", "ingest"))
+                  run_path(spark, "flowers", "ingest"))
     return landed.rows(spark)
 
 
@@ -130,14 +130,14 @@ def species_tree(spark: SparkSession, rows: DataFrame, max_depth: int = 2) -> Da
     to_name = IndexToString(inputCol="prediction", outputCol="predicted", labels=indexer.labels)
     model = PipelineModel(stages=[assembler, tree, to_name])
     scored = model.transform(test).select("line_id", "species", "predicted")
-    path = write_table(scored, output_path(spark, "flowers", "species_tree_scores"))
+    path = write_table(scored, run_path(spark, "flowers", "species_tree_scores"))
     scored = spark.read.parquet(path)
     acc = accuracy(scored, "species", "predicted").collect()[0]
     write_summary(spark, "flower_species_tree", {
         "accuracy": acc["accuracy"], "n_test": acc["n"], "num_nodes": tree.numNodes, "depth": tree.depth,
     })
     confusion_counts(scored, "species", "predicted").write.mode("overwrite").parquet(
-        output_path(spark, "flowers", "species_tree_confusion"))
+        run_path(spark, "flowers", "species_tree_confusion"))
     return scored
 
 

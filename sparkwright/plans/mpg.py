@@ -12,7 +12,7 @@ from sparkwright.operators.metrics import r2_score
 from sparkwright.operators.models import assemble, cached
 from sparkwright.operators.profile import correlate_with, describe_columns
 from sparkwright.sources.ingest import accepted, land
-from sparkwright.session import output_path
+from sparkwright.session import run_path
 from sparkwright.sources.tables import read_table
 
 HEADER_MARKER = "CYLINDERS"
@@ -50,7 +50,7 @@ def _rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def mpg_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land cleaned rows and quarantine, then return the cleaned rows."""
     lines = read_table(spark, data_dir, "mpg_lines")
-    landed = land(spark, lines, classify_mpg_lines(lines), MPG_FIELDS, output_path(spark, "mpg", "clean"))
+    landed = land(spark, lines, classify_mpg_lines(lines), MPG_FIELDS, run_path(spark, "mpg", "clean"))
     return landed.rows(spark)
 
 

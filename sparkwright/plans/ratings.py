@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from sparkwright.operators.models import SEED, cached
 from sparkwright.plans.outputs import write_summary
-from sparkwright.session import output_path
+from sparkwright.session import run_path
 from sparkwright.sources.tables import read_table
 
 RANK = 10
@@ -33,12 +33,19 @@ def observations(ratings: DataFrame) -> DataFrame:
     )
 
 
-def fit_factors(obs: DataFrame) -> ALSModel:
-    als = ALS(
+def factor_model(blocks: int) -> ALS:
+    """ALS over ``blocks`` blocks of users and as many of items: the most tasks that can work at once."""
+    return ALS(
         rank=RANK, maxIter=MAX_ITER, regParam=REG_PARAM, implicitPrefs=False, seed=SEED,
         userCol="user", itemCol="item", ratingCol="rating", coldStartStrategy="nan",
+        numUserBlocks=blocks, numItemBlocks=blocks,
     )
-    return als.fit(obs)
+
+
+def fit_factors(obs: DataFrame, blocks: int | None = None) -> ALSModel:
+    """Fit the factors; ``blocks`` defaults to the session's number of shuffle partitions."""
+    blocks = blocks or int(obs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return factor_model(blocks).fit(obs)
 
 
 def fit_saved_model(spark: SparkSession, data_dir: str) -> tuple[ALSModel, str]:
@@ -51,7 +58,7 @@ def fit_saved_model(spark: SparkSession, data_dir: str) -> tuple[ALSModel, str]:
             F.sqrt(F.avg(F.pow(F.col("prediction") - F.col("rating"), 2))).alias("rmse"),
             F.stddev_samp("rating").alias("rating_sd"),
         ).collect()[0]
-    path = output_path(spark, "ratings", "als_model")
+    path = run_path(spark, "ratings", "als_model")
     model.write().overwrite().save(path)
     write_summary(spark, "als", {"rmse": fit["rmse"], "rating_sd": fit["rating_sd"]})
     return ALSModel.load(path), path

@@ -19,14 +19,13 @@ def shared_dir(spark: SparkSession) -> str:
 
     Jobs write landed tables, models and stream checkpoints below it so that lost
     executors never take results with them. The setting belongs to the cluster and is
-    read from the session. Only when it is unset does the library pick one itself: the
-    folder given to ``use_checkpoint_dir`` (tests, local tools) or else one below the
-    session's warehouse folder (shared storage on a cluster, a local folder in local mode).
+    read from the session. Local runs and tests, where it is unset, name a folder with
+    ``use_checkpoint_dir``; without either, writing jobs raise an error, since a folder
+    that only one machine sees would lose their results.
     """
     path = spark.conf.get(CHECKPOINT_DIR_KEY, None) or spark.conf.get(SHARED_DIR_KEY, None)
     if not path:
-        path = posixpath.join(spark.conf.get("spark.sql.warehouse.dir"), "_checkpoints")
-        use_checkpoint_dir(spark, path)
+        raise ValueError(f"Set {CHECKPOINT_DIR_KEY} to a folder that the driver and all executors share")
     return path
 
 

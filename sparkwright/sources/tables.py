@@ -15,25 +15,12 @@ def table_path(data_dir: str, name: str) -> str:
     return posixpath.join(data_dir, f"{name}.parquet")
 
 
-def read_table(
-    spark: SparkSession, data_dir: str, name: str, min_partitions: int | None = None, spread: bool = True
-) -> DataFrame:
-    """The table ``name`` stored as ``<data_dir>/<name>.parquet``.
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The table ``name`` stored as ``<data_dir>/<name>.parquet``, one file or a folder of them.
 
-    Large tables arrive as many files and row groups and scan in parallel as they are,
-    untouched. A table that scans as one partition (a single unsplittable row group) would
-    be parsed by one task, so its rows are spread round-robin over the cluster's cores (or
-    ``min_partitions``) first. That shuffle only ever moves one row group, and filters and
-    column pruning still reach the scan beneath it. Lookup tables meant to be broadcast
-    pass ``spread=False``.
+    The scan's own split settings (``spark.sql.files.*``) decide how it is spread over tasks.
     """
-    df = spark.read.parquet(table_path(data_dir, name))
-    if not spread:
-        return df
-    target = min_partitions or _cores(spark)
-    if target > 1 and df.rdd.getNumPartitions() == 1:
-        df = df.repartition(target)
-    return df
+    return spark.read.parquet(table_path(data_dir, name))
 
 
 def first_line(lines: DataFrame, order_col: str = "line_id", text_col: str = "line") -> str | None:
@@ -46,19 +33,15 @@ def first_line(lines: DataFrame, order_col: str = "line_id", text_col: str = "li
     return row[0][text_col] if row else None
 
 
-def _cores(spark: SparkSession) -> int:
-    """Task slots of the cluster (the default parallelism), or the shuffle width when the
-    session does not expose its context."""
-    try:
-        return spark.sparkContext.defaultParallelism
-    except Exception:
-        return int(spark.conf.get("spark.sql.shuffle.partitions", "1"))
-
-
 def header_line(lines: DataFrame, default: str, sep: str = ",") -> str:
-    """The export's header: its first line when that looks like one (as many fields as
-    ``default`` and no digits, which every data line has), else ``default``."""
+    """The export's header: its first line, which must name the columns of ``default`` in any order.
+
+    An empty table has the header ``default``. Anything else in the first place is an error: a data
+    line read as the header would give columns wrong names without a sign.
+    """
     first = first_line(lines)
-    if first is None or any(ch.isdigit() for ch in first) or len(first.split(sep)) != len(default.split(sep)):
+    if first is None:
         return default
+    if sorted(first.split(sep)) != sorted(default.split(sep)):
+        raise ValueError(f"The first line should be a header with the columns {default}, not {first[:200]!r}")
     return first

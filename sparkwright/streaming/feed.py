@@ -8,12 +8,13 @@ new data). Every query keeps a checkpoint, so a stopped job resumes where it lef
 * Landing uses the file sink, which commits each micro-batch's files atomically in its
   metadata log: after any number of stops and restarts every input row is present
   exactly as often as it was delivered.
-* Windowed counts run in *update* mode with a watermark, so state for closed windows
-  is dropped and memory stays bounded on an endless stream. Each micro-batch's changed
-  rows go to ``<log>/batch_id=<n>`` through ``foreachBatch``; a replayed batch overwrites
-  its own folder, which makes the sink idempotent. The current result is the latest
-  version of every key (``latest``), a plain shuffle on the key. A window is updated only
-  in the few batches that receive its rows, so the log stays proportional to the result.
+* Counts and samples per arrival window are reduced within each micro-batch and written to
+  ``<log>/batch_id=<n>`` through ``foreachBatch``; reading combines the batches. This keeps no
+  state and needs no watermark, so a copy redelivered days later still counts. A replayed
+  batch overwrites its own folder, which makes the sink idempotent.
+* Event-time counts must drop copies across batches, which takes state. They run in *update*
+  mode with a six-hour watermark; the log holds each batch's changed windows and ``latest``
+  reads the newest. Rows that come later still are counted and reported.
 
 Windows are tumbling or sliding windows of ``arrived_at`` aligned to the epoch (the
 three-second arrival batches) or of ``posted_at`` for event-time counts.
@@ -23,22 +24,16 @@ from __future__ import annotations
 
 import hashlib
 import posixpath
-import sys
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Sequence
 
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from sparkwright.plans.outputs import write_summary
 from sparkwright.session import output_path
 
-# The per-window sample runs pandas code in Python workers. Shipping this module's
-# functions by value means executors need no installed copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 FEED_SCHEMA = T.StructType([
     T.StructField("line_id", T.LongType()),
     T.StructField("arrived_at", T.TimestampType()),
@@ -51,8 +46,6 @@ FEED_COLUMNS = [f.name for f in FEED_SCHEMA.fields]
 BATCH_WIDTH = "3 seconds"
 SLIDING_WIDTH = "6 seconds"
 EVENT_WINDOW = "1 minute"
-# Arrival time rises with delivery, so a short delay suffices to close arrival windows.
-ARRIVAL_DELAY = "3 seconds"
 # Posts may arrive up to six hours after they were written; none of them may be dropped.
 POSTING_LATENESS = "6 hours"
 SAMPLE_SIZE = 5
@@ -63,13 +56,26 @@ SAMPLE_SIZE = 5
 # ---------------------------------------------------------------------------
 
 def read_feed_stream(
-    spark: SparkSession, source_dir: str, file_glob: str = "feed_lines.parquet", max_files_per_trigger: int | None = None
+    spark: SparkSession, source: str, file_glob: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """The feed as a stream of the Parquet files in ``source_dir`` matching ``file_glob``."""
-    reader = spark.readStream.schema(FEED_SCHEMA).option("pathGlobFilter", file_glob)
+    """The feed as a stream of the Parquet files at ``source``, a folder or a path pattern.
+
+    ``file_glob`` limits the file names. ``max_files_per_trigger`` keeps the state of event-time
+    counts small while catching up; it is only safe when files are read in order of arrival,
+    since the watermark then moves with the files.
+    """
+    reader = spark.readStream.schema(FEED_SCHEMA)
+    if file_glob:
+        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(source_dir)
+    return reader.parquet(source)
+
+
+def feed_table(data_dir: str) -> str:
+    """Pattern for the feed table below ``data_dir``: it fits one file as well as a folder of part
+    files, which a stream would otherwise not both accept."""
+    return posixpath.join(data_dir, "feed_lines.parque[t]")
 
 
 def read_socket_lines(spark: SparkSession, host: str, port: int) -> DataFrame:
@@ -116,47 +122,50 @@ def run_update_query(
     return writer.start()
 
 
+def run_partial_query(
+    stream: DataFrame, reduce: Callable[[DataFrame], DataFrame], log_path: str, checkpoint: str, available_now: bool = True
+) -> StreamingQuery:
+    """Write what ``reduce`` makes of each micro-batch to the log, without any state."""
+    write = upsert_log_writer(log_path)
+    writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(lambda batch, n: write(reduce(batch), n))
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=BATCH_WIDTH)
+    return writer.start()
+
+
 def latest(spark: SparkSession, log_path: str, keys: Sequence[str], schema: T.StructType) -> DataFrame:
     """Latest version of each key in an update log (rows of the highest ``batch_id``)."""
-    try:
-        log = spark.read.schema(T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())])).parquet(log_path)
-    except Exception as err:
-        if "PATH_NOT_FOUND" not in str(err):
-            raise
-        return spark.createDataFrame([], schema)
+    log = spark.read.schema(T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())])).parquet(log_path)
     values = [c for c in schema.fieldNames() if c not in keys]
     newest = F.max_by(F.struct(*[F.col(c) for c in values]), F.col("batch_id")).alias("v")
     grouped = log.groupBy(*keys).agg(newest) if keys else log.agg(newest)
     return grouped.select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
 
 
-# ---------------------------------------------------------------------------
-# Stream transformations
-# ---------------------------------------------------------------------------
+def summed(log: DataFrame) -> DataFrame:
+    """Counts of all micro-batches added up."""
+    return log.groupBy(*[c for c in log.columns if c != "n"]).agg(F.sum("n").alias("n"))
 
-def batch_windows(stream: DataFrame) -> DataFrame:
-    return stream.withWatermark("arrived_at", ARRIVAL_DELAY)
 
+# ---------------------------------------------------------------------------
+# Reductions of feed rows
+# ---------------------------------------------------------------------------
 
-def word_counts(stream: DataFrame) -> DataFrame:
+def word_counts(rows: DataFrame) -> DataFrame:
     """Occurrences per (3 s arrival window, word); words split at single spaces, empty ones
     included, null text giving none."""
-    words = batch_windows(stream).select("arrived_at", F.explode(F.split("text", " ", -1)).alias("word"))
+    words = rows.select("arrived_at", F.explode(F.split("text", " ", -1)).alias("word"))
     counts = words.groupBy(F.window("arrived_at", BATCH_WIDTH), "word").agg(F.count(F.lit(1)).alias("n"))
     return counts.select(F.col("window.start").alias("window_start"), "word", "n")
 
 
-def line_counts(stream: DataFrame) -> DataFrame:
-    counts = batch_windows(stream).groupBy(F.window("arrived_at", BATCH_WIDTH)).agg(F.count(F.lit(1)).alias("n"))
+def line_counts(rows: DataFrame) -> DataFrame:
+    counts = rows.groupBy(F.window("arrived_at", BATCH_WIDTH)).agg(F.count(F.lit(1)).alias("n"))
     return counts.select(F.col("window.start").alias("window_start"), "n")
 
 
-def sliding_counts(stream: DataFrame) -> DataFrame:
-    w = F.window("arrived_at", SLIDING_WIDTH, BATCH_WIDTH)
-    counts = batch_windows(stream).groupBy(w).agg(F.count(F.lit(1)).alias("n"))
-    return counts.select(
-        F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "n"
-    )
+def sliding_counts(rows: DataFrame) -> DataFrame:
+    counts = rows.groupBy(F.window("arrived_at", SLIDING_WIDTH, BATCH_WIDTH)).agg(F.count(F.lit(1)).alias("n"))
+    return counts.select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "n")
 
 
 def running_total(stream: DataFrame) -> DataFrame:
@@ -173,62 +182,32 @@ def event_time_counts(stream: DataFrame) -> DataFrame:
     return counts.select(F.col("window.start").alias("window_start"), "n")
 
 
-SAMPLE_SCHEMA = T.StructType([
-    T.StructField("window_start", T.TimestampType()),
-    T.StructField("pos", T.IntegerType()),
-    T.StructField("line_id", T.LongType()),
-    T.StructField("text", T.StringType()),
-])
-_CANDIDATE_SCHEMA = "window_start timestamp, line_id bigint, text string"
+def dropped_as_late(query: StreamingQuery) -> int:
+    """Rows that the last micro-batches dropped for being behind the watermark."""
+    return sum(op["numRowsDroppedByWatermark"] for p in query.recentProgress for op in p["stateOperators"])
 
 
-def _first_rows(frames: Iterator[pd.DataFrame], key: str | None) -> pd.DataFrame:
-    """Running merge of row frames keeping, per window, the ``SAMPLE_SIZE`` smallest line ids
-    (copies as separate rows); memory never exceeds that many rows per window."""
-    kept: pd.DataFrame | None = None
-    for pdf in frames:
-        merged = pdf if kept is None else pd.concat([kept, pdf], ignore_index=True)
-        merged = merged.sort_values([*([key] if key else []), "line_id"], kind="stable")
-        kept = merged.groupby(key, sort=False).head(SAMPLE_SIZE) if key else merged.head(SAMPLE_SIZE)
-    return kept if kept is not None else pd.DataFrame(columns=[*([key] if key else []), "line_id", "text"])
+def first_per_window(rows: DataFrame) -> DataFrame:
+    """The five rows of smallest ``line_id`` of each window, copies as separate rows, with ``pos``.
 
-
-def _partition_candidates(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Map-side combine: each task forwards at most five rows per window."""
-    yield _first_rows(batches, "window_start")[["window_start", "line_id", "text"]]
+    Tasks keep five rows per window before the shuffle, so a busy window costs no more than others.
+    """
+    order = F.row_number().over(Window.partitionBy("window_start").orderBy("line_id"))
+    return rows.withColumn("pos", order).where(F.col("pos") <= SAMPLE_SIZE).select("window_start", "pos", "line_id", "text")
 
 
-def batch_sample(stream: DataFrame) -> DataFrame:
-    """First five rows by ``line_id`` of each 3 s arrival window.
-
-    Top-k is not a built-in aggregate. Each task first reduces its rows to at most five
-    candidates per window (vectorised pandas over Arrow batches, no per-row Python), so
-    the windowed ``collect_list`` that follows holds a bounded number of candidates per
-    window however busy the window is; the output keeps the five smallest. State for a
-    window is dropped once the watermark passes its end.
-    """
-    windows = stream.select(F.window("arrived_at", BATCH_WIDTH).start.alias("window_start"), "line_id", "text")
-    # The watermark goes on the window start, the event time that survives the reduction.
-    candidates = windows.mapInPandas(_partition_candidates, _CANDIDATE_SCHEMA).withWatermark(
-        "window_start", ARRIVAL_DELAY
-    )
-    kept = candidates.groupBy("window_start").agg(F.collect_list(F.struct("line_id", "text")).alias("rows"))
-    first = kept.select("window_start", F.posexplode(F.slice(F.array_sort("rows"), 1, SAMPLE_SIZE)))
-    return first.select(
-        "window_start",
-        (F.col("pos") + 1).cast("int").alias("pos"),
-        F.col("col.line_id").alias("line_id"),
-        F.col("col.text").alias("text"),
-    )
+def batch_sample(rows: DataFrame) -> DataFrame:
+    """First five rows by ``line_id`` of each 3 s arrival window."""
+    return first_per_window(rows.select(F.window("arrived_at", BATCH_WIDTH).start.alias("window_start"), "line_id", "text"))
 
 
 # ---------------------------------------------------------------------------
 # Jobs: run a stream over the feed in a data folder until it is caught up
 # ---------------------------------------------------------------------------
 
-# Bumped whenever a job's stateful plan changes: a checkpoint must only ever be resumed
-# by the plan that wrote it.
-PLAN_VERSION = "v2"
+# Bumped whenever a job's plan changes: a checkpoint must only ever be resumed by the plan that
+# wrote it.
+PLAN_VERSION = "v3"
 
 
 def _job_dir(spark: SparkSession, name: str, source_dir: str) -> str:
@@ -238,54 +217,52 @@ def _job_dir(spark: SparkSession, name: str, source_dir: str) -> str:
     return output_path(spark, "feed_stream", PLAN_VERSION, name, tag)
 
 
-def _run_update_job(spark, source_dir, name, transform, keys, schema) -> DataFrame:
-    base = _job_dir(spark, name, source_dir)
-    log, checkpoint = posixpath.join(base, "log"), posixpath.join(base, "checkpoint")
-    query = run_update_query(transform(read_feed_stream(spark, source_dir)), log, checkpoint)
-    query.awaitTermination()
-    return latest(spark, log, keys, schema)
+def _paths(spark: SparkSession, name: str, data_dir: str) -> tuple[str, str]:
+    base = _job_dir(spark, name, data_dir)
+    return posixpath.join(base, "log"), posixpath.join(base, "checkpoint")
+
+
+def _partial_log(spark: SparkSession, data_dir: str, name: str, reduce: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Catch up with the feed and return the reduced rows of all micro-batches."""
+    log, checkpoint = _paths(spark, name, data_dir)
+    run_partial_query(read_feed_stream(spark, feed_table(data_dir)), reduce, log, checkpoint).awaitTermination()
+    return spark.read.parquet(log).drop("batch_id")
 
 
 def feed_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the feed into a Parquet table, resuming from the checkpoint after a stop."""
-    base = _job_dir(spark, "landed", data_dir)
-    path, checkpoint = posixpath.join(base, "table"), posixpath.join(base, "checkpoint")
-    land_stream(read_feed_stream(spark, data_dir), path, checkpoint).awaitTermination()
+    path, checkpoint = _paths(spark, "landed", data_dir)
+    land_stream(read_feed_stream(spark, feed_table(data_dir)), path, checkpoint).awaitTermination()
     return spark.read.schema(FEED_SCHEMA).parquet(path)
 
 
 def feed_batch_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    schema = T.StructType([
-        T.StructField("window_start", T.TimestampType()), T.StructField("word", T.StringType()),
-        T.StructField("n", T.LongType()),
-    ])
-    return _run_update_job(spark, data_dir, "word_count", word_counts, ["window_start", "word"], schema)
+    return summed(_partial_log(spark, data_dir, "word_count", word_counts))
 
 
 def feed_batch_line_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    schema = T.StructType([T.StructField("window_start", T.TimestampType()), T.StructField("n", T.LongType())])
-    return _run_update_job(spark, data_dir, "line_count", line_counts, ["window_start"], schema)
+    return summed(_partial_log(spark, data_dir, "line_count", line_counts))
 
 
 def feed_sliding_line_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    schema = T.StructType([
-        T.StructField("window_start", T.TimestampType()), T.StructField("window_end", T.TimestampType()),
-        T.StructField("n", T.LongType()),
-    ])
-    return _run_update_job(spark, data_dir, "sliding_count", sliding_counts, ["window_start"], schema)
+    return summed(_partial_log(spark, data_dir, "sliding_count", sliding_counts))
+
+
+def feed_batch_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    return first_per_window(_partial_log(spark, data_dir, "batch_sample", batch_sample))
 
 
 def feed_running_total(spark: SparkSession, data_dir: str) -> DataFrame:
-    schema = T.StructType([T.StructField("total", T.LongType())])
-    newest = _run_update_job(spark, data_dir, "running_total", running_total, [], schema)
-    # Exactly one row, also before the first line has arrived.
-    return newest.agg(F.coalesce(F.max("total"), F.lit(0).cast("bigint")).alias("total"))
+    log, checkpoint = _paths(spark, "running_total", data_dir)
+    run_update_query(running_total(read_feed_stream(spark, feed_table(data_dir))), log, checkpoint).awaitTermination()
+    return latest(spark, log, [], T.StructType([T.StructField("total", T.LongType())]))
 
 
 def feed_event_time_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct lines per minute of posting; how many rows came too late is recorded as a summary."""
+    log, checkpoint = _paths(spark, "event_time_counts", data_dir)
+    query = run_update_query(event_time_counts(read_feed_stream(spark, feed_table(data_dir))), log, checkpoint)
+    query.awaitTermination()
+    write_summary(spark, "feed_event_time_counts", {"dropped_as_late": dropped_as_late(query)})
     schema = T.StructType([T.StructField("window_start", T.TimestampType()), T.StructField("n", T.LongType())])
-    return _run_update_job(spark, data_dir, "event_time_counts", event_time_counts, ["window_start"], schema)
-
-
-def feed_batch_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _run_update_job(spark, data_dir, "batch_sample", batch_sample, ["window_start", "pos"], SAMPLE_SCHEMA)
+    return latest(spark, log, ["window_start"], schema)

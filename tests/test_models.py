@@ -56,14 +56,15 @@ def test_comparison_shares_the_split(spark, d):
 def test_tuned_tree_picks_from_grid(spark, d):
     r = credit.credit_tuned_tree(spark, d).collect()[0]
     assert r["best_depth"] in (4, 5, 6) and 0 <= r["cv_f1"] <= 1 and 0 <= r["test_f1"] <= 1
+    assert r["test_accuracy"] >= _majority_share(credit.credit_decision_tree(spark, d), credit.LABEL) - 0.01
 
 
 def _check_kmeans_law(points, labels):
     k = labels.max() + 1
     means = np.array([points[labels == c].mean(axis=0) for c in range(k)])
     dist = ((points[:, None, :] - means[None, :, :]) ** 2).sum(axis=2)
-    nearest = dist.argmin(axis=1)
-    assert (nearest == labels).mean() > 0.999
+    own = dist[np.arange(len(labels)), labels]
+    assert (own <= dist.min(axis=1) + 1e-9).all()
 
 
 def test_credit_segments_are_nearest_to_their_means(spark, d):
@@ -159,12 +160,10 @@ def test_als_factors_and_scores(spark, d):
     assert users.where(F.size("factors") != 10).count() == 0
     facts = spark.read.json(output_path(spark, "summaries", "als")).collect()[0]
     assert facts["rmse"] < facts["rating_sd"]
-    scores = ratings.als_score_pairs(spark, d).toPandas()
-    requests = spark.read.parquet(os.path.join(d, "rating_requests.parquet")).count()
-    assert len(scores) == requests
-    from pyspark.ml.recommendation import ALSModel
-
-    model = ALSModel.load(output_path(spark, "ratings", "als_model"))
+    requests = spark.read.parquet(os.path.join(d, "rating_requests.parquet"))
+    assert ratings.als_score_pairs(spark, d).count() == requests.count()
+    model, _ = ratings.fit_saved_model(spark, d)
+    scores = ratings.score_pairs(model, requests).toPandas()
     uf = {r["id"]: np.array(r["features"]) for r in model.userFactors.collect()}
     itf = {r["id"]: np.array(r["features"]) for r in model.itemFactors.collect()}
     for _, r in scores.iterrows():

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+
+import pytest
 import tempfile
 
 from pyspark.sql import functions as F
@@ -36,7 +38,7 @@ def test_single_text_file_keeps_file_order(spark):
 def test_csv_header_names_lose_dots(spark):
     out = tempfile.mkdtemp(prefix="csv-")
     d = os.path.join(data_root(), "sf0.01")
-    write_text_lines(read_table(spark, d, "flower_lines", spread=False).orderBy("line_id").limit(20), os.path.join(out, "f"))
+    write_text_lines(read_table(spark, d, "flower_lines").orderBy("line_id").limit(20), os.path.join(out, "f"))
     df = read_csv_with_header(spark, os.path.join(out, "f"))
     assert df.columns == ["sepallength", "sepalwidth", "petallength", "petalwidth", "species"]
 
@@ -52,13 +54,14 @@ def test_json_lines_with_declared_schema(spark):
     assert [r["age"] for r in rows[:2]] == ["9", "10"] and rows[2]["_corrupt_record"] == "{oops"
 
 
-def test_header_falls_back_when_first_line_is_data(spark):
+def test_header_must_come_first(spark):
     from sparkwright.plans import cars as car_jobs
     from sparkwright.sources.tables import header_line
 
     # Catalogue lines made up for the test, without a header line.
-    rows = [(1, "orlo,gas,std,two,sedan,fwd,four,100,5000,30,35,12000"), (2, "orlo,gas,std,four,wagon,rwd,four,?,5000,30,35,?")]
-    lines = spark.createDataFrame(rows, "line_id bigint, line string")
-    assert header_line(lines, car_jobs.DEFAULT_HEADER) == car_jobs.DEFAULT_HEADER
-    typed = car_jobs.car_rows(lines).orderBy("line_id").collect()
-    assert [r["hp"] for r in typed] == [100, None] and typed[0]["doors"] == "two"
+    lines = spark.createDataFrame([(1, "korvan,gas,std,two,sedan,fwd,four,100,5000,20,30,9000")], "line_id bigint, line string")
+    with pytest.raises(ValueError, match="header"):
+        header_line(lines, car_jobs.DEFAULT_HEADER)
+    assert header_line(lines.where("false"), car_jobs.DEFAULT_HEADER) == car_jobs.DEFAULT_HEADER
+
+

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
 import time
 
@@ -70,41 +71,59 @@ def test_running_total_continues_after_restart(spark):
     assert total.collect()[0]["total"] == spark.read.parquet(src).count()
 
 
-def test_windows_over_several_batches_equal_batch_counts(spark):
-    tmp = tempfile.mkdtemp(prefix="feed-win-")
-    src = _split_feed(tmp)
-    log, ck = os.path.join(tmp, "log"), os.path.join(tmp, "checkpoint")
-    s = stream_jobs.read_feed_stream(spark, src, "feed_lines_*.parquet", max_files_per_trigger=1)
-    stream_jobs.run_update_query(stream_jobs.line_counts(s), log, ck).awaitTermination()
-    schema = stream_jobs.T.StructType([
-        stream_jobs.T.StructField("window_start", stream_jobs.T.TimestampType()),
-        stream_jobs.T.StructField("n", stream_jobs.T.LongType()),
-    ])
-    got = stream_jobs.latest(spark, log, ["window_start"], schema)
-    batch = spark.read.parquet(src).groupBy(F.window("arrived_at", "3 seconds").start.alias("window_start")).count()
-    assert got.exceptAll(batch.withColumnRenamed("count", "n")).count() == 0
-    assert got.count() == batch.count()
-
-
-def test_sample_keeps_first_five_per_window(spark):
-    tmp = tempfile.mkdtemp(prefix="feed-sample-")
-    src = _split_feed(tmp)
-    log, ck = os.path.join(tmp, "log"), os.path.join(tmp, "checkpoint")
-    s = stream_jobs.read_feed_stream(spark, src, "feed_lines_*.parquet", max_files_per_trigger=1)
-    stream_jobs.run_update_query(stream_jobs.batch_sample(s), log, ck).awaitTermination()
-    got = stream_jobs.latest(spark, log, ["window_start", "pos"], stream_jobs.SAMPLE_SCHEMA)
-    from pyspark.sql import Window
+def _feed_of_three_files(spark, folder: str) -> str:
+    """Feed rows made up for the test; the last file redelivers rows that arrived hours before."""
+    import datetime as dt
 
-    w = Window.partitionBy("window_start").orderBy("line_id")
-    expect = (
-        spark.read.parquet(src)
-        .select(F.window("arrived_at", "3 seconds").start.alias("window_start"), "line_id", "text")
-        .withColumn("pos", F.row_number().over(w))
-        .where("pos <= 5")
-        .select("window_start", F.col("pos").cast("int"), "line_id", "text")
-    )
-    assert got.count() == expect.count()
-    assert got.exceptAll(expect).count() == 0
+    t0 = dt.datetime(2026, 3, 2)
+    row = lambda i, hours: (i, t0 + dt.timedelta(hours=hours, seconds=i), t0 + dt.timedelta(hours=hours), "a", f"word {i % 3}")
+    files = [[row(i, 0) for i in range(20)], [row(i, 5) for i in range(20, 40)], [*(row(i, 0) for i in range(7)), *(row(i, 9) for i in range(40, 50))]]
+    path = os.path.join(folder, "feed_lines.parquet")
+    schema = "line_id bigint, arrived_at timestamp, posted_at timestamp, handle string, text string"
+    seen: set[str] = set()
+    for k, rows in enumerate(files):
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(path)
+        for name in set(os.listdir(path)) - seen:  # a stream reads files in order of their time
+            os.utime(os.path.join(path, name), (1_700_000_000 + 60 * k,) * 2)
+        seen = set(os.listdir(path))
+    return path
+
+
+def test_old_copies_in_a_later_file_count(spark):
+    tmp = tempfile.mkdtemp(prefix="feed-old-")
+    path = _feed_of_three_files(spark, tmp)
+    rows = spark.read.parquet(path)
+    for name, reduce in (("lines", stream_jobs.line_counts), ("sliding", stream_jobs.sliding_counts), ("words", stream_jobs.word_counts)):
+        log = os.path.join(tmp, name, "log")
+        s = stream_jobs.read_feed_stream(spark, path, max_files_per_trigger=1)
+        query = stream_jobs.run_partial_query(s, reduce, log, os.path.join(tmp, name, "checkpoint"))
+        query.awaitTermination()
+        assert len([p for p in query.recentProgress if p["numInputRows"] > 0]) == 3
+        got, want = stream_jobs.summed(spark.read.parquet(log).drop("batch_id")), reduce(rows)
+        assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    log = os.path.join(tmp, "sample", "log")
+    s = stream_jobs.read_feed_stream(spark, path, max_files_per_trigger=1)
+    stream_jobs.run_partial_query(s, stream_jobs.batch_sample, log, os.path.join(tmp, "sample", "checkpoint")).awaitTermination()
+    got, want = stream_jobs.first_per_window(spark.read.parquet(log).drop("batch_id")), stream_jobs.batch_sample(rows)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_jobs_read_a_folder_of_part_files(spark):
+    """Every stream job gives the same rows for a table of one file and of several."""
+    folder, single = tempfile.mkdtemp(prefix="feed-parts-"), tempfile.mkdtemp(prefix="feed-single-")
+    _feed_of_three_files(spark, folder)
+    whole = os.path.join(single, "whole")
+    spark.read.parquet(os.path.join(folder, "feed_lines.parquet")).coalesce(1).write.parquet(whole)
+    [part] = [name for name in os.listdir(whole) if name.startswith("part-")]
+    shutil.copyfile(os.path.join(whole, part), os.path.join(single, "feed_lines.parquet"))
+    for job in (
+        stream_jobs.feed_stream_ingest, stream_jobs.feed_batch_word_count, stream_jobs.feed_batch_line_count, stream_jobs.feed_sliding_line_count,
+        stream_jobs.feed_batch_sample, stream_jobs.feed_running_total, stream_jobs.feed_event_time_counts,
+    ):
+        a, b = job(spark, folder), job(spark, single)
+        assert a.count() > 0, job
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, job
+    assert stream_jobs.feed_running_total(spark, folder).first()["total"] == 57
 
 
 def test_late_posts_and_copies_across_batches(spark):
@@ -129,21 +148,24 @@ def test_late_posts_and_copies_across_batches(spark):
     schema = "line_id bigint, arrived_at timestamp, posted_at timestamp, handle string, text string"
     spark.createDataFrame(first, schema).coalesce(1).write.parquet(os.path.join(src, "feed_lines_0.parquet"))
     spark.createDataFrame(second, schema).coalesce(1).write.parquet(os.path.join(src, "feed_lines_1.parquet"))
+    third = [(103, late_arrival, late_arrival - dt.timedelta(hours=5, minutes=50), "d", "late"), (6, first[6][1], first[6][2], "a", "x")]
+    spark.createDataFrame(third, schema).coalesce(1).write.parquet(os.path.join(src, "feed_lines_2.parquet"))
     log, ck = os.path.join(tmp, "log"), os.path.join(tmp, "checkpoint")
     s = stream_jobs.read_feed_stream(spark, os.path.join(src, "*"), "*.parquet", max_files_per_trigger=1)
     query = stream_jobs.run_update_query(stream_jobs.event_time_counts(s), log, ck)
     query.awaitTermination()
-    assert len([p for p in query.recentProgress if p["numInputRows"] > 0]) == 2
+    assert len([p for p in query.recentProgress if p["numInputRows"] > 0]) == 3
+    assert stream_jobs.dropped_as_late(query) == 1  # the copy of line 6, posted nine hours before
     schema_out = stream_jobs.T.StructType([
         stream_jobs.T.StructField("window_start", stream_jobs.T.TimestampType()),
         stream_jobs.T.StructField("n", stream_jobs.T.LongType()),
     ])
     got = stream_jobs.latest(spark, log, ["window_start"], schema_out)
-    all_rows = spark.createDataFrame(first + second, schema)
+    all_rows = spark.createDataFrame(first + second + third, schema)
     expect = (
         all_rows.where("posted_at IS NOT NULL").dropDuplicates(["line_id"])
         .groupBy(F.window("posted_at", "1 minute").start.alias("window_start")).count()
         .withColumnRenamed("count", "n")
     )
-    assert got.count() == expect.count() == 63
+    assert got.count() == expect.count() == 64
     assert got.exceptAll(expect).count() == 0
