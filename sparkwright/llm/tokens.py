@@ -9,6 +9,8 @@ the rows, so a lost executor leaves no half-written file.
 
 from __future__ import annotations
 
+import itertools
+import json
 import os
 from collections.abc import Iterator
 
@@ -19,9 +21,17 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sparkwright.llm.bytetext import Slice, byte_class, column_bytes, prefix_sums, slices, stretch_hashes
+
 BLOCK = 1 << 16
 ROW_IDS = 1 << 18
-BATCH_BYTES = 1 << 20
+BATCH_ROWS = 5_000
+LATIN = 0xC3  # first byte of the letters from U+00C0 to U+00FF
+PRINTABLE = byte_class(lambda b: 0x21 <= b <= 0x7E)
+ROW = pa.schema([
+    ("shard", pa.int32()), ("start", pa.int64()), ("n_ids", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("lengths", pa.list_(pa.int64())),
+    ("blocks", pa.list_(pa.struct([("n", pa.int32()), ("planes", pa.list_(pa.binary()))]))),
+])
 FORMAT = "shard int, start bigint, n_ids bigint, doc_ids array<bigint>, lengths array<bigint>, blocks array<struct<n:int,planes:array<binary>>>"
 
 
@@ -38,37 +48,85 @@ def decode_block(n: int, planes: list[bytes]) -> np.ndarray:
     return np.ascontiguousarray(np.stack(columns, axis=1)).view("<u4").ravel()
 
 
+def separable(tokenizer: bytes) -> bool:
+    """Whether single blanks between letters part a text into words that are encoded on their own.
+
+    That holds for byte-level models with the usual split pattern, in which a blank belongs to the
+    word after it.
+    """
+    parts = json.loads(tokenizer)
+    split = parts.get("pre_tokenizer") or {}
+    byte_level = split.get("type") == "ByteLevel" and not split.get("add_prefix_space") and split.get("use_regex", True)
+    return byte_level and not parts.get("normalizer") and not any(" " in token["content"] for token in parts.get("added_tokens", []))
+
+
+def _word_starts(part: Slice) -> np.ndarray:
+    """Where each row begins, and each single blank between printable ASCII or Latin-1 letters."""
+    data = part.data
+    before, after = np.zeros(len(data), bool), np.zeros(len(data), bool)
+    before[1:] = PRINTABLE[data[:-1]]
+    before[2:] |= (data[1:-1] >= 0x80) & (data[:-2] == LATIN)
+    after[:-1] = PRINTABLE[data[1:]] | (data[1:] == LATIN)
+    starts = (data == 0x20) & before & after
+    starts[part.bounds[:-1][np.diff(part.bounds) > 0]] = True
+    return np.flatnonzero(starts)
+
+
+def encode_words(model, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Ids of all texts and the bounds of each, with every distinct word encoded once."""
+    data, bounds = column_bytes(texts)
+    hashes, starts = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+    for part in slices(texts):
+        own = _word_starts(part)
+        hashes.append(stretch_hashes(prefix_sums(part.data), own, np.append(own[1:], len(part.data))[: len(own)]))
+        starts.append(own + bounds[part.first_row])
+    starts = np.concatenate(starts)
+    _, first, word = np.unique(np.concatenate(hashes), return_index=True, return_inverse=True)
+    view, ends = memoryview(np.ascontiguousarray(data)), np.append(starts[1:], len(data))
+    words = [str(view[a:b], "utf-8") for a, b in zip(starts[first].tolist(), ends[first].tolist(), strict=True)]
+    lengths, found = [np.zeros(0, np.int64)], [np.zeros(0, np.uint32)]
+    for k in range(0, len(words), 50_000):
+        ids = [x.ids for x in model.encode_batch_fast(words[k : k + 50_000], add_special_tokens=False)]
+        lengths.append(np.fromiter(map(len, ids), np.int64, len(ids)))
+        found.append(np.fromiter(itertools.chain.from_iterable(ids), np.uint32, int(lengths[-1].sum())))
+    lengths, found = np.concatenate(lengths), np.concatenate(found)
+    sizes = lengths[word]
+    stops = np.cumsum(np.insert(sizes, 0, 0))
+    at = np.repeat((np.cumsum(lengths) - lengths)[word] - stops[:-1], sizes) + np.arange(stops[-1])
+    return found[at], stops[np.searchsorted(starts, bounds)]
+
+
+def encode_texts(model, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The same for models that need the whole text at once."""
+    ids = [x.ids for x in model.encode_batch_fast([x or "" for x in texts.to_pylist()], add_special_tokens=False)]
+    return np.fromiter(itertools.chain.from_iterable(ids), np.uint32), np.cumsum([0, *map(len, ids)])
+
+
 def _encoder(tokenizer: bytes, end_id: int):
+    encode = encode_words if separable(tokenizer) else encode_texts
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         model, shard, start = Tokenizer.from_buffer(tokenizer), TaskContext.get().partitionId(), 0
         docs, pieces, size = [], [], 0
-        schema = pa.schema([
-            ("shard", pa.int32()), ("start", pa.int64()), ("n_ids", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("lengths", pa.list_(pa.int64())),
-            ("blocks", pa.list_(pa.struct([("n", pa.int32()), ("planes", pa.list_(pa.binary()))]))),
-        ])
 
         def row():
             ids = np.concatenate(pieces)
             blocks = [encode_block(ids[k : k + BLOCK]) for k in range(0, len(ids), BLOCK)]
-            return pa.RecordBatch.from_pylist([{"shard": shard, "start": start, "n_ids": len(ids), "doc_ids": docs, "lengths": [len(x) for x in pieces], "blocks": blocks}], schema)
+            return pa.RecordBatch.from_pylist([{"shard": shard, "start": start, "n_ids": len(ids), "doc_ids": docs, "lengths": [len(x) for x in pieces], "blocks": blocks}], ROW)
 
         for batch in batches:
-            texts, at = batch.column(1), 0
-            sizes = np.cumsum([0, *(len(x.as_buffer()) if x.is_valid else 0 for x in texts)])
-            while at < len(texts):
-                upto = max(at + 1, int(np.searchsorted(sizes, sizes[at] + BATCH_BYTES, "right")) - 1)
-                part = [x or "" for x in texts.slice(at, upto - at).to_pylist()]
-                for doc, found in zip(batch.column(0).slice(at, upto - at).to_pylist(), model.encode_batch_fast(part, add_special_tokens=False), strict=True):
+            for first in range(0, batch.num_rows, BATCH_ROWS):
+                ids, bounds = encode(model, batch.column(1).slice(first, BATCH_ROWS))
+                for doc, a, b in zip(batch.column(0).slice(first, BATCH_ROWS).to_pylist(), bounds[:-1].tolist(), bounds[1:].tolist(), strict=True):
                     docs.append(doc)
-                    pieces.append(np.array([*found.ids, end_id], np.uint32))
-                    size += len(pieces[-1])
+                    pieces.append(np.append(ids[a:b], np.uint32(end_id)))
+                    size += b - a + 1
                     if size >= ROW_IDS:
                         yield row()
                         start, size, docs, pieces = start + size, 0, [], []
-                at = upto
         if docs:
             yield row()
 

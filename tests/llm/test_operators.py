@@ -148,6 +148,20 @@ def test_token_round_trip(spark, docs, rows, tmp_path):
     assert [x for x, _ in got] == sorted(x for x, _ in got) and sorted(got) == want
 
 
+def test_words_encoded_once_give_the_ids_of_whole_texts():
+    import pyarrow as pa
+    from tokenizers import Tokenizer
+
+    from sparkwright.llm.tokens import encode_words
+
+    rng, model = random.Random(4), Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    pieces = [" ", "  ", "\n", "\t", "\u00a0", "\u2003", "a", "Bc", "é", "Ü", "×", "日", "'s", "12", ".", "!?", "<|endoftext|>", "the", "\x85", "\x1c", "e\u0301"]
+    texts = ["".join(rng.choice(pieces) for _ in range(rng.randrange(30))) for _ in range(3000)] + [None]
+    ids, bounds = encode_words(model, pa.array(texts))
+    for text, a, b in zip(texts, bounds[:-1], bounds[1:], strict=True):
+        assert ids[a:b].tolist() == model.encode(text or "", add_special_tokens=False).ids, repr(text)
+
+
 def test_packing_keeps_rules_and_places_everything(spark):
     rng = random.Random(3)
     docs = [(i, rng.choice([0, 5, 300, 999, 2500]) + rng.randrange(200), f"s{rng.choice([0, 0, 0, i % 70])}", f"c{i % 90}" if i % 4 else None) for i in range(900)]
