@@ -11,15 +11,17 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sparkwright.llm.bytetext import FOLDED_VALUES, U64, WORD_BYTES, mixed, powers, prefix_sums, runs, slices, stretch_hashes, window_hashes
+from sparkwright.llm.bytetext import FOLDED_VALUES, U64, WORD_BYTES, column_bytes, mixed, powers, prefix_sums, runs, slices, stretch_hashes, window_hashes
 from sparkwright.llm.components import components
 from sparkwright.llm.tables import add_columns, written
 
 SHINGLE = 5
 BANDS, BAND_ROWS = 20, 4
+#: Texts, and bytes of their shingles, that a task compares at once, and the columns of one matrix product.
+BLOCK_TEXTS, BLOCK_BYTES, BLOCK_COLUMNS = 256, 8 << 20, 4096
 UNSEEN = np.iinfo(np.uint64).max
 
 
@@ -92,34 +94,20 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     and classes are the connected components. A pair at 0.8 shares a band with probability
     0.99997. Null texts and texts without words are alone in their class.
 
-    Copies are folded into one text first. In each turn every text is compared with a few leaders
-    of its buckets, other ones each time, until the texts of different classes that still share a
-    bucket make no more pairs than there are bucket entries, or a turn links hardly any. Those pairs
-    are then all compared. So a large group of near copies costs a few comparisons per text, and no
-    link between classes is lost.
+    Copies are folded into one text first, and buckets that hold the same texts into one bucket. A
+    task compares a block of texts at once, so no table of pairs is made. Buckets larger than a block
+    are dealt into random blocks, which links nearly all that belongs together. The texts that are then
+    still outside their bucket's largest class are compared with the whole bucket, so no link is lost.
     """
     described = written(add_columns(docs, "text", _describe, "text_key bigint, bands array<bigint>, shingles binary", ["doc_id"]), "shingles")
-    texts = described.where("text_key is not null").groupBy("text_key").agg(F.first("bands").alias("bands"))
-    banded = texts.select("text_key", F.posexplode("bands").alias("band", "value"))
-    shared = banded.groupBy("band", "value").agg(F.count("*").alias("n")).where("n > 1").drop("n")
-    buckets = written(banded.join(shared, ["band", "value"]).withColumn("class", F.col("text_key")), "buckets")
-    sets = described.where("text_key is not null").select("text_key", "shingles").dropDuplicates(["text_key"])
-    entries, links, classes, turn = buckets.count(), None, None, 0
-    while True:
-        pairs = _with_leaders(buckets, turn)
-        found = written(_similar(pairs, sets, similarity), "links")
-        links = found if links is None else links.unionByName(found)
-        classes = components(links)
-        buckets = written(_still_split(buckets, classes), "buckets")
-        by_class = buckets.groupBy("band", "value", "class").count().groupBy("band", "value").agg(F.sum("count").alias("n"), F.sum(F.col("count") * F.col("count")).alias("own"))
-        crossing = by_class.agg(F.sum((F.col("n") * F.col("n") - F.col("own")) / 2)).first()[0] or 0
-        turn += 1
-        if crossing <= entries or 100 * found.count() < entries:
-            break
-    if crossing:
-        left, right = (buckets.select("band", "value", F.col("text_key").alias(x), F.col("class").alias(f"class_{x}")) for x in "ab")
-        pairs = left.join(right, ["band", "value"]).where("class_a < class_b").select("a", "b").distinct()
-        classes = components(links.unionByName(written(_similar(pairs, sets, similarity), "links")))
+    buckets = written(_buckets(described), "buckets")
+    needed = buckets.select("text_key").distinct()
+    sets = described.select("text_key", "shingles").dropDuplicates(["text_key"]).join(needed, "text_key", "left_semi")
+    sets = written(sets, "sets")
+
+    classes = components(written(_linked(_random_blocks(buckets), sets, similarity), "links"))
+    rest = written(_linked(_outsiders_with_all(buckets, classes), sets, similarity), "links")
+    classes = components(rest.unionByName(classes.select(F.col("node").alias("a"), F.col("component").alias("b"))))
 
     labelled = described.select("doc_id", "text_key").join(classes, F.col("text_key") == F.col("node"), "left")
     labelled = labelled.select("doc_id", "text_key", F.coalesce("component", "text_key").alias("class"))
@@ -127,36 +115,89 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     return labelled.join(smallest, "class", "left").select("doc_id", F.coalesce("smallest", "doc_id").alias("class_id"), "text_key")
 
 
-def _with_leaders(buckets: DataFrame, turn: int) -> DataFrame:
-    """Every text with the leader of each of its buckets, unless they are of one class."""
-    order = F.xxhash64("text_key", F.col("band") % 5, F.lit(turn))
-    leaders = buckets.groupBy("band", "value").agg(F.min(F.struct(order.alias("order"), "text_key", "class")).alias("leader"))
-    apart = buckets.join(leaders, ["band", "value"]).where(F.col("class") != F.col("leader.class"))
-    return apart.select(F.col("leader.text_key").alias("a"), F.col("text_key").alias("b")).distinct()
+def _blocks(n: Column, size: Column) -> Column:
+    """How many blocks ``n`` texts with ``size`` bytes of shingles need."""
+    return F.greatest(F.ceil(n / BLOCK_TEXTS), F.ceil(size / BLOCK_BYTES), F.lit(1)).cast("int")
+
+
+def _dealt(blocks: str, *salt: str | Column) -> Column:
+    return F.pmod(F.xxhash64("text_key", "bucket", *salt), F.col(blocks)).cast("int")
+
+
+def _buckets(described: DataFrame) -> DataFrame:
+    """``bucket``, its number of ``blocks``, and ``text_key`` and ``size`` of each of its two or more texts."""
+    texts = described.where("text_key is not null").groupBy("text_key").agg(F.first("bands").alias("bands"), F.max(F.octet_length("shingles")).alias("size"))
+    banded = texts.select("text_key", "size", F.posexplode("bands").alias("band", "value"))
+    members = F.sum(F.xxhash64("text_key").cast("decimal(38,0)")).alias("members")
+    shared = banded.groupBy("band", "value").agg(F.count("*").alias("n"), F.sum("size").alias("bytes"), members).where("n > 1")
+    one = shared.groupBy("members", "n").agg(F.min(F.struct("band", "value", "bytes")).alias("one"))
+    one = one.select("one.band", "one.value", _blocks(F.col("n"), F.col("one.bytes")).alias("blocks"))
+    return banded.join(one, ["band", "value"]).select(F.xxhash64("band", "value").alias("bucket"), "blocks", "text_key", "size")
+
+
+def _random_blocks(buckets: DataFrame) -> DataFrame:
+    """Every text in a block of each of its buckets; where there are several blocks, dealt twice."""
+    turns = F.explode(F.sequence(F.lit(0), F.when(F.col("blocks") > 1, 1).otherwise(0))).alias("turn")
+    return buckets.select("*", turns).select("bucket", (F.col("turn") * F.col("blocks") + _dealt("blocks", "turn")).alias("block"), "text_key")
 
 
-def _still_split(buckets: DataFrame, classes: DataFrame) -> DataFrame:
-    """The buckets that hold more than one class, with the texts' present classes."""
-    placed = buckets.drop("class").join(classes.withColumnRenamed("node", "text_key"), "text_key", "left").select("band", "value", "text_key", F.coalesce("component", "text_key").alias("class"))
-    split = placed.groupBy("band", "value").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
-    return placed.join(split.select("band", "value"), ["band", "value"])
+def _outsiders_with_all(buckets: DataFrame, classes: DataFrame) -> DataFrame:
+    """Blocks in which every text outside its bucket's largest class meets every text of the bucket."""
+    several = buckets.where("blocks > 1").join(classes.withColumnRenamed("node", "text_key"), "text_key", "left")
+    several = several.withColumn("class", F.coalesce("component", "text_key")).drop("component")
+    counts = several.groupBy("bucket", "class").agg(F.count("*").alias("n"), F.sum("size").alias("bytes"))
+    largest = F.max(F.struct("n", "class", "bytes"))
+    per = counts.groupBy("bucket").agg(largest.alias("main"), (F.sum("n") - largest["n"]).alias("n"), (F.sum("bytes") - largest["bytes"]).alias("bytes")).where("n > 0")
+    per = per.select("bucket", F.col("main.class").alias("main"), _blocks(F.col("n"), F.col("bytes")).alias("groups"))
+    placed = several.join(per, "bucket")
+    each = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    members = placed.withColumn("group", each("groups")).withColumn("block", _dealt("blocks"))
+    outside = placed.where("class <> main").withColumn("block", each("blocks")).withColumn("group", _dealt("groups"))
+    return members.unionByName(outside).select("bucket", (F.col("group") * F.col("blocks") + F.col("block")).alias("block"), "text_key")
 
 
-def _similar(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
-    """The pairs (a, b) of texts whose shingle sets are similar enough."""
-    of_b = pairs.join(sets.select(F.col("text_key").alias("b"), F.col("shingles").alias("set_b")), "b")
-    both = of_b.join(sets.select(F.col("text_key").alias("a"), F.col("shingles").alias("set_a")), "a")
+def _linked(placed: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """Links (a, b) that connect the texts of each block as their similar pairs do, one per text at most."""
 
     def run(batches):
-        for batch in batches:
-            close = []
-            for x, y in zip(batch.column(2), batch.column(3), strict=True):
-                x, y = np.frombuffer(x.as_buffer(), np.uint32), np.frombuffer(y.as_buffer(), np.uint32)
-                shared = 0
-                if min(len(x), len(y)) >= similarity * max(len(x), len(y)):
-                    merged = np.sort(np.concatenate([x, y]))
-                    shared = int((merged[1:] == merged[:-1]).sum())
-                close.append(shared >= similarity * (len(x) + len(y) - shared))
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], ["a", "b"]).filter(pa.array(close, pa.bool_()))
-
-    return both.select("a", "b", "set_a", "set_b").mapInArrow(run, "a bigint, b bigint")
+        rest = None
+        for batch in (x for x in batches if len(x)):
+            rows = pa.Table.from_batches([batch] if rest is None else [rest, batch]).combine_chunks().to_batches()[0]
+            bucket, block = (rows.column(i).to_numpy() for i in (0, 1))
+            edges = [0, *(np.flatnonzero((bucket[1:] != bucket[:-1]) | (block[1:] != block[:-1])) + 1).tolist()]
+            found = [linked_texts(rows[x:y], similarity) for x, y in zip(edges[:-1], edges[1:], strict=True)]
+            if found:
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*found, strict=True)], ["a", "b"])
+            rest = rows[edges[-1] :]
+        if rest is not None:
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in linked_texts(rest, similarity)], ["a", "b"])
+
+    together = placed.join(sets, "text_key").select("bucket", "block", "text_key", "shingles")
+    together = together.repartition("bucket", "block").sortWithinPartitions("bucket", "block")
+    return together.mapInArrow(run, "a bigint, b bigint")
+
+
+def linked_texts(block: pa.RecordBatch, similarity: float) -> tuple[np.ndarray, np.ndarray]:
+    """Each text of a block with the first text it is connected to, unless that is itself."""
+    keys = block.column("text_key").to_numpy()
+    data, bounds = column_bytes(block.column("shingles"))
+    sizes, elements = np.diff(bounds) // 4, np.frombuffer(data.tobytes(), np.uint32)
+    order = np.argsort(elements, kind="stable")
+    owner, elements = np.repeat(np.arange(len(keys)), sizes)[order], elements[order]
+    column = np.concatenate([np.zeros(min(1, len(elements)), np.int64), np.cumsum(elements[1:] != elements[:-1])])
+    several = np.bincount(column)[column] > 1 if len(column) else np.zeros(0, bool)
+    owner, column = owner[several], column[several]
+    column = np.cumsum(np.diff(column, prepend=-1) != 0) - 1
+    shared = np.zeros((len(keys), len(keys)), np.float32)
+    for first in range(0, int(column[-1]) + 1 if len(column) else 0, BLOCK_COLUMNS):
+        a, b = np.searchsorted(column, [first, first + BLOCK_COLUMNS])
+        holds = np.zeros((len(keys), int(column[b - 1]) - first + 1), np.float32)
+        holds[owner[a:b], column[a:b] - first] = 1
+        shared += holds @ holds.T
+    close = shared >= similarity * (sizes[:, None] + sizes - shared.astype(np.float64)) - 1e-9
+    np.fill_diagonal(close, True)
+    least, before = np.arange(len(keys)), None
+    while before is None or (least != before).any():
+        before, least = least, np.where(close, least, len(keys)).min(axis=1)
+    apart = keys != keys[least]
+    return keys[apart], keys[least][apart]

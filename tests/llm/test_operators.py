@@ -78,7 +78,21 @@ def test_repeated_passages_match_brute_force(docs, rows):
     assert {k: sorted(v) for k, v in got.items()} == {k: sorted(v) for k, v in want.items()}
 
 
-def test_near_duplicate_classes_match_brute_force(docs, rows):
+def _near_copies(rng):
+    """A base text and copies of it with ever more words changed: many pairs lie on both sides of 0.8."""
+    base = _prose(rng, 150).split()
+    for i in range(90):
+        copy = list(base)
+        for _ in range(i % 9):
+            copy[rng.randrange(len(copy))] = f"w{rng.random()}"
+        yield (1000 + i, " ".join(copy), "s", "en", None, None, None)
+
+
+@pytest.mark.parametrize("block_texts", [256, 8])
+def test_near_duplicate_classes_match_brute_force(spark, rows, block_texts, monkeypatch):
+    monkeypatch.setattr("sparkwright.llm.near_duplicates.BLOCK_TEXTS", block_texts)
+    rows = [*rows, *_near_copies(random.Random(3))]
+    docs = spark.createDataFrame(rows, SCHEMA).repartition(3)
     sets = []
     for r in rows:
         words = _words(r[1])
