@@ -101,12 +101,12 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     """
     described = written(add_columns(docs, "text", _describe, "text_key bigint, bands array<bigint>, shingles binary", ["doc_id"]), "shingles")
     buckets = written(_buckets(described), "buckets")
-    needed = buckets.select("text_key").distinct()
-    sets = described.select("text_key", "shingles").dropDuplicates(["text_key"]).join(needed, "text_key", "left_semi")
-    sets = written(sets, "sets")
+    of_text = buckets.groupBy("text_key").agg(F.collect_list(F.struct("bucket", "blocks")).alias("buckets"))
+    sets = written(described.select("text_key", "shingles").dropDuplicates(["text_key"]).join(of_text, "text_key"), "sets")
 
-    classes = components(written(_linked(_random_blocks(buckets), sets, similarity), "links"))
-    rest = written(_linked(_outsiders_with_all(buckets, classes), sets, similarity), "links")
+    classes = components(written(_linked(_random_blocks(sets), similarity), "links"))
+    of_large = sets.where(F.exists("buckets", lambda b: b.blocks > 1)).select("text_key", "shingles")
+    rest = written(_linked(_outsiders_with_all(buckets, classes).join(of_large, "text_key"), similarity), "links")
     classes = components(rest.unionByName(classes.select(F.col("node").alias("a"), F.col("component").alias("b"))))
 
     labelled = described.select("doc_id", "text_key").join(classes, F.col("text_key") == F.col("node"), "left")
@@ -135,10 +135,11 @@ def _buckets(described: DataFrame) -> DataFrame:
     return banded.join(one, ["band", "value"]).select(F.xxhash64("band", "value").alias("bucket"), "blocks", "text_key", "size")
 
 
-def _random_blocks(buckets: DataFrame) -> DataFrame:
+def _random_blocks(sets: DataFrame) -> DataFrame:
     """Every text in a block of each of its buckets; where there are several blocks, dealt twice."""
+    placed = sets.select("text_key", "shingles", F.inline("buckets"))
     turns = F.explode(F.sequence(F.lit(0), F.when(F.col("blocks") > 1, 1).otherwise(0))).alias("turn")
-    return buckets.select("*", turns).select("bucket", (F.col("turn") * F.col("blocks") + _dealt("blocks", "turn")).alias("block"), "text_key")
+    return placed.select("*", turns).withColumn("block", F.col("turn") * F.col("blocks") + _dealt("blocks", "turn"))
 
 
 def _outsiders_with_all(buckets: DataFrame, classes: DataFrame) -> DataFrame:
@@ -156,7 +157,7 @@ def _outsiders_with_all(buckets: DataFrame, classes: DataFrame) -> DataFrame:
     return members.unionByName(outside).select("bucket", (F.col("group") * F.col("blocks") + F.col("block")).alias("block"), "text_key")
 
 
-def _linked(placed: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+def _linked(placed: DataFrame, similarity: float) -> DataFrame:
     """Links (a, b) that connect the texts of each block as their similar pairs do, one per text at most."""
 
     def run(batches):
@@ -172,7 +173,7 @@ def _linked(placed: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
         if rest is not None:
             yield pa.RecordBatch.from_arrays([pa.array(x) for x in linked_texts(rest, similarity)], ["a", "b"])
 
-    together = placed.join(sets, "text_key").select("bucket", "block", "text_key", "shingles")
+    together = placed.select("bucket", "block", "text_key", "shingles")
     together = together.repartition("bucket", "block").sortWithinPartitions("bucket", "block")
     return together.mapInArrow(run, "a bigint, b bigint")
 
