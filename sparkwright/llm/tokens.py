@@ -21,11 +21,10 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sparkwright.llm.bytetext import Slice, byte_class, column_bytes, prefix_sums, slices, stretch_hashes
+from sparkwright.llm.bytetext import U64, Slice, byte_class, prefix_sums, slices, stretch_hashes
 
 BLOCK = 1 << 16
 ROW_IDS = 1 << 18
-BATCH_ROWS = 5_000
 LATIN = 0xC3  # first byte of the letters from U+00C0 to U+00FF
 PRINTABLE = byte_class(lambda b: 0x21 <= b <= 0x7E)
 ROW = pa.schema([
@@ -57,7 +56,8 @@ def separable(tokenizer: bytes) -> bool:
     parts = json.loads(tokenizer)
     split = parts.get("pre_tokenizer") or {}
     byte_level = split.get("type") == "ByteLevel" and not split.get("add_prefix_space") and split.get("use_regex", True)
-    return byte_level and not parts.get("normalizer") and not any(" " in token["content"] for token in parts.get("added_tokens", []))
+    wide = any(" " in token["content"] or token.get("lstrip") or token.get("rstrip") for token in parts.get("added_tokens", []))
+    return byte_level and not parts.get("normalizer") and not wide
 
 
 def _word_starts(part: Slice) -> np.ndarray:
@@ -72,44 +72,92 @@ def _word_starts(part: Slice) -> np.ndarray:
     return np.flatnonzero(starts)
 
 
-def encode_words(model, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Ids of all texts and the bounds of each, with every distinct word encoded once."""
-    data, bounds = column_bytes(texts)
-    hashes, starts = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
-    for part in slices(texts):
-        own = _word_starts(part)
-        hashes.append(stretch_hashes(prefix_sums(part.data), own, np.append(own[1:], len(part.data))[: len(own)]))
-        starts.append(own + bounds[part.first_row])
-    starts = np.concatenate(starts)
-    _, first, word = np.unique(np.concatenate(hashes), return_index=True, return_inverse=True)
-    view, ends = memoryview(np.ascontiguousarray(data)), np.append(starts[1:], len(data))
-    words = [str(view[a:b], "utf-8") for a, b in zip(starts[first].tolist(), ends[first].tolist(), strict=True)]
-    lengths, found = [np.zeros(0, np.int64)], [np.zeros(0, np.uint32)]
-    for k in range(0, len(words), 50_000):
-        ids = [x.ids for x in model.encode_batch_fast(words[k : k + 50_000], add_special_tokens=False)]
-        lengths.append(np.fromiter(map(len, ids), np.int64, len(ids)))
-        found.append(np.fromiter(itertools.chain.from_iterable(ids), np.uint32, int(lengths[-1].sum())))
-    lengths, found = np.concatenate(lengths), np.concatenate(found)
-    sizes = lengths[word]
-    stops = np.cumsum(np.insert(sizes, 0, 0))
-    at = np.repeat((np.cumsum(lengths) - lengths)[word] - stops[:-1], sizes) + np.arange(stops[-1])
-    return found[at], stops[np.searchsorted(starts, bounds)]
-
-
-def encode_texts(model, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+class WordEncoder:
+    """Ids of texts from those of their words; a word met before is looked up, up to ``most`` words.
+
+    When the table of words is full it starts afresh, so memory does not follow the vocabulary.
+    """
+
+    def __init__(self, model, most: int = 1_000_000):
+        self.model, self.most = model, most
+        added = {token.content for token in model.get_added_tokens_decoder().values()}
+        # every character of a byte-level token stands for one byte
+        sizes = {i: len(token.encode()) if token in added else len(token) for token, i in model.get_vocab().items()}
+        self.bytes = np.zeros(max(sizes, default=0) + 1, np.int64)
+        self.bytes[list(sizes)] = list(sizes.values())
+        self._forget()
+
+    def _forget(self) -> None:
+        self.hashes, self.starts, self.lengths, self.ids = (np.zeros(0, t) for t in (np.uint64, np.int64, np.int64, np.uint32))
+
+    def __call__(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For slices of the rows, the ids of all their texts and the bounds of each text."""
+        for part in slices(texts):
+            starts = _word_starts(part)
+            ends = np.append(starts[1:], len(part.data))[: len(starts)]
+            hashes, first, word = np.unique(stretch_hashes(prefix_sums(part.data), starts, ends), return_index=True, return_inverse=True)
+            self._learn(part, hashes, starts[first], ends[first])
+            known = np.searchsorted(self.hashes, hashes)[word]
+            sizes = self.lengths[known]
+            stops = np.cumsum(np.insert(sizes, 0, 0))
+            at = np.repeat(self.starts[known] - stops[:-1], sizes) + np.arange(stops[-1])
+            yield self.ids[at], stops[np.searchsorted(starts, part.bounds)]
+
+    def _learn(self, part: Slice, hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> None:
+        if len(self.hashes) + len(hashes) > self.most:
+            self._forget()
+        place = np.searchsorted(self.hashes, hashes)
+        new = np.append(self.hashes, U64(0))[place] != hashes
+        place, hashes, starts, ends = place[new], hashes[new], starts[new], ends[new]
+        edge = np.isin(starts, part.bounds) | np.isin(ends, part.bounds)
+        order = np.argsort(edge, kind="stable")  # words inside a text first
+        starts, ends, inner = starts[order], ends[order], len(edge) - int(edge.sum())
+        view = memoryview(np.ascontiguousarray(part.data))
+        words = [bytes(view[a:b]) for a, b in zip(starts.tolist(), ends.tolist(), strict=True)]
+        found = [self._encode_joined(words[k : min(k + 2000, inner)]) for k in range(0, inner, 2000)]
+        found.append(self._encode_apart(words[inner:]))
+        lengths = np.concatenate([x for _, x in found])
+        own, back = len(self.ids) + np.cumsum(lengths) - lengths, np.argsort(order)
+        self.hashes, self.starts, self.lengths = (
+            np.insert(old, place, x) for old, x in ((self.hashes, hashes), (self.starts, own[back]), (self.lengths, lengths[back]))
+        )
+        self.ids = np.concatenate([self.ids, *(x for x, _ in found)])
+
+    def _encode_joined(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids and number of ids of words that start with a blank, encoded as one text."""
+        ids = np.array(self.model.encode_batch_fast([b"".join(words).decode()], add_special_tokens=False)[0].ids, np.uint32)
+        ends, stops = np.cumsum([len(x) for x in words]), np.cumsum(self.bytes[ids])
+        last = np.minimum(np.searchsorted(stops, ends), len(stops) - 1)
+        if (stops[last] == ends).all() and stops[-1] == ends[-1]:
+            return ids, np.diff(last, prepend=-1)
+        return self._encode_apart(words)  # the model has no id for some byte
+
+    def _encode_apart(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        ids = [x.ids for x in self.model.encode_batch_fast([x.decode() for x in words], add_special_tokens=False)]
+        return np.fromiter(itertools.chain.from_iterable(ids), np.uint32), np.fromiter(map(len, ids), np.int64, len(ids))
+
+
+class TextEncoder:
     """The same for models that need the whole text at once."""
-    ids = [x.ids for x in model.encode_batch_fast([x or "" for x in texts.to_pylist()], add_special_tokens=False)]
-    return np.fromiter(itertools.chain.from_iterable(ids), np.uint32), np.cumsum([0, *map(len, ids)])
+
+    def __init__(self, model):
+        self.model = model
+
+    def __call__(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for part in slices(texts):
+            rows = texts.slice(part.first_row, len(part.bounds) - 1).to_pylist()
+            ids = [x.ids for x in self.model.encode_batch_fast([x or "" for x in rows], add_special_tokens=False)]
+            yield np.fromiter(itertools.chain.from_iterable(ids), np.uint32), np.cumsum([0, *map(len, ids)])
 
 
 def _encoder(tokenizer: bytes, end_id: int):
-    encode = encode_words if separable(tokenizer) else encode_texts
+    encoder = WordEncoder if separable(tokenizer) else TextEncoder
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
-        model, shard, start = Tokenizer.from_buffer(tokenizer), TaskContext.get().partitionId(), 0
+        encode, shard, start = encoder(Tokenizer.from_buffer(tokenizer)), TaskContext.get().partitionId(), 0
         docs, pieces, size = [], [], 0
 
         def row():
@@ -118,10 +166,10 @@ def _encoder(tokenizer: bytes, end_id: int):
             return pa.RecordBatch.from_pylist([{"shard": shard, "start": start, "n_ids": len(ids), "doc_ids": docs, "lengths": [len(x) for x in pieces], "blocks": blocks}], ROW)
 
         for batch in batches:
-            for first in range(0, batch.num_rows, BATCH_ROWS):
-                ids, bounds = encode(model, batch.column(1).slice(first, BATCH_ROWS))
-                for doc, a, b in zip(batch.column(0).slice(first, BATCH_ROWS).to_pylist(), bounds[:-1].tolist(), bounds[1:].tolist(), strict=True):
-                    docs.append(doc)
+            doc_ids = iter(batch.column(0).to_pylist())
+            for ids, bounds in encode(batch.column(1)):
+                for a, b in itertools.pairwise(bounds.tolist()):
+                    docs.append(next(doc_ids))
                     pieces.append(np.append(ids[a:b], np.uint32(end_id)))
                     size += b - a + 1
                     if size >= ROW_IDS:
@@ -155,7 +203,7 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
 
     def run(batches):
         for batch in batches:
-            for row in batch.to_pylist():
+            for row in (batch.slice(k, 1).to_pylist()[0] for k in range(batch.num_rows)):
                 ids = np.concatenate([decode_block(**block) for block in row["blocks"]])
                 bounds = np.cumsum([0, *row["lengths"]])
                 data = memoryview(ids.tobytes())

@@ -162,18 +162,21 @@ def test_token_round_trip(spark, docs, rows, tmp_path):
     assert [x for x, _ in got] == sorted(x for x, _ in got) and sorted(got) == want
 
 
-def test_words_encoded_once_give_the_ids_of_whole_texts():
+@pytest.mark.parametrize("most", [1_000_000, 500])
+def test_words_encoded_once_give_the_ids_of_whole_texts(most):
     import pyarrow as pa
     from tokenizers import Tokenizer
 
-    from sparkwright.llm.tokens import encode_words
+    from sparkwright.llm.tokens import WordEncoder
 
     rng, model = random.Random(4), Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     pieces = [" ", "  ", "\n", "\t", "\u00a0", "\u2003", "a", "Bc", "é", "Ü", "×", "日", "'s", "12", ".", "!?", "<|endoftext|>", "the", "\x85", "\x1c", "e\u0301"]
     texts = ["".join(rng.choice(pieces) for _ in range(rng.randrange(30))) for _ in range(3000)] + [None]
-    ids, bounds = encode_words(model, pa.array(texts))
-    for text, a, b in zip(texts, bounds[:-1], bounds[1:], strict=True):
-        assert ids[a:b].tolist() == model.encode(text or "", add_special_tokens=False).ids, repr(text)
+    encode, got = WordEncoder(model, most), []
+    for part in (texts[:1000], texts[1000:]):
+        for ids, bounds in encode(pa.array(part)):
+            got += [ids[a:b].tolist() for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+    assert got == [model.encode(text or "", add_special_tokens=False).ids for text in texts]
 
 
 def test_packing_keeps_rules_and_places_everything(spark):
