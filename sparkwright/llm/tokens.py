@@ -198,7 +198,7 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     it), ``n_tokens`` and its ``ids`` as little-endian unsigned 32-bit integers."""
     table = spark.read.schema(FORMAT).parquet(path)
     shards = table.groupBy("shard").agg(F.sum("n_ids").alias("n"))
-    # one row per shard, not per document
+    # one row per shard, that is per task that wrote the table: small enough to broadcast at any size
     before = shards.select("shard", F.coalesce(F.sum("n").over(Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("before"))
 
     def run(batches):
@@ -212,4 +212,4 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
                     "n_tokens": pa.array(np.diff(bounds)), "ids": pa.array([data[4 * a : 4 * b] for a, b in zip(bounds[:-1], bounds[1:], strict=True)], pa.binary()),
                 })
 
-    return table.join(before, "shard").select("start", "before", "doc_ids", "lengths", "blocks").mapInArrow(run, "doc_id bigint, start bigint, n_tokens bigint, ids binary")
+    return table.join(F.broadcast(before), "shard").select("start", "before", "doc_ids", "lengths", "blocks").mapInArrow(run, "doc_id bigint, start bigint, n_tokens bigint, ids binary")
