@@ -9,6 +9,7 @@ the rows, so a lost executor leaves no half-written file.
 
 from __future__ import annotations
 
+import functools
 import itertools
 import json
 import os
@@ -150,14 +151,18 @@ class TextEncoder:
             yield np.fromiter(itertools.chain.from_iterable(ids), np.uint32), np.cumsum([0, *map(len, ids)])
 
 
-def _encoder(tokenizer: bytes, end_id: int):
-    encoder = WordEncoder if separable(tokenizer) else TextEncoder
+@functools.lru_cache(maxsize=1)
+def _loaded(tokenizer: bytes) -> WordEncoder | TextEncoder:
+    """The encoder of a tokenizers file; a worker keeps it, and its words, for its next tasks."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    from tokenizers import Tokenizer
+
+    return (WordEncoder if separable(tokenizer) else TextEncoder)(Tokenizer.from_buffer(tokenizer))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
 
-        encode, shard, start = encoder(Tokenizer.from_buffer(tokenizer)), TaskContext.get().partitionId(), 0
+def _encoder(tokenizer: bytes, end_id: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encode, shard, start = _loaded(tokenizer), TaskContext.get().partitionId(), 0
         docs, pieces, size = [], [], 0
 
         def row():
