@@ -64,9 +64,8 @@ def _measure(texts: pa.Array) -> list[pa.Array]:
         for k, (a, b) in enumerate(zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True)):
             if b > a:
                 whole[k] = least[k] = most[k] = len(compress(data[a:b])) / (b - a)
-            if b >= a + 2 * CHUNK:  # the last chunk takes the rest
-                cuts = [*range(a, b - CHUNK + 1, CHUNK), b]
-                ratios = [len(compress(data[x:y])) / (y - x) for x, y in zip([*cuts[:-2]], [*cuts[1:-2], b], strict=True)]
+            if b > a + CHUNK:  # the last chunk ends with the text and may overlap the one before
+                ratios = [len(compress(data[x : x + CHUNK])) / CHUNK for x in (*range(a, b - CHUNK, CHUNK), b - CHUNK)]
                 least[k], most[k] = min(ratios), max(ratios)
         starts_char = (part.data & 0xC0) != 0x80
         columns.append([

@@ -146,6 +146,17 @@ def test_quality_rules_reject_repetition_and_noise(spark, docs):
     assert quality_rules(docs).where("text is null and not kept and n_words = 0").count() == 2
 
 
+def test_quality_rules_find_noise_at_the_end_of_good_text(spark):
+    rng = random.Random(4)
+    # Texts made up for the test: prose, and the same prose before 4096 random letters and digits.
+    words = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=rng.randint(2, 8))) for _ in range(800)]
+    prose = {n: " ".join(rng.choices(words, k=n))[:n] for n in (4096, 6000, 8192, 11000)}
+    noise = "".join(rng.choices("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789", k=4096))
+    texts = [*((n, text) for n, text in prose.items()), *((-n, text + noise) for n, text in prose.items())]
+    got = quality_rules(spark.createDataFrame(texts, "doc_id int, text string")).collect()
+    assert {r.doc_id: r.kept for r in got} == {n: n > 0 for n, _ in texts}
+
+
 def test_token_round_trip(spark, docs, rows, tmp_path):
     from tokenizers import Tokenizer
 
