@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkwright.llm.decontamination import find_benchmark_passages
-from sparkwright.llm.language import UNKNOWN, identify_language, learn_languages
+from sparkwright.llm.language import identify_language, learn_languages
 from sparkwright.llm.near_duplicates import near_duplicates
 from sparkwright.llm.packing import pack_documents
 from sparkwright.llm.queries import SEQUENCE_BYTES, contamination, packing_input
@@ -21,8 +21,14 @@ from sparkwright.sources.tables import table_path
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without a letter or text; fill in the language where none is given."""
-    found = identify_language(docs, learn_languages(docs)).where(F.col("lang_pred") != UNKNOWN)
+    """Drop documents without a letter or text; fill in the language where none is given.
+
+    If no text has a language to learn from, the others stay without one.
+    """
+    model, lettered = learn_languages(docs), docs.where(F.col("text").rlike(r"\p{L}"))
+    if model is None:
+        return lettered
+    found = identify_language(lettered, model)
     return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
 
 

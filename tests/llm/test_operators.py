@@ -269,3 +269,11 @@ def test_pipeline_stages_pass_on_documents(spark, docs, tmp_path):
         table = after
     packed = corpus_pipeline.STAGES[-1][1](spark, table, str(tmp_path))
     assert packed.select("doc_id").distinct().count() == table.select("doc_id").distinct().count()
+
+
+def test_pipeline_keeps_documents_of_unknown_language(spark, docs):
+    import corpus_pipeline
+
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    kept = corpus_pipeline.keep_known_languages(spark, unlabelled, "")
+    assert kept.count() == docs.count() - 6 and kept.where("lang is not null").count() == 0
