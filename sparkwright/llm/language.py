@@ -66,15 +66,15 @@ def spectrum_of(texts: pa.Array) -> np.ndarray:
 def learn_languages(labelled: DataFrame, per_language: int = 250) -> Languages | None:
     """A model from ``text`` and ``lang`` of about ``per_language`` rows of each language.
 
-    The rows are an even sample by a hash of the text. Null texts and labels are left out; without
+    The rows are an even sample by a hash of the text, in which copies count once. Null texts and labels are left out; without
     any other row the result is None.
     """
     usable = labelled.where("text is not null and lang is not null").select("text", "lang")
-    counts = {r.lang: r["count"] for r in usable.groupBy("lang").count().collect()}
+    counts = {r.lang: r["count"] for r in usable.select(F.xxhash64("text"), "lang").distinct().groupBy("lang").count().collect()}
     if not counts:
         return None
     shares = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, int(min(1.0, per_language / n) * (1 << 20)) + 1)])
-    rows = usable.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < shares[F.col("lang")]).orderBy(F.xxhash64("text")).toArrow().combine_chunks()
+    rows = usable.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < shares[F.col("lang")]).distinct().orderBy(F.xxhash64("text"), "lang").toArrow().combine_chunks()
     if not rows.num_rows:
         return None
     return fit_languages(pa.concat_arrays(rows["text"].chunks), rows["lang"].to_pylist())

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkwright.llm.bytetext import BYTE_VALUES, INK_BYTES, byte_class, prefix_sums, runs, slices, stretch_hashes
-from sparkwright.llm.tables import add_columns
+from sparkwright.llm.tables import add_columns, text_sample
 
 UPPER = byte_class(lambda b: 0x41 <= b <= 0x5A)
 LETTER = byte_class(lambda b: 0x41 <= b <= 0x5A or 0x61 <= b <= 0x7A or b >= 0x80)
@@ -121,12 +121,11 @@ def fit_field(lines: list[Lines], labels: np.ndarray, steps: int = 300, rate: fl
 def learn_line_quality(labelled: DataFrame, max_rows: int = 4_000) -> Field | None:
     """A field learnt from ``text`` and ``quality`` (1 good, 0 bad) of at most ``max_rows`` rows.
 
-    Above that number an even sample by a hash of the text is used, read by one task. Null labels
-    and texts without words are left out; without any usable row the result is None.
+    Copies count once. Above that number an even sample by a hash of the text is used, read by one
+    task. Null labels and texts without words are left out; without any usable row the result is None.
     """
     usable = labelled.where("text is not null and quality is not null and length(trim(text)) > 0")
-    share = min(1.0, max_rows / max(usable.count(), 1))
-    sample = usable.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < int(share * (1 << 20))).select("text", F.col("quality").cast("int").alias("quality"))
+    sample = text_sample(usable.withColumn("quality", F.col("quality").cast("int")), "quality", max_rows)
 
     def run(batches):
         lines, labels = [], []
@@ -138,7 +137,7 @@ def learn_line_quality(labelled: DataFrame, max_rows: int = 4_000) -> Field | No
             field = fit_field(lines, np.concatenate(labels))
             yield pa.record_batch({"values": pa.array([x.ravel().tolist() for x in field], pa.list_(pa.float64())), "part": pa.array(range(4), pa.int32())})
 
-    found = {r.part: np.array(r["values"]) for r in sample.repartition(1).sortWithinPartitions(F.xxhash64("text")).mapInArrow(run, "values array<double>, part int").collect()}
+    found = {r.part: np.array(r["values"]) for r in sample.mapInArrow(run, "values array<double>, part int").collect()}
     return Field(found[0], found[1], found[2], found[3].reshape(2, 2)) if found else None
 
 

@@ -39,6 +39,18 @@ def add_columns(
     return both.mapInArrow(run, StructType([*both.schema.fields[:-1], *new.fields]))
 
 
+def text_sample(labelled: DataFrame, label: str, most: int) -> DataFrame:
+    """An even sample, by a hash of the text, of at most ``most`` distinct rows of ``text`` and ``label``.
+
+    Copies count once, so a frequent text weighs no more than others. The rows are one partition,
+    ordered by the hash.
+    """
+    pairs, key = labelled.select("text", label), F.xxhash64("text")
+    share = min(1.0, most / max(pairs.select(key, label).distinct().count(), 1))
+    chosen = pairs.where(F.pmod(key, F.lit(1 << 20)) < int(share * (1 << 20)) + 1)
+    return chosen.distinct().orderBy(key, label).limit(most)
+
+
 def fold(key: str, folds: int) -> Column:
     """A stable fold of each row: crc32 of the key as text, modulo ``folds``; null falls in fold 0."""
     return F.coalesce(F.crc32(F.col(key).cast("string").cast("binary")) % folds, F.lit(0))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkwright.llm.bytetext import FOLDED_VALUES, U64, WORD_BYTES, mixed, prefix_sums, runs, slices, stretch_hashes
-from sparkwright.llm.tables import add_columns
+from sparkwright.llm.tables import add_columns, text_sample
 
 BITS = 22
 #: Distance from the first to the second word of each pair: neighbours, then skip-grams.
@@ -64,13 +64,12 @@ def _fit(texts: pa.Array, labels: np.ndarray, alpha: float, l1: float, l2: float
 def learn_toxicity(labelled: DataFrame, max_rows: int = 10_000, alpha: float = 1.0, l1: float = 4.0, l2: float = 0.1, epochs: int = 3) -> Weights:
     """Weights learnt from ``text`` and ``toxic`` (0 or 1) of at most ``max_rows`` labelled rows.
 
-    Above that number an even sample by a hash of the text is used. One task reads the sample in
+    Copies count once. Above that number an even sample by a hash of the text is used. One task reads the sample in
     sequence, as the method asks; only the few nonzero weights reach the driver. Rows with a null
     text or label are left out. Without rows, the model gives every text a score of 0.5.
     """
-    usable = labelled.where("text is not null and toxic is not null")
-    share = min(1.0, max_rows / max(usable.count(), 1))
-    sample = usable.where((F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < int(share * (1 << 20)))).select("text", F.col("toxic").cast("double").alias("toxic"))
+    usable = labelled.where("text is not null and toxic is not null").withColumn("toxic", F.col("toxic").cast("double"))
+    sample = text_sample(usable, "toxic", max_rows)
 
     def run(batches):
         rows = [x for x in batches if x.num_rows]
@@ -79,7 +78,7 @@ def learn_toxicity(labelled: DataFrame, max_rows: int = 10_000, alpha: float = 1
             model = _fit(pa.concat_arrays(table["text"].chunks), table["toxic"].to_numpy(), alpha, l1, l2, epochs)
             yield pa.record_batch({"feature": np.append(model.features, -1), "weight": np.append(model.values, model.bias)})
 
-    found = {r.feature: r.weight for r in sample.repartition(1).sortWithinPartitions(F.xxhash64("text")).mapInArrow(run, "feature bigint, weight double").collect()}
+    found = {r.feature: r.weight for r in sample.mapInArrow(run, "feature bigint, weight double").collect()}
     bias = found.pop(-1, 0.0)
     order = sorted(found)
     return Weights(np.array(order, np.int64), np.array([found[k] for k in order]), bias)

@@ -8,6 +8,7 @@ import random
 import re
 from collections import defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -240,6 +241,17 @@ def test_classifiers_learn_and_score_odd_rows(spark, docs):
     assert identify_language(docs, languages).where("lang_pred = 'und'").count() == 6
 
 
+def test_copies_of_a_text_do_not_change_what_is_learnt(spark):
+    rng = random.Random(9)
+    rows = [(_prose(rng, 30) + " %%%" * (i % 3), i % 2, int(i % 3 == 0), "aa" if i % 2 else "bb") for i in range(300)]
+    once = spark.createDataFrame(rows, "text string, toxic int, quality int, lang string")
+    first = once.orderBy(F.pmod(F.xxhash64("text"), F.lit(1 << 20))).limit(1)  # in every sample
+    copied = once.unionByName(first.select("*", F.explode(F.sequence(F.lit(1), F.lit(200))).alias("copy")).drop("copy"))
+    for learn in (lambda x: learn_toxicity(x, 100), lambda x: learn_line_quality(x, 100), lambda x: learn_languages(x, 50)[1:]):
+        for a, b in zip(learn(once), learn(copied), strict=True):
+            assert np.shape(a) == np.shape(b) and np.allclose(a, b)
+
+
 def test_empty_tables(spark, docs, tmp_path):
     none = docs.where("false")
     assert remove_repeated_passages(none).count() == 0
