@@ -9,7 +9,9 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-FEATURES = ["url_length", "host_length", "depth", "digit_ratio", "entropy", "n_parameters", "host_labels", "suffix_length", "hyphens", "path_length"]
+from sparkwright.llm.tables import written
+
+FEATURES = ["url_length", "host_length", "depth", "digit_ratio", "entropy", "n_parameters", "host_labels", "suffix_length", "suffix_pages", "suffix_blocked", "hyphens", "path_length"]
 
 
 def url_parts(pages: DataFrame) -> DataFrame:
@@ -34,8 +36,19 @@ def matching_rule(rules: dict[str, str]) -> tuple[Column, Column]:
     return rule, verdict
 
 
-def lexical_features(pages: DataFrame) -> DataFrame:
-    """``pages`` with the numbers that the trees look at; a null url counts as empty."""
+def suffix_statistics(judged: DataFrame) -> DataFrame:
+    """For every last label of a ``host``: its pages, and the smoothed share blocked of those with a ``verdict``."""
+    blocked = (F.col("verdict") == "block").cast("double")
+    share = (F.coalesce(F.sum(blocked), F.lit(0.0)) + 1) / (F.count(blocked) + 2)
+    suffix = F.substring_index("host", ".", -1).alias("__suffix")
+    return judged.groupBy(suffix).agg(F.count("*").cast("double").alias("suffix_pages"), share.alias("suffix_blocked"))
+
+
+def lexical_features(pages: DataFrame, suffixes: DataFrame) -> DataFrame:
+    """``pages`` with the numbers that the trees look at; a null url counts as empty.
+
+    ``suffixes`` are the ``suffix_statistics`` of all pages.
+    """
     url = F.coalesce("url", F.lit(""))
     size = F.greatest(F.length(url), F.lit(1))
     letters = F.filter(F.split(url, ""), lambda c: c != "")
@@ -53,10 +66,11 @@ def lexical_features(pages: DataFrame) -> DataFrame:
         "suffix_length": F.length(F.substring_index("host", ".", -1)).cast("double"),
         "hyphens": count("-"),
         "path_length": F.length("path").cast("double"),
-    })
+        "__suffix": F.substring_index("host", ".", -1),
+    }).join(suffixes, "__suffix", "left").drop("__suffix")
 
 
-def learn_urls(labelled: DataFrame, max_rows: int = 20_000, trees: int = 10, depth: int = 4) -> PipelineModel | None:
+def learn_urls(labelled: DataFrame, suffixes: DataFrame, max_rows: int = 20_000, trees: int = 10, depth: int = 4) -> PipelineModel | None:
     """Boosted trees learnt from ``url`` and ``blocked`` (1.0 or 0.0) of at most ``max_rows`` rows.
 
     Above that number an even sample by a hash of the url is used. None without both labels.
@@ -67,7 +81,7 @@ def learn_urls(labelled: DataFrame, max_rows: int = 20_000, trees: int = 10, dep
     share = min(1.0, max_rows / counts[0])
     sample = labelled.where(F.col("blocked").isNotNull() & (F.pmod(F.xxhash64("url"), F.lit(1 << 20)) < int(share * (1 << 20))))
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
-    rows = assembler.transform(lexical_features(url_parts(sample))).select("features", "blocked").coalesce(2)
+    rows = assembler.transform(lexical_features(url_parts(sample), suffixes)).select("features", "blocked").coalesce(2)
     return PipelineModel([assembler, GBTClassifier(labelCol="blocked", maxIter=trees, maxDepth=depth, seed=1).fit(rows)])
 
 
@@ -81,11 +95,12 @@ def filter_urls(pages: DataFrame, rules: dict[str, str], **learning) -> DataFram
     rule, verdict = matching_rule(rules)
     judged = url_parts(pages).withColumns({"rule": rule, "verdict": verdict})
     labelled = judged.where("rule is not null").select("url", (F.col("verdict") == "block").cast("double").alias("blocked"))
-    model = learn_urls(labelled, **learning)
+    suffixes = written(suffix_statistics(judged), "suffixes")
+    model = learn_urls(labelled, suffixes, **learning)
     carried = [*dict.fromkeys([*pages.columns, "host", "path", "rule", "verdict"])]
     if model is None:
         return judged.select(*carried).withColumn("block_score", F.lit(0.0)).withColumn("verdict", F.coalesce("verdict", F.lit("allow")))
-    scored = model.transform(lexical_features(judged.drop(*FEATURES, "features", "rawPrediction", "probability", "prediction")))
+    scored = model.transform(lexical_features(judged.drop(*FEATURES, "features", "rawPrediction", "probability", "prediction"), suffixes))
     kept = [c for c in carried if c in judged.columns and c != "block_score"]
     scored = scored.select(*[c for c in kept if c in scored.columns], vector_to_array("probability")[1].alias("block_score"))
     return scored.withColumn("verdict", F.coalesce("verdict", F.when(F.col("block_score") >= 0.5, "block").otherwise("allow")))

@@ -241,6 +241,13 @@ def test_classifiers_learn_and_score_odd_rows(spark, docs):
     assert identify_language(docs, languages).where("lang_pred = 'und'").count() == 6
 
 
+def test_trees_tell_url_suffixes_apart(spark):
+    urls = [f"http://h{i}.{suffix}/{path}/1" for i in range(40) for suffix in ("com", "moc") for path in "xy"]
+    pages = spark.createDataFrame([(u,) for u in urls], "url string")
+    got = filter_urls(pages, {"com/x/": "allow", "moc/x/": "block"}).where("rule is null")
+    assert {(r.host[-3:], r.verdict) for r in got.collect()} == {("com", "allow"), ("moc", "block")}
+
+
 def test_copies_of_a_text_do_not_change_what_is_learnt(spark):
     rng = random.Random(9)
     rows = [(_prose(rng, 30) + " %%%" * (i % 3), i % 2, int(i % 3 == 0), "aa" if i % 2 else "bb") for i in range(300)]
