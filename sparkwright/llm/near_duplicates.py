@@ -9,6 +9,8 @@ a whole band of coordinates are compared exactly.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -86,8 +88,8 @@ def _describe(texts: pa.Array) -> list[pa.Array]:
     return [pa.array(keys, mask=empty), lists, pa.array(sets, pa.binary())]
 
 
-def near_duplicates(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
-    """``doc_id`` and ``class_id`` (the smallest id of the document's class) for every row.
+def near_duplicates(docs: DataFrame, similarity: float = 0.8, keep: Sequence[str] = ()) -> DataFrame:
+    """``doc_id``, ``class_id`` (the smallest id of the document's class) and the columns ``keep`` for every row.
 
     Documents are linked when the sets of their five-word shingles (a shorter text is one shingle;
     words are lower-case letters and digits) have a Jaccard similarity of ``similarity`` or more,
@@ -99,7 +101,7 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     are dealt into random blocks, which links nearly all that belongs together. The texts that are then
     still outside their bucket's largest class are compared with the whole bucket, so no link is lost.
     """
-    described = written(add_columns(docs, "text", _describe, "text_key bigint, bands array<bigint>, shingles binary", ["doc_id"]), "shingles")
+    described = written(add_columns(docs, "text", _describe, "text_key bigint, bands array<bigint>, shingles binary", ["doc_id", *keep]), "shingles")
     buckets = written(_buckets(described), "buckets")
     of_text = buckets.groupBy("text_key").agg(F.collect_list(F.struct("bucket", "blocks")).alias("buckets"))
     sets = written(described.select("text_key", "shingles").dropDuplicates(["text_key"]).join(of_text, "text_key"), "sets")
@@ -109,10 +111,10 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     rest = written(_linked(_outsiders_with_all(buckets, classes).join(of_large, "text_key"), similarity), "links")
     classes = components(rest.unionByName(classes.select(F.col("node").alias("a"), F.col("component").alias("b"))))
 
-    labelled = described.select("doc_id", "text_key").join(classes, F.col("text_key") == F.col("node"), "left")
-    labelled = labelled.select("doc_id", "text_key", F.coalesce("component", "text_key").alias("class"))
+    labelled = described.select("doc_id", "text_key", *keep).join(classes, F.col("text_key") == F.col("node"), "left")
+    labelled = labelled.select("doc_id", "text_key", *keep, F.coalesce("component", "text_key").alias("class"))
     smallest = labelled.where("class is not null").groupBy("class").agg(F.min("doc_id").alias("smallest"))
-    return labelled.join(smallest, "class", "left").select("doc_id", F.coalesce("smallest", "doc_id").alias("class_id"), "text_key")
+    return labelled.join(smallest, "class", "left").select("doc_id", F.coalesce("smallest", "doc_id").alias("class_id"), "text_key", *keep)
 
 
 def _blocks(n: Column, size: Column) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkwright.llm import decontamination, language, line_quality, near_duplicates, packing, quality_rules, repeats, tokens, toxicity, urls
-from sparkwright.llm.tables import fold
+from sparkwright.llm.tables import fold, written
 from sparkwright.session import run_path
 from sparkwright.sources.tables import table_path
 
@@ -49,14 +49,21 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicates.near_duplicates(_table(spark, data_dir, "documents")).select("doc_id", "class_id")
 
 
-def packing_input(docs: DataFrame) -> DataFrame:
-    """Documents as bytes with one separator, and exact copies as clusters."""
-    return docs.select("doc_id", (F.coalesce(F.octet_length("text"), F.lit(0)) + 1).alias("length"), "source", F.xxhash64("text").alias("cluster"))
+def packing_input(docs: DataFrame, *more: str) -> DataFrame:
+    """Documents as bytes with one separator, and exact copies as clusters; also the columns ``more``."""
+    return docs.select(*more, "doc_id", (F.coalesce(F.octet_length("text"), F.lit(0)) + 1).alias("length"), "source", F.xxhash64("text").alias("cluster"))
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each document lies in training sequences of 8,192 bytes."""
-    return packing.pack_documents(packing_input(_table(spark, data_dir, "documents")), SEQUENCE_BYTES)
+    """Where each document lies in training sequences of 8,192 bytes, apart from its near copies.
+
+    Texts without words have no near copies; of them, exact copies are kept apart.
+    """
+    docs = packing_input(_table(spark, data_dir, "documents"), "text")
+    classes = near_duplicates.near_duplicates(docs, keep=["length", "source", "cluster"])
+    near = F.when(F.col("text_key").isNotNull(), F.col("class_id").cast("bigint"))
+    clustered = classes.select("doc_id", "length", "source", F.coalesce(near, "cluster").alias("cluster"))
+    return packing.pack_documents(written(clustered, "clusters"), SEQUENCE_BYTES)
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,6 +19,7 @@ from sparkwright.llm.line_quality import learn_line_quality, score_line_quality
 from sparkwright.llm.near_duplicates import near_duplicates
 from sparkwright.llm.packing import pack_documents
 from sparkwright.llm.quality_rules import quality_rules
+from sparkwright.llm.queries import packed_sequences
 from sparkwright.llm.repeats import remove_repeated_passages
 from sparkwright.llm.tokens import read_tokens, write_tokens
 from sparkwright.llm.toxicity import learn_toxicity, score_toxicity
@@ -209,6 +210,18 @@ def test_packing_keeps_rules_and_places_everything(spark):
             assert len(values) == len(set(values))
 
 
+def test_near_copies_lie_in_different_sequences(spark, tmp_path):
+    rng = random.Random(6)
+    texts = ["***", "***"]
+    for _ in range(4):  # each text and a copy with another last word
+        text = _prose(rng, 100)
+        texts += [text + " one", text + " two"]
+    table = spark.createDataFrame([(i, text, f"s{i}") for i, text in enumerate(texts)], "doc_id bigint, text string, source string")
+    table.write.parquet(str(tmp_path / "documents.parquet"))
+    bins = {r.doc_id: r.bin for r in packed_sequences(spark, str(tmp_path)).collect()}
+    assert len(bins) == len(texts) and all(bins[i] != bins[i + 1] for i in range(0, len(texts), 2))
+
+
 def test_url_rules_and_trees(spark):
     rules = {"com/": "allow", "a.com/x/": "block", "www.a.com/x/": "allow"}
     urls = ["http://a.com/x/1", "https://WWW.A.com/x/1?q=1", "http://b.a.com/x/", "http://a.com/y#x", "http://xa.com/x/", "http://a.com", "http://a.org/x/", "no url", None, ""]
