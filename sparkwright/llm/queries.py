@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkwright.llm import decontamination, language, line_quality, near_duplicates, packing, quality_rules, repeats, tokens, toxicity, urls
+from sparkwright.llm import bpe, decontamination, language, line_quality, near_duplicates, packing, quality_rules, repeats, resampling, tokens, toxicity, urls
 from sparkwright.llm.tables import fold, written
 from sparkwright.session import run_path
 from sparkwright.sources.tables import table_path
@@ -111,3 +111,17 @@ def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     path = run_path(spark, "llm", "tokens")
     tokens.write_tokens(_table(spark, data_dir, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), path)
     return tokens.read_tokens(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number and checksum of each document's token ids, and the checksum of the text they decode to."""
+    words = bpe.read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    decoded = bpe.decode_ids(bpe.encode_texts(_table(spark, data_dir, "documents"), words, ["doc_id"]), words)
+    return decoded.select(
+        "doc_id", (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
+    )
+
+
+def benchmark_like_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twentieth of the documents drawn to resemble the benchmark, with the scores of all."""
+    return resampling.resample(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
