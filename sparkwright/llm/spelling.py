@@ -90,8 +90,11 @@ def near_words(words: DataFrame, least_letters: int = 7) -> DataFrame:
     length, backwards = F.length("word"), F.col("node").bitwiseAND(1)
     after = Window.partitionBy("word", backwards).orderBy("position")
     edges = paths.withColumn("child", F.lead("node").over(after)).withColumn("end", F.lead("position").over(after)).where("child is not null")
-    edges = edges.groupBy("node", "child").agg(F.first(F.expr("substring(word, position + 1, end - position)")).alias("label"))
-    edges = written(edges, "edges")
+    edges = edges.groupBy("node", "child").agg(
+        F.first(F.expr("substring(word, position + 1, end - position)")).alias("label"), F.max(F.col("end") == length).alias("is_word")
+    )
+    letters = edges.groupBy(F.col("node").alias("child")).agg(F.array_join(F.collect_set(F.substring("label", 1, 1)), "").alias("letters"))
+    edges = written(edges.join(letters, "child", "left").withColumn("letters", F.coalesce("letters", F.lit(""))), "edges")
 
     half = F.when(backwards == 0, F.floor(length / 2)).otherwise(length - F.floor(length / 2))
     entries = paths.where(F.col("position") >= half).groupBy("word", backwards.alias("side")).agg(F.min(F.struct("position", "node")).alias("entry"))
@@ -104,28 +107,34 @@ def near_words(words: DataFrame, least_letters: int = 7) -> DataFrame:
             break
         levels.append(walks)
 
-    # after one edit all letters are used, or the last letter is the one to leave out
+    # after one edit no letter is left, or the last letter is the one to leave out
     done = reduce(DataFrame.unionByName, levels).where(F.col("position") + 1 - F.col("edits") == length)
     ends = paths.where(F.col("position") == length).select("node", F.col("word").alias("near"))
     pairs = done.select("word", "node").join(ends, "node").where(F.levenshtein("word", "near", 1) == 1)
     forwards = lambda c: F.when(backwards == 0, F.col(c)).otherwise(F.reverse(c)).alias(c)
-    return pairs.select(forwards("word"), forwards("near")).distinct()
+    pairs = pairs.select(forwards("word"), forwards("near"))
+    return pairs.unionByName(pairs.select(F.col("near").alias("word"), F.col("word").alias("near"))).distinct()
 
 
 def _next_level(walks: DataFrame, edges: DataFrame) -> DataFrame:
-    """Where each walk can be after one more edge: by the word's letters, or with its edit at the edge's first letter."""
-    at_node = walks.join(edges, "node").withColumn("rest", F.expr("substring(word, position + 1)")).withColumn("tail", F.expr("substring(label, 2)"))
-    size, unspent = F.length("label"), (F.col("edits") == 0) & ~F.col("rest").startswith(F.substring("label", 1, 1))
+    """Where each walk can be after one more edge: by the word's letters, or with its edit at the edge's first letter.
+
+    An edit replaces or leaves out a letter; inserted ones are found from the longer word. After its edit
+    a walk goes on only if the edge ends on its next letter or on a word.
+    """
+    at_node = walks.join(edges, "node").withColumn("rest", F.expr("substring(word, position + 1)"))
+    size, unspent = F.length("label"), (F.col("edits") == 0) & (F.col("rest") != "") & ~F.col("rest").startswith(F.substring("label", 1, 1))
     without_first = F.expr("substring(rest, 2)")
     moves = [
         (F.col("rest").startswith(F.col("label")), size, F.col("edits")),
-        (unspent & (F.col("rest") != "") & without_first.startswith(F.col("tail")), size, F.lit(1)),  # another letter
-        (unspent & F.col("rest").startswith(F.col("tail")), size - 1, F.lit(1)),  # one more letter
-        (unspent & (F.col("rest") != "") & without_first.startswith(F.col("label")), size + 1, F.lit(1)),  # one letter less
+        (unspent & without_first.startswith(F.expr("substring(label, 2)")), size, F.lit(1)),
+        (unspent & without_first.startswith(F.col("label")), size + 1, F.lit(1)),
     ]
     steps = F.array_compact(F.array(*[F.when(test, F.struct((F.col("position") + n).alias("position"), e.alias("edits"))) for test, n, e in moves]))
-    moved = at_node.select("word", F.col("child").alias("node"), F.explode(steps).alias("step"))
-    return moved.select("word", "step.position", "node", "step.edits").distinct()
+    moved = at_node.select("word", F.col("child").alias("node"), "is_word", "letters", F.inline(steps))
+    following = F.expr("substring(word, position + 1, 1)")
+    open_end = F.when(following == "", F.col("is_word")).otherwise(F.col("letters").contains(following))
+    return moved.where((F.col("edits") == 0) | open_end).select("word", "position", "node", "edits")
 
 
 def spelling_variants(docs: DataFrame, least_letters: int = 7, least_count: int = 2, ratio: int = 10) -> DataFrame:
