@@ -5,8 +5,9 @@ from __future__ import annotations
 
 import numpy as np
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.feature import IndexToString, PCA, StringIndexer, VectorAssembler
+from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
+from pyspark.ml.feature import FeatureHasher, IndexToString, PCA, StringIndexer, VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -15,6 +16,7 @@ from sparkwright.functions.text import field, strip_quotes, with_fields
 from sparkwright.operators.metrics import accuracy, confusion_counts
 from sparkwright.operators.models import SEED, assemble, cached
 from sparkwright.operators.profile import correlate_with, describe_columns
+from sparkwright.operators.ranking import ranked
 from sparkwright.plans.outputs import write_summary, write_table
 from sparkwright.session import run_path
 from sparkwright.sources.ingest import accepted, land
@@ -44,6 +46,9 @@ PCA_FEATURES = [
     "married", "primary_ed", "secondary_ed", "single", "tertiary_ed",
 ]
 N_COMPONENTS = 3
+#: What is known of a prospect before the call; how long the call takes is not.
+BEFORE_CALL = [n for n, _ in BANK_FIELDS if n not in ("duration", "outcome")]
+HASHED_FEATURES = 1 << 12
 
 
 def classify_bank_lines(lines: DataFrame) -> DataFrame:
@@ -193,3 +198,41 @@ def bank_job_index(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = _rows(spark, data_dir).where(F.col("job").isNotNull()).groupBy("job").agg(F.count(F.lit(1)).alias("n"))
     rank = F.row_number().over(Window.orderBy(F.col("n").desc(), "job"))
     return counts.select("job", "n", (rank - 1).cast("double").alias("job_index"))
+
+
+def response_chances(rows: DataFrame) -> DataFrame:
+    """``line_id, outcome_flag, p_response``: each half of the rows is scored by a model of the other half.
+
+    Halves are even and odd ``line_id``. The model is a logistic regression on the fields known before the
+    call; text fields count as categories, numbers also by steps. If the other half is empty, the chance is 0.
+    """
+    steps = {f"{c}_step": F.floor(F.signum(c) * F.log2(F.abs(F.col(c)) + 1) * 2).cast("string") for c, t in BANK_FIELDS if c in BEFORE_CALL and t != "string"}
+    flagged = rows.withColumn("outcome_flag", F.when(F.col("outcome") == "no", 0.0).otherwise(1.0)).withColumns(steps)
+    framed = FeatureHasher(inputCols=[*BEFORE_CALL, *steps], outputCol="features", numFeatures=HASHED_FEATURES).transform(flagged)
+    framed = framed.select("line_id", "outcome_flag", "features", F.pmod("line_id", F.lit(2)).alias("half"))
+    parts = []
+    with cached(framed):
+        for half in (0, 1):
+            train, scored = framed.where(F.col("half") != half), framed.where(F.col("half") == half)
+            chance = F.lit(0.0)
+            if not train.isEmpty():
+                scored = LogisticRegression(labelCol="outcome_flag", regParam=0.01, family="binomial").fit(train).transform(scored)
+                chance = F.get(vector_to_array("probability"), 1)
+            parts.append(scored.select("line_id", "outcome_flag", chance.alias("p_response")))
+        path = write_table(parts[0].unionByName(parts[1]), run_path(rows.sparkSession, "bank", "response_chances"))
+    return rows.sparkSession.read.parquet(path)
+
+
+def call_order(chances: DataFrame, path: str) -> DataFrame:
+    """``chances`` with ``tenth``: 1 for the tenth of all rows with the highest ``p_response``, to 10; ties by ``line_id``."""
+    placed = ranked(chances, [F.desc("p_response"), F.asc("line_id")], path, "place")
+    tenth = F.ceil(10 * F.col("place") / F.lit(max(chances.count(), 1)))
+    return placed.select(*chances.columns, tenth.cast("int").alias("tenth"))
+
+
+def bank_call_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All prospects by their chance to respond; rows and responders per tenth are written as a report."""
+    listed = call_order(response_chances(_rows(spark, data_dir)), run_path(spark, "bank", "call_order"))
+    report = listed.groupBy("tenth").agg(F.count(F.lit(1)).alias("n"), F.sum("outcome_flag").cast("bigint").alias("responders"))
+    write_table(report, run_path(spark, "bank", "call_list_tenths"))
+    return listed

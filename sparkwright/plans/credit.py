@@ -19,7 +19,9 @@ no shuffle; reports add one partial/final hash aggregate each.
 
 from __future__ import annotations
 
+import hashlib
 import posixpath
+from collections.abc import Sequence
 
 from pyspark.ml.classification import DecisionTreeClassifier, NaiveBayes, RandomForestClassifier
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
@@ -30,7 +32,8 @@ from pyspark.sql import functions as F
 
 from sparkwright.functions.numeric import is_decimal, round_to_multiple, row_mean
 from sparkwright.functions.text import field, strip_quotes, with_fields
-from sparkwright.operators.metrics import accuracy, accuracy_and_weighted_f1, confusion_counts
+from sparkwright.operators.drift import population_shift
+from sparkwright.operators.metrics import accuracy, accuracy_and_weighted_f1, confusion_counts, ordered_share
 from sparkwright.operators.models import SEED, assemble, cached, drop_null_features, kmeans_until_stable
 from sparkwright.operators.profile import correlate_with, describe_columns, standardize
 from sparkwright.operators.rates import rate_by_group
@@ -38,6 +41,7 @@ from sparkwright.plans.outputs import write_summary, write_table
 from sparkwright.session import output_path, run_path
 from sparkwright.sources.ingest import Landed, accepted, land, rejected
 from sparkwright.sources.tables import read_table
+from sparkwright.sources.versions import current_version, publish_version
 
 # The 25 fields of a card export line, in file order.
 PAY_DELAYS = [f"pay_{i}" for i in range(1, 7)]
@@ -135,8 +139,8 @@ def sex_code(sex):
     return F.when(sex.isin("1", "M"), F.lit(1.0)).when(sex.isin("2", "F"), F.lit(2.0))
 
 
-def credit_features_from_rows(rows: DataFrame, clamped: bool = False) -> DataFrame:
-    """Eleven features per ingested row.
+def credit_features_from_rows(rows: DataFrame, clamped: bool = False, keep: Sequence[str] = ()) -> DataFrame:
+    """Eleven features per ingested row, and the row's columns ``keep``.
 
     ``clamped=False`` (absolute-value rules): age to the nearest 10 and the mean
     absolute payment delay, both rounded half to even; ``avg_bill_amt`` is the absolute
@@ -171,6 +175,7 @@ def credit_features_from_rows(rows: DataFrame, clamped: bool = False) -> DataFra
         pay_mean.alias("avg_pay_amt"),
         (per_paid if clamped else F.abs(per_paid)).alias("per_paid"),
         "defaulted",
+        *keep,
     )
 
 
@@ -180,7 +185,7 @@ def code_lookup(pairs: list[tuple[float, str]], code) -> F.Column:
     return F.try_element_at(table, code)
 
 
-def decode_codes(spark: SparkSession, features: DataFrame, keep_unlisted: bool = False) -> DataFrame:
+def decode_codes(spark: SparkSession, features: DataFrame, keep_unlisted: bool = False, keep: Sequence[str] = ()) -> DataFrame:
     """Attach ``sex_name``, ``ed_str`` and ``marr_desc``; rows with unlisted codes drop out
     (an inner join), or keep null names with ``keep_unlisted`` (a left join).
 
@@ -196,7 +201,7 @@ def decode_codes(spark: SparkSession, features: DataFrame, keep_unlisted: bool =
     if not keep_unlisted:
         listed = F.col("sex_name").isNotNull() & F.col("ed_str").isNotNull() & F.col("marr_desc").isNotNull()
         names = names.where(listed)
-    return names.select(*FEATURE_COLUMNS, "sex_name", "ed_str", "marr_desc")
+    return names.select(*FEATURE_COLUMNS, "sex_name", "ed_str", "marr_desc", *keep)
 
 
 def split_column(custid: str = "custid"):
@@ -512,3 +517,95 @@ def run_credit_study(spark: SparkSession, lines: DataFrame, out_dir: str) -> Dat
 def credit_study(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the study into the shared folder and return the marriage-by-education report."""
     return run_credit_study(spark, _lines(spark, data_dir), output_path(spark, "credit", "study"))
+
+
+# ---------------------------------------------------------------------------
+# The monthly cycle: current customers, drift, scores of the newest export
+# ---------------------------------------------------------------------------
+
+def newest_rows(rows: DataFrame) -> DataFrame:
+    """Each customer's row from the newest export that names them; within an export the highest ``line_id``.
+
+    One maximum per customer, so it doesn't matter in which order or how often rows come in.
+    """
+    ordered = ["batch_name", "line_id", *[c for c in rows.columns if c not in ("batch_name", "line_id", "custid")]]
+    newest = rows.groupBy("custid").agg(F.max(F.struct(*ordered)).alias("row"))
+    return newest.select("custid", "row.*").select("custid", *[c for c in rows.columns if c != "custid"])
+
+
+def merge_customers(rows: DataFrame, path: str) -> DataFrame:
+    """Merge ingested rows of any exports into the customer table kept at ``path`` and return the new version."""
+    kept = current_version(rows.sparkSession, path)
+    return publish_version(newest_rows(rows if kept is None else kept.unionByName(rows)), path)
+
+
+def _kept_path(spark: SparkSession, name: str, data_dir: str) -> str:
+    """A folder that stays the same from run to run, one for each source of exports."""
+    return output_path(spark, "credit", name, hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12])
+
+
+def credit_current_customers(spark: SparkSession, data_dir: str, exports: Sequence[str] | None = None) -> DataFrame:
+    """Merge exports into the kept table of current customers and return it.
+
+    ``exports`` names the files that have arrived since the last run, so only they are read; by default
+    all are merged, which changes nothing for those merged before.
+    """
+    lines = _lines(spark, data_dir)
+    if exports is not None:
+        lines = lines.where(F.col("batch_name").isin(list(exports)))
+    return merge_customers(credit_rows(lines), _kept_path(spark, "current_customers", data_dir))
+
+
+def feature_drift(features: DataFrame, path: str) -> DataFrame:
+    """Shift of every numeric feature per export against the first one (``features`` with ``batch_name``)."""
+    return population_shift(features, "batch_name", NUMERIC_FEATURES, path)
+
+
+def credit_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each credit feature has moved from the first export, per monthly export."""
+    features = credit_features_from_rows(credit_rows(_lines(spark, data_dir)), keep=["batch_name"])
+    path = run_path(spark, "credit", "drift_features")
+    return feature_drift(spark.read.parquet(write_table(features, path)), run_path(spark, "credit", "drift_order"))
+
+
+def score_newest_export(decoded: DataFrame, model_path: str, scores_path: str) -> DataFrame:
+    """Default risk of the newest export's customers, learned from earlier exports.
+
+    ``decoded`` has ``batch_name``; rows with a null feature are left out. A customer counts once, with the
+    highest ``line_id``. Rows of scored customers never take part in learning, so nobody is scored by
+    their own past. Without earlier rows the result is empty. The model and the scores are saved.
+    """
+    spark, usable = decoded.sparkSession, drop_null_features(decoded, MODEL_FEATURES).select("line_id", "custid", "batch_name", LABEL, *MODEL_FEATURES)
+    newest = usable.agg(F.max("batch_name")).first()[0]
+    current = newest_rows(usable.where(F.col("batch_name") == F.lit(newest)))
+    earlier = usable.where(F.col("batch_name") < F.lit(newest)).join(current.select("custid"), "custid", "left_anti")
+    train = assemble(earlier, MODEL_FEATURES).select(LABEL, "features")
+    schema = f"line_id bigint, custid string, {LABEL} double, p_default double"
+    with cached(train):
+        if train.isEmpty():
+            scored = spark.createDataFrame([], schema)
+        else:
+            model = fit_forest(train)
+            model.write().overwrite().save(model_path)
+            risk = F.get(vector_to_array("probability"), 1) if model.numClasses > 1 else F.lit(0.0)
+            scored = model.transform(assemble(current, MODEL_FEATURES)).select("line_id", "custid", LABEL, risk.alias("p_default"))
+        write_table(scored, scores_path)
+    return spark.read.schema(schema).parquet(scores_path)
+
+
+def credit_monthly_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monthly cycle: customer table, drift, model and scores of the newest export.
+
+    A rerun replaces ``drift``, ``model``, ``scores`` and ``quality`` below the run's folder and merges into the kept
+    customer table. ``quality`` has the share of pairs of a defaulting and another customer that the scores order rightly.
+    """
+    out = lambda name: posixpath.join(_kept_path(spark, "monthly_run", data_dir), name)
+    rows = spark.read.parquet(write_table(credit_rows(_lines(spark, data_dir)), out("rows")))  # the raw lines are parsed once
+    merge_customers(rows, _kept_path(spark, "current_customers", data_dir))
+    features = credit_features_from_rows(rows, keep=["batch_name"])
+    write_table(feature_drift(features, run_path(spark, "credit", "drift_order")), out("drift"))
+    scores = score_newest_export(decode_codes(spark, features, keep=["batch_name"]), out("model"), out("scores"))
+    share = ordered_share(scores, LABEL, "p_default", run_path(spark, "credit", "score_order"))
+    quality = spark.createDataFrame([(scores.count(), share)], "n_scored bigint, ordered_share double")
+    write_table(quality.coalesce(1), out("quality"))
+    return scores

@@ -216,3 +216,41 @@ UNION ALL SELECT 'dropped', n_read - n_kept FROM c
 UNION ALL SELECT 'rejected', n_kept - n_ok FROM c WHERE n_kept > n_ok
 UNION ALL SELECT 'accepted', n_ok FROM c WHERE n_ok > 0
 """
+
+CREDIT_CURRENT_CUSTOMERS_SQL = f"""
+WITH {CREDIT_ROWS_CTE}
+SELECT custid, * EXCLUDE (custid) FROM credit_rows
+QUALIFY row_number() OVER (PARTITION BY custid ORDER BY batch_name DESC, line_id DESC) = 1
+"""
+
+_DRIFT_COLUMNS = [
+    "limit_bal", "sex", "education", "marriage", "age", "avg_pay_dur", "avg_bill_amt", "avg_pay_amt", "per_paid", "defaulted",
+]
+_DRIFT_VALUES = " UNION ALL ".join(f"SELECT batch_name, '{c}' AS column_name, {c} AS value FROM batched" for c in _DRIFT_COLUMNS)
+
+# The k-th cut is the k * n / 10-th of the base's n values in order, rounded up.
+CREDIT_DRIFT_SQL = f"""
+WITH {CREDIT_ROWS_CTE},
+batched AS (SELECT f.*, r.batch_name FROM credit_features f JOIN card_lines r USING (line_id)),
+vals AS ({_DRIFT_VALUES}),
+base AS (
+  SELECT column_name, list_sort(list(value) FILTER (WHERE value IS NOT NULL)) AS v
+  FROM vals WHERE batch_name = (SELECT min(batch_name) FROM batched) GROUP BY 1
+),
+cuts AS (SELECT column_name, list_transform(range(1, 10), lambda k: v[(k * len(v) + 9) // 10]) AS c FROM base),
+binned AS (
+  SELECT batch_name, column_name, COUNT(*) AS n,
+    CASE WHEN value IS NULL THEN -1 ELSE len(list_filter(c, lambda x: x < value)) END AS bin
+  FROM vals JOIN cuts USING (column_name) GROUP BY 1, 2, 4
+),
+sizes AS (SELECT batch_name, column_name, CAST(SUM(n) AS BIGINT) AS n FROM binned GROUP BY 1, 2),
+shares AS (
+  SELECT s.batch_name, s.column_name, s.n, b.bin, greatest(coalesce(x.n, 0) / s.n, 0.0001) AS share
+  FROM sizes s CROSS JOIN range(-1, 10) b(bin)
+  LEFT JOIN binned x ON x.batch_name = s.batch_name AND x.column_name = s.column_name AND x.bin = b.bin
+)
+SELECT p.batch_name, p.column_name, p.n, SUM((p.share - q.share) * ln(p.share / q.share)) AS psi
+FROM shares p JOIN shares q ON q.column_name = p.column_name AND q.bin = p.bin
+  AND q.batch_name = (SELECT min(batch_name) FROM batched)
+GROUP BY 1, 2, 3
+"""

@@ -8,8 +8,13 @@ into blocks and exchanges factors between them each iteration.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import reduce
+
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.recommendation import ALS, ALSModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkwright.operators.models import SEED, cached
@@ -20,6 +25,8 @@ from sparkwright.sources.tables import read_table
 RANK = 10
 MAX_ITER = 5
 REG_PARAM = 0.1
+#: Items whose factors a task holds at once, and users it scores with them in one matrix product.
+ITEM_BLOCK, USER_BLOCK = 1 << 16, 128
 
 
 def observations(ratings: DataFrame) -> DataFrame:
@@ -90,3 +97,71 @@ def rating_sum(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count("rating").alias("n_rated"),
         F.coalesce(F.sum("rating"), F.lit(0.0)).alias("total"),
     )
+
+
+def best_items(users: np.ndarray, items: np.ndarray, rated: list[np.ndarray | None], top: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """User row, item row and score of the ``top`` best items of each user, ties to the earlier item.
+
+    ``rated`` gives the item rows to leave out. Users with fewer items left get fewer.
+    """
+    scores = users @ items.T
+    for row, out in enumerate(rated):
+        if out is not None:
+            scores[row, out] = -np.inf
+    if scores.shape[1] > top:
+        least = -np.partition(-scores, top - 1, axis=1)[:, top - 1 : top]
+    else:
+        least = np.full((len(users), 1), -np.inf, np.float32)
+    user, item = np.nonzero((scores >= least) & (scores > -np.inf))
+    order = np.lexsort((item, -scores[user, item], user))
+    user, item = user[order], item[order]
+    place = np.arange(len(user)) - np.searchsorted(user, user)
+    user, item = user[place < top], item[place < top]
+    return user, item, scores[user, item]
+
+
+def _best_of_block(users: DataFrame, rated: DataFrame, items: DataFrame, top: int) -> DataFrame:
+    """Each user's ``top`` unrated items among ``items``, one block of item factors."""
+    rows = items.orderBy("id").toArrow()  # at most about ITEM_BLOCK rows
+    ids = rows["id"].to_numpy()
+    factors = np.array(rows["features"].to_pylist(), np.float32).reshape(len(ids), -1)
+    block = users.sparkSession.sparkContext.broadcast((ids, factors))
+    seen = rated.join(F.broadcast(items.select(F.col("id").alias("item_id"))), "item_id").groupBy("user_id").agg(F.collect_set("item_id").alias("seen"))
+    joined = users.join(seen, F.col("id") == F.col("user_id"), "left").select("id", "features", "seen")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids, factors = block.value
+        for batch in batches:
+            for first in range(0, batch.num_rows, USER_BLOCK):
+                part = batch.slice(first, USER_BLOCK)
+                mine = np.array(part.column(1).to_pylist(), np.float32).reshape(part.num_rows, -1)
+                out = [None if x is None else np.searchsorted(ids, np.array(x)) for x in part.column(2).to_pylist()]
+                user, item, score = best_items(mine, factors, out, top)
+                yield pa.record_batch({
+                    "user_id": pa.array(part.column(0).to_numpy()[user].astype(np.int64)),
+                    "item_id": pa.array(ids[item].astype(np.int64)), "prediction": pa.array(score.astype(np.float32)),
+                })
+
+    return joined.mapInArrow(run, "user_id bigint, item_id bigint, prediction float")
+
+
+def recommend(model: ALSModel, rated: DataFrame, top: int = 10, item_block: int = ITEM_BLOCK) -> DataFrame:
+    """``user_id, pos, item_id, prediction``: each user's ``top`` items of highest predicted rating.
+
+    ``rated`` holds the pairs (``user_id``, ``item_id``) to leave out. Items are taken in blocks of about
+    ``item_block``: a task multiplies its users' factors with one block and keeps only the best, so
+    the table of all users and items never exists.
+    """
+    items = model.itemFactors
+    blocks = max(1, -(-items.count() // item_block))
+    pairs = rated.select("user_id", "item_id").distinct()
+    in_block = lambda k: items.where(F.pmod(F.xxhash64("id"), F.lit(blocks)) == k)
+    found = reduce(DataFrame.unionByName, [_best_of_block(model.userFactors, pairs, in_block(k), top) for k in range(blocks)])
+    best = F.row_number().over(Window.partitionBy("user_id").orderBy(F.desc("prediction"), "item_id"))
+    return found.withColumn("pos", best).where(F.col("pos") <= top).select("user_id", "pos", "item_id", "prediction")
+
+
+def item_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten items that each user has not rated and would probably rate highest."""
+    model, _ = fit_saved_model(spark, data_dir)
+    return recommend(model, read_table(spark, data_dir, "ratings"))

@@ -28,3 +28,19 @@ SELECT line_id,
        ELSE string_split_regex(rtrim(lower(message), {_WS}), '[ \\t\\n\\x0B\\f\\r]') END AS tokens
 FROM sms_rows
 """
+
+SMS_SPAM_CAMPAIGNS_SQL = rf"""
+WITH RECURSIVE {SMS_ROWS_CTE},
+contacts AS (
+  SELECT DISTINCT line_id, unnest(list_concat(
+    regexp_extract_all(message, '[0-9]{{10,}}'),
+    list_transform(regexp_extract_all(message, '(?i:www)\.[A-Za-z0-9][A-Za-z0-9.-]*'), lambda x: rtrim(lower(x), '.')))) AS contact
+  FROM sms_rows WHERE label = 1.0
+),
+reached AS (
+  SELECT DISTINCT line_id, line_id AS other FROM contacts
+  UNION
+  SELECT r.line_id, b.line_id FROM reached r JOIN contacts a ON a.line_id = r.other JOIN contacts b ON b.contact = a.contact
+)
+SELECT line_id, min(other) AS campaign_id, COUNT(*) AS n_messages FROM reached GROUP BY 1
+"""

@@ -12,6 +12,8 @@ new data). Every query keeps a checkpoint, so a stopped job resumes where it lef
   ``<log>/batch_id=<n>`` through ``foreachBatch``; reading combines the batches. This keeps no
   state and needs no watermark, so a copy redelivered days later still counts. A replayed
   batch overwrites its own folder, which makes the sink idempotent.
+* Sessions and hashtags are facts about distinct posts at any age, so their logs keep a few columns of
+  each post; copies are dropped and posts counted when the log is read.
 * Event-time counts must drop copies across batches, which takes state. They run in *update*
   mode with a six-hour watermark; the log holds each batch's changed windows and ``latest``
   reads the newest. Rows that come later still are counted and reported.
@@ -49,6 +51,9 @@ EVENT_WINDOW = "1 minute"
 # Posts may arrive up to six hours after they were written; none of them may be dropped.
 POSTING_LATENESS = "6 hours"
 SAMPLE_SIZE = 5
+SESSION_GAP = 30 * 60  # seconds
+TAG = r"#([\p{L}\p{Nd}_]+)"
+TOP_TAGS = 10
 
 
 # ---------------------------------------------------------------------------
@@ -201,6 +206,44 @@ def batch_sample(rows: DataFrame) -> DataFrame:
     return first_per_window(rows.select(F.window("arrived_at", BATCH_WIDTH).start.alias("window_start"), "line_id", "text"))
 
 
+def posting_times(rows: DataFrame) -> DataFrame:
+    return rows.where(F.col("posted_at").isNotNull()).select("line_id", "handle", "posted_at").dropDuplicates(["line_id"])
+
+
+def sessions(posts: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
+    """``handle, session_start, session_end, n``: posts of a handle less than ``gap`` seconds apart, in order of posting.
+
+    Posts in one slot of ``gap`` seconds always share a session, so slots are counted first. Only slots
+    are then put in order per handle: a busy handle costs no more than one that posts now and then.
+    """
+    slots = posts.dropDuplicates(["line_id"]).groupBy("handle", F.floor(F.unix_seconds("posted_at") / gap).alias("slot")).agg(
+        F.min("posted_at").alias("first"), F.max("posted_at").alias("last"), F.count(F.lit(1)).alias("n")
+    )
+    ordered = Window.partitionBy("handle").orderBy("slot")
+    pause = F.unix_micros("first") - F.unix_micros(F.lag("last").over(ordered))
+    begun = slots.withColumn("begins", F.coalesce((pause >= gap * 1_000_000).cast("int"), F.lit(1))).withColumn("session", F.sum("begins").over(ordered))
+    joined = begun.groupBy("handle", "session").agg(F.min("first").alias("session_start"), F.max("last").alias("session_end"), F.sum("n").alias("n"))
+    return joined.select("handle", "session_start", "session_end", "n")
+
+
+def post_tags(rows: DataFrame) -> DataFrame:
+    """The hour and the different hashtags, lower-cased, of each post that has any."""
+    tags = F.array_distinct(F.transform(F.regexp_extract_all("text", F.lit(TAG), F.lit(1)), F.lower))
+    hour = F.timestamp_seconds(F.floor(F.unix_seconds("posted_at") / 3600) * 3600)  # in UTC whatever the session's zone
+    posts = rows.where(F.col("posted_at").isNotNull()).select("line_id", hour.alias("hour_start"), tags.alias("tags"))
+    return posts.where(F.size("tags") > 0).dropDuplicates(["line_id"])
+
+
+def trending_tags(posts: DataFrame, top: int = TOP_TAGS) -> DataFrame:
+    """The ``top`` tags of each hour by number of posts, with that number in the hour before."""
+    used = posts.dropDuplicates(["line_id"]).select("hour_start", F.explode("tags").alias("tag"))
+    counts = used.groupBy("hour_start", "tag").agg(F.count(F.lit(1)).alias("n"))
+    place = F.row_number().over(Window.partitionBy("hour_start").orderBy(F.desc("n"), "tag"))
+    best = counts.withColumn("pos", place).where(F.col("pos") <= top)
+    before = counts.select((F.col("hour_start") + F.expr("interval 1 hour")).alias("hour_start"), "tag", F.col("n").alias("n_before"))
+    return best.join(before, ["hour_start", "tag"], "left").select("hour_start", "pos", "tag", "n", F.coalesce("n_before", F.lit(0).cast("bigint")).alias("n_before"))
+
+
 # ---------------------------------------------------------------------------
 # Jobs: run a stream over the feed in a data folder until it is caught up
 # ---------------------------------------------------------------------------
@@ -266,3 +309,13 @@ def feed_event_time_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     write_summary(spark, "feed_event_time_counts", {"dropped_as_late": dropped_as_late(query)})
     schema = T.StructType([T.StructField("window_start", T.TimestampType()), T.StructField("n", T.LongType())])
     return latest(spark, log, ["window_start"], schema)
+
+
+def feed_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each author's posts grouped into sessions of activity; a late post may extend or join sessions."""
+    return sessions(_partial_log(spark, data_dir, "posting_times", posting_times))
+
+
+def feed_trending_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten most used hashtags of every hour; late posts count in the hour they were written."""
+    return trending_tags(_partial_log(spark, data_dir, "post_tags", post_tags))

@@ -39,3 +39,28 @@ SELECT window_start, pos, line_id, text FROM (
   FROM feed_lines)
 WHERE pos <= 5
 """
+
+FEED_SESSIONS_SQL = """
+WITH posts AS (SELECT DISTINCT line_id, handle, posted_at FROM feed_lines WHERE posted_at IS NOT NULL),
+marked AS (
+  SELECT *, CASE WHEN posted_at - lag(posted_at) OVER w < INTERVAL 30 MINUTE THEN 0 ELSE 1 END AS begins
+  FROM posts WINDOW w AS (PARTITION BY handle ORDER BY posted_at, line_id)
+),
+numbered AS (SELECT *, SUM(begins) OVER (PARTITION BY handle ORDER BY posted_at, line_id ROWS UNBOUNDED PRECEDING) AS session FROM marked)
+SELECT handle, min(posted_at) AS session_start, max(posted_at) AS session_end, COUNT(*) AS n
+FROM numbered GROUP BY handle, session
+"""
+
+FEED_TRENDING_TAGS_SQL = r"""
+WITH posts AS (SELECT DISTINCT line_id, posted_at, text FROM feed_lines WHERE posted_at IS NOT NULL AND text IS NOT NULL),
+used AS (
+  SELECT DISTINCT line_id, make_timestamp((epoch_us(posted_at) // 3600000000) * 3600000000) AS hour_start,
+    lower(unnest(regexp_extract_all(text, '#([\p{L}\p{Nd}_]+)', 1))) AS tag
+  FROM posts
+),
+counts AS (SELECT hour_start, tag, COUNT(*) AS n FROM used GROUP BY 1, 2)
+SELECT c.hour_start, CAST(row_number() OVER (PARTITION BY c.hour_start ORDER BY c.n DESC, c.tag) AS INTEGER) AS pos,
+  c.tag, c.n, coalesce(b.n, 0) AS n_before
+FROM counts c LEFT JOIN counts b ON b.tag = c.tag AND b.hour_start = c.hour_start - INTERVAL 1 HOUR
+QUALIFY pos <= 10
+"""

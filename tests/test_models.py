@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from sparkwright.plans import bank, cars, credit, flowers, mpg, ratings, sms
 from sparkwright.session import output_path
+from sparkwright.sources.tables import read_table
 from tests.conftest import data_root
 
 
@@ -214,3 +215,27 @@ def test_mpg_predictions_and_flower_confusion(spark, d):
     assert pred.count() == mpg.mpg_r2(spark, d).collect()[0]["n_test"]
     conf = flowers.flower_species_confusion(spark, d)
     assert conf.agg(F.sum("n")).collect()[0][0] == flowers.flower_species_tree(spark, d).count()
+
+
+def test_recommendations_are_the_best_unrated_items(spark, small_dir):
+    given = read_table(spark, small_dir, "ratings")
+    model = ratings.fit_factors(ratings.observations(given))
+    users = {r.id: np.array(r.features, np.float32) for r in model.userFactors.collect()}
+    items = {r.id: np.array(r.features, np.float32) for r in model.itemFactors.collect()}
+    rated = {(r.user_id, r.item_id) for r in given.select("user_id", "item_id").distinct().collect()}
+    got = {}
+    for r in ratings.recommend(model, given, item_block=40).collect():  # several blocks
+        got.setdefault(r.user_id, {})[r.pos] = (r.item_id, r.prediction)
+    assert set(got) == {u for u in users if any((u, i) not in rated for i in items)}
+    for user, found in got.items():
+        scores = sorted((float(users[user] @ f) for i, f in items.items() if (user, i) not in rated), reverse=True)[:10]
+        assert sorted(found) == list(range(1, len(scores) + 1))
+        assert not any((user, item) in rated for item, _ in found.values())
+        assert np.allclose([found[p][1] for p in sorted(found)], scores, rtol=1e-5, atol=1e-5)
+        assert all(math.isclose(float(users[user] @ items[i]), p, rel_tol=1e-5, abs_tol=1e-5) for i, p in found.values())
+
+
+def test_tied_items_come_in_the_order_of_their_ids():
+    users, items = np.ones((2, 1), np.float32), np.array([[1], [2], [2], [2], [0]], np.float32)
+    user, item, _ = ratings.best_items(users, items, [None, np.array([1])], 2)
+    assert list(zip(user.tolist(), item.tolist())) == [(0, 1), (0, 2), (1, 2), (1, 3)]

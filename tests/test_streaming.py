@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime
+import functools
 import os
 import shutil
 import tempfile
@@ -13,6 +15,8 @@ from pyspark.sql import functions as F
 from sparkwright.streaming import feed as stream_jobs
 from tests.conftest import data_root
 
+START = datetime.datetime(2026, 3, 2, 8)
+
 
 def _split_feed(tmp: str, parts: int = 4) -> str:
     """Cut the feed table into several files so a replay takes several micro-batches."""
@@ -169,3 +173,18 @@ def test_late_posts_and_copies_across_batches(spark):
     )
     assert got.count() == expect.count() == 64
     assert got.exceptAll(expect).count() == 0
+
+
+def test_sessions_and_tags_do_not_depend_on_arrival(spark):
+    """Made-up posts: one arrives late and joins two sessions, one is delivered again days later."""
+    post = lambda n, minute, text="": (n, START + datetime.timedelta(days=1), START + datetime.timedelta(minutes=minute), "ann", text)
+    posts = [post(1, 0, "#Red #red #blue"), post(2, 29, "#red"), post(3, 80, "#blue"), post(4, 110, "#BLUE_1"), post(5, 55, "x#red"), post(1, 0, "#Red #red #blue")]
+    whole = [spark.createDataFrame(posts, stream_jobs.FEED_SCHEMA)]
+    late = [spark.createDataFrame([posts[k]], stream_jobs.FEED_SCHEMA) for k in (3, 2, 0, 1, 4, 5)]
+    for batches in (whole, late):
+        log = functools.reduce(lambda a, b: a.unionByName(b), map(stream_jobs.posting_times, batches))
+        minutes = lambda t: int((t - START).total_seconds() // 60)
+        assert sorted((minutes(r.session_start), minutes(r.session_end), r.n) for r in stream_jobs.sessions(log).collect()) == [(0, 80, 4), (110, 110, 1)]
+        log = functools.reduce(lambda a, b: a.unionByName(b), map(stream_jobs.post_tags, batches))
+        tags = sorted((minutes(r.hour_start), r.pos, r.tag, r.n, r.n_before) for r in stream_jobs.trending_tags(log).collect())
+        assert tags == [(0, 1, "red", 3, 0), (0, 2, "blue", 1, 0), (60, 1, "blue", 1, 1), (60, 2, "blue_1", 1, 0)]
