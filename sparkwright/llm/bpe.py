@@ -23,14 +23,13 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
 from sparkwright.llm.bytetext import U64, Slice, column_bytes, mixed, prefix_sums, slices, stretch_hashes
+from sparkwright.llm.idmemory import IdMemory, gathered
 from sparkwright.llm.tables import add_columns
 
 OTHER, LETTER, NUMBER, SPACE = range(4)
 APOSTROPHE, BLANK = ord("'"), ord(" ")
 #: Endings that an apostrophe takes along, by their letters.
 ENDINGS = ("s", "t", "m", "d", "re", "ve", "ll")
-#: Places for merged pieces that a worker remembers (a power of two), and the most ids of such a piece.
-REMEMBERED_BITS, REMEMBERED_IDS = 20, 8
 
 
 class Vocabulary(NamedTuple):
@@ -151,56 +150,30 @@ def merged(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     return ids
 
 
-def gathered(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """The stretches of ``values`` with these starts and sizes, one after the other."""
-    return values[np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())]
-
-
 class Encoder:
-    """Ids of all texts of a slice, and the bounds of each text among them.
-
-    Merged pieces of few ids are remembered, each in the one place that its hash says; a later piece
-    takes the place over, so the memory is fixed.
-    """
+    """Ids of all texts of a slice, and the bounds of each text among them."""
 
     def __init__(self, words: Vocabulary):
-        self.words = words
-        self.known, self.sizes = np.zeros(1 << REMEMBERED_BITS, U64), np.zeros(1 << REMEMBERED_BITS, np.uint8)
-        self.ids = np.zeros(REMEMBERED_IDS << REMEMBERED_BITS, np.uint32)
+        self.words, self.memory = words, IdMemory()
 
     def __call__(self, part: Slice) -> tuple[np.ndarray, np.ndarray]:
         starts = piece_starts(part)
         ends = np.append(starts[1:], len(part.data))[: len(starts)]
         hashes = stretch_hashes(prefix_sums(part.data), starts, ends)
         place = places(hashes, self.words.shifts, len(self.words.hashes))
-        memory = (hashes >> U64(64 - REMEMBERED_BITS)).astype(np.int64)
         token = self.words.hashes[place] == hashes
-        known = ~token & (self.known[memory] == hashes)
-        old, new = np.flatnonzero(known), np.flatnonzero(~token & ~known)
+        rest, text = np.flatnonzero(~token), part.data.tobytes()
 
-        distinct, example, which = np.unique(hashes[new], return_index=True, return_inverse=True)
-        view = memoryview(part.data.tobytes())
-        found = [merged(bytes(view[a:b]), self.words.ranks) for a, b in zip(starts[new][example].tolist(), ends[new][example].tolist(), strict=True)]
-        lengths = np.fromiter(map(len, found), np.int64, len(found))
-        first, flat = np.cumsum(lengths) - lengths, np.fromiter(itertools.chain.from_iterable(found), np.uint32)
+        def merge(at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            found = [merged(text[a:b], self.words.ranks) for a, b in zip(starts[rest[at]].tolist(), ends[rest[at]].tolist(), strict=True)]
+            return np.fromiter(itertools.chain.from_iterable(found), np.uint32), np.fromiter(map(len, found), np.int64, len(found))
 
         sizes = np.ones(len(starts), np.int64)
-        sizes[old], sizes[new] = self.sizes[memory[old]], lengths[which]
+        found, sizes[rest] = self.memory(hashes[rest], merge)
         ids = np.repeat(self.words.ids[place], sizes)
-        ids[np.repeat(known, sizes)] = gathered(self.ids, memory[old] * REMEMBERED_IDS, sizes[old])
-        ids[np.repeat(~token & ~known, sizes)] = gathered(flat, first[which], sizes[new])
-        self._remember(distinct, memory[new][example], first, lengths, flat)
+        ids[np.repeat(~token, sizes)] = found
         return ids, np.cumsum(np.insert(sizes, 0, 0))[np.searchsorted(starts, part.bounds)]
 
-    def _remember(self, hashes: np.ndarray, memory: np.ndarray, first: np.ndarray, lengths: np.ndarray, flat: np.ndarray) -> None:
-        memory, kept = np.unique(memory, return_index=True)
-        short = lengths[kept] <= REMEMBERED_IDS
-        memory, kept = memory[short], kept[short]
-        self.known[memory], self.sizes[memory] = hashes[kept], lengths[kept]
-        for k in range(REMEMBERED_IDS):
-            more = lengths[kept] > k
-            self.ids[memory[more] * REMEMBERED_IDS + k] = flat[first[kept][more] + k]
-
 
 def _binary(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """Stretches of ``data`` as a binary column."""

@@ -20,6 +20,8 @@ from sparkwright.llm.tables import add_columns
 
 DIMENSIONS = 1 << 14
 UNKNOWN = "und"
+#: Texts whose n-grams are held at once.
+TEXTS = 128
 FOLDED = LOWER_ASCII.astype(np.uint32)
 
 
@@ -90,8 +92,8 @@ def identify_language(docs: DataFrame, model: Languages | None, keep: list[str]
     def predict(texts: pa.Array) -> list[pa.Array]:
         names, scores = [], [np.zeros(0)]
         for part in slices(texts, 1 << 20):
-            for first in range(0, len(part.bounds) - 1, 512):  # a slice of tiny texts has many rows
-                bounds = part.bounds[first : first + 513]
+            for first in range(0, len(part.bounds) - 1, TEXTS):  # a slice of tiny texts has many rows
+                bounds = part.bounds[first : first + TEXTS + 1]
                 if shared.value is None:
                     names += [UNKNOWN] * (len(bounds) - 1)
                     scores.append(np.zeros(len(bounds) - 1))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkwright.llm import bpe, decontamination, language, line_quality, near_duplicates, packing, quality_rules, repeats, resampling, tokens, toxicity, urls
-from sparkwright.llm.tables import fold, written
+from sparkwright.llm.tables import fold, labelled_sample, written
 from sparkwright.session import run_path
 from sparkwright.sources.tables import table_path
 
@@ -24,22 +24,22 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def _labelled(spark: SparkSession, data_dir: str, label: str) -> DataFrame:
+def _labelled(spark: SparkSession, data_dir: str, label: str, most: int) -> DataFrame:
     """Texts with a label, without the fold that is held out."""
-    labels = _table(spark, data_dir, "labels").select("doc_id", label).where(F.col(label).isNotNull())
-    return _table(spark, data_dir, "documents").select("doc_id", "text").join(labels, "doc_id").where(fold("doc_id", 5) != 0)
+    labels = _table(spark, data_dir, "labels").where(fold("doc_id", 5) != 0)
+    return labelled_sample(_table(spark, data_dir, "documents"), labels, label, most)
 
 
-def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def toxicity_scores(spark: SparkSession, data_dir: str, max_rows: int = 10_000) -> DataFrame:
     """Probability that each document is toxic; a fifth of the labels is held out."""
-    model = toxicity.learn_toxicity(_labelled(spark, data_dir, "toxic"))
+    model = toxicity.learn_toxicity(_labelled(spark, data_dir, "toxic", max_rows), max_rows)
     scored = toxicity.score_toxicity(_table(spark, data_dir, "documents"), model, ["doc_id"])
     return scored.select("doc_id", (fold("doc_id", 5) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 
-def line_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def line_quality_scores(spark: SparkSession, data_dir: str, max_rows: int = 4_000) -> DataFrame:
     """Share of good lines in each document; a fifth of the labels is held out."""
-    field = line_quality.learn_line_quality(_labelled(spark, data_dir, "quality"))
+    field = line_quality.learn_line_quality(_labelled(spark, data_dir, "quality", max_rows), max_rows)
     scored = line_quality.score_line_quality(_table(spark, data_dir, "documents"), field, ["doc_id"])
     return scored.select("doc_id", (fold("doc_id", 5) == 0).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
 

@@ -40,13 +40,14 @@ ANSWERS = "chunk int, bucket int, places binary, firsts binary, several binary"
 RESULT = "doc_id bigint, n_bytes bigint, n_removed bigint, spans array<struct<start:bigint,stop:bigint>>, kept binary"
 
 
-def remove_repeated_passages(docs: DataFrame, keep: list[str] | None = None, chunk_bytes: int = 4 << 20) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, keep: list[str] | None = None, chunk_bytes: int = 4 << 20, whole_characters: bool = False) -> DataFrame:
     """Cut every byte covered by a 50-byte string that also starts in a document of smaller id.
 
     ``docs`` needs ``doc_id`` and ``text``; ``keep`` names other columns to carry along (one named
     like a result column is replaced). The result has one row per input row: ``doc_id``, ``n_bytes`` of its UTF-8 text, ``n_removed``, the maximal removed
     ``spans`` and the ``kept`` bytes. A null text is empty. Texts under 50 bytes stay whole. Rows
-    of equal id never cut each other; a null id counts as larger than all others.
+    of equal id never cut each other; a null id counts as larger than all others. With
+    ``whole_characters`` a character goes only if all its bytes do, so what is kept is valid text.
 
     ``chunk_bytes`` is the text that one task holds at a time. Messages between chunks and hash
     ranges number (corpus / chunk_bytes) ** 2 / 4, so use some 128 MB for tens of terabytes.
@@ -67,7 +68,7 @@ def remove_repeated_passages(docs: DataFrame, keep: list[str] | None = None, chu
     known = texts.join(phrase_answers, "chunk", "left")
     windows = _gathered(known.mapInArrow(_window_lists(buckets), LISTS), "bucket", "lists")
     window_answers = _gathered(windows.mapInArrow(_settle, ANSWERS), "chunk", "window_answers")
-    return known.join(window_answers, "chunk", "left").mapInArrow(_cut(buckets), StructType([*result.fields, *placed.schema.fields[3:]]))
+    return known.join(window_answers, "chunk", "left").mapInArrow(_cut(buckets, whole_characters), StructType([*result.fields, *placed.schema.fields[3:]]))
 
 
 def _gathered(rows: DataFrame, key: str, name: str) -> DataFrame:
@@ -269,7 +270,7 @@ def read_answers(answers: pa.Scalar) -> Iterator[tuple[int, np.ndarray, np.ndarr
         yield x["bucket"].as_py(), places, from_planes(x["firsts"].as_buffer()).view(np.int64), several
 
 
-def _cut(buckets: int):
+def _cut(buckets: int, whole_characters: bool):
     def run(batches):
         for batch in batches:
             for packed, phrases, windows in zip(batch["rows"], batch["phrase_answers"], batch["window_answers"], strict=True):
@@ -288,16 +289,19 @@ def _cut(buckets: int):
                 in_part = np.searchsorted(p.part_ends, whole, "right")
                 for k, x in enumerate(p.parts):
                     phrase, window = whole[in_part == k], starts[part == k]
-                    yield _rows(x, ids, others, np.append(p.first[phrase], window), np.append(p.last[phrase], window) + WINDOW)
+                    yield _rows(x, ids, others, np.append(p.first[phrase], window), np.append(p.last[phrase], window) + WINDOW, whole_characters)
 
     return run
 
 
-def _rows(part: Slice, ids: np.ndarray, others: pa.Table, starts: np.ndarray, stops: np.ndarray) -> pa.RecordBatch:
+def _rows(part: Slice, ids: np.ndarray, others: pa.Table, starts: np.ndarray, stops: np.ndarray, whole_characters: bool) -> pa.RecordBatch:
     """What is left of the rows of a slice without the given stretches."""
     n, bounds = len(part.data), part.bounds
     depth = np.bincount(starts, minlength=n + 1) - np.bincount(stops, minlength=n + 1)
     gone = np.cumsum(depth)[:n] > 0
+    if whole_characters and n:
+        letters = np.flatnonzero((part.data & 0xC0) != 0x80)
+        gone = np.repeat(np.logical_and.reduceat(gone, letters), np.diff(np.append(letters, n)))
     padded = np.concatenate([[False], gone, [False]])
     begins, ends = padded[1:-1] & ~padded[:-2], padded[1:-1] & ~padded[2:]
     edges = bounds[(bounds > 0) & (bounds < n)]  # a span ends where its row ends

@@ -35,6 +35,7 @@ def add_columns(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *compute(batch.column(len(kept)))], names)
+        pa.default_memory_pool().release_unused()  # the worker may wait long for its next task
 
     return both.mapInArrow(run, StructType([*both.schema.fields[:-1], *new.fields]))
 
@@ -51,6 +52,20 @@ def text_sample(labelled: DataFrame, label: str, most: int) -> DataFrame:
     return chosen.distinct().orderBy(key, label).limit(most)
 
 
+def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, most: int) -> DataFrame:
+    """``text`` and ``label`` of an even sample, by a hash of the text, of at most ``most`` distinct labelled texts.
+
+    Documents and labels meet by ``doc_id``. Only ids and hashes are joined and sorted; the texts of the
+    chosen rows, whose number is bounded, are then read from where they lie.
+    """
+    key = F.xxhash64("text").alias("key")
+    hashed = docs.where("text is not null").select("doc_id", key).join(labels.select("doc_id", label).where(F.col(label).isNotNull()), "doc_id")
+    texts = hashed.groupBy("key", label).agg(F.min("doc_id").alias("doc_id"))
+    share = min(1.0, most / max(texts.count(), 1))
+    chosen = texts.where(F.pmod("key", F.lit(1 << 20)) < int(share * (1 << 20)) + 1).orderBy("key", label).limit(most)
+    return docs.select("doc_id", "text", key).join(F.broadcast(chosen), ["doc_id", "key"]).select("text", label)
+
+
 def fold(key: str, folds: int) -> Column:
     """A stable fold of each row: crc32 of the key as text, modulo ``folds``; null falls in fold 0."""
     return F.coalesce(F.crc32(F.col(key).cast("string").cast("binary")) % folds, F.lit(0))

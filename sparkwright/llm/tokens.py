@@ -22,7 +22,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sparkwright.llm.bytetext import U64, Slice, byte_class, prefix_sums, slices, stretch_hashes
+from sparkwright.llm.bytetext import Slice, byte_class, prefix_sums, slices, stretch_hashes
+from sparkwright.llm.idmemory import IdMemory, gathered
 
 BLOCK = 1 << 16
 ROW_IDS = 1 << 18
@@ -74,55 +75,35 @@ def _word_starts(part: Slice) -> np.ndarray:
 
 
 class WordEncoder:
-    """Ids of texts from those of their words; a word met before is looked up, up to ``most`` words.
+    """Ids of texts from those of their words; a worker remembers many words in bounded memory."""
 
-    When the table of words is full it starts afresh, so memory does not follow the vocabulary.
-    """
-
-    def __init__(self, model, most: int = 1_000_000):
-        self.model, self.most = model, most
+    def __init__(self, model, memory: IdMemory | None = None):
+        self.model, self.memory = model, memory or IdMemory()
         added = {token.content for token in model.get_added_tokens_decoder().values()}
         # every character of a byte-level token stands for one byte
         sizes = {i: len(token.encode()) if token in added else len(token) for token, i in model.get_vocab().items()}
         self.bytes = np.zeros(max(sizes, default=0) + 1, np.int64)
         self.bytes[list(sizes)] = list(sizes.values())
-        self._forget()
-
-    def _forget(self) -> None:
-        self.hashes, self.starts, self.lengths, self.ids = (np.zeros(0, t) for t in (np.uint64, np.int64, np.int64, np.uint32))
 
     def __call__(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For slices of the rows, the ids of all their texts and the bounds of each text."""
         for part in slices(texts):
             starts = _word_starts(part)
             ends = np.append(starts[1:], len(part.data))[: len(starts)]
-            hashes, first, word = np.unique(stretch_hashes(prefix_sums(part.data), starts, ends), return_index=True, return_inverse=True)
-            self._learn(part, hashes, starts[first], ends[first])
-            known = np.searchsorted(self.hashes, hashes)[word]
-            sizes = self.lengths[known]
-            stops = np.cumsum(np.insert(sizes, 0, 0))
-            at = np.repeat(self.starts[known] - stops[:-1], sizes) + np.arange(stops[-1])
-            yield self.ids[at], stops[np.searchsorted(starts, part.bounds)]
-
-    def _learn(self, part: Slice, hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> None:
-        if len(self.hashes) + len(hashes) > self.most:
-            self._forget()
-        place = np.searchsorted(self.hashes, hashes)
-        new = np.append(self.hashes, U64(0))[place] != hashes
-        place, hashes, starts, ends = place[new], hashes[new], starts[new], ends[new]
+            hashes = stretch_hashes(prefix_sums(part.data), starts, ends)
+            ids, sizes = self.memory(hashes, lambda at: self._encode(part, starts[at], ends[at]))
+            yield ids, np.cumsum(np.insert(sizes, 0, 0))[np.searchsorted(starts, part.bounds)]
+
+    def _encode(self, part: Slice, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         edge = np.isin(starts, part.bounds) | np.isin(ends, part.bounds)
         order = np.argsort(edge, kind="stable")  # words inside a text first
-        starts, ends, inner = starts[order], ends[order], len(edge) - int(edge.sum())
-        view = memoryview(np.ascontiguousarray(part.data))
-        words = [bytes(view[a:b]) for a, b in zip(starts.tolist(), ends.tolist(), strict=True)]
+        inner, text = len(edge) - int(edge.sum()), part.data.tobytes()
+        words = [text[a:b] for a, b in zip(starts[order].tolist(), ends[order].tolist(), strict=True)]
         found = [self._encode_joined(words[k : min(k + 2000, inner)]) for k in range(0, inner, 2000)]
         found.append(self._encode_apart(words[inner:]))
-        lengths = np.concatenate([x for _, x in found])
-        own, back = len(self.ids) + np.cumsum(lengths) - lengths, np.argsort(order)
-        self.hashes, self.starts, self.lengths = (
-            np.insert(old, place, x) for old, x in ((self.hashes, hashes), (self.starts, own[back]), (self.lengths, lengths[back]))
-        )
-        self.ids = np.concatenate([self.ids, *(x for x, _ in found)])
+        ids, lengths = (np.concatenate(x) for x in zip(*found, strict=True))
+        back = np.argsort(order)
+        return gathered(ids, (np.cumsum(lengths) - lengths)[back], lengths[back]), lengths[back]
 
     def _encode_joined(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Ids and number of ids of words that start with a blank, encoded as one text."""

@@ -175,17 +175,18 @@ def test_token_round_trip(spark, docs, rows, tmp_path):
     assert [x for x, _ in got] == sorted(x for x, _ in got) and sorted(got) == want
 
 
-@pytest.mark.parametrize("most", [1_000_000, 500])
-def test_words_encoded_once_give_the_ids_of_whole_texts(most):
+@pytest.mark.parametrize("bits", [20, 6])
+def test_words_encoded_once_give_the_ids_of_whole_texts(bits):
     import pyarrow as pa
     from tokenizers import Tokenizer
 
+    from sparkwright.llm.idmemory import IdMemory
     from sparkwright.llm.tokens import WordEncoder
 
     rng, model = random.Random(4), Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     pieces = [" ", "  ", "\n", "\t", "\u00a0", "\u2003", "a", "Bc", "é", "Ü", "×", "日", "'s", "12", ".", "!?", "<|endoftext|>", "the", "\x85", "\x1c", "e\u0301"]
     texts = ["".join(rng.choice(pieces) for _ in range(rng.randrange(30))) for _ in range(3000)] + [None]
-    encode, got = WordEncoder(model, most), []
+    encode, got = WordEncoder(model, IdMemory(bits)), []
     for part in (texts[:1000], texts[1000:]):
         for ids, bounds in encode(pa.array(part)):
             got += [ids[a:b].tolist() for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
@@ -309,3 +310,19 @@ def test_pipeline_keeps_documents_of_unknown_language(spark, docs):
     unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
     kept = corpus_pipeline.keep_known_languages(spark, unlabelled, "")
     assert kept.count() == docs.count() - 6 and kept.where("lang is not null").count() == 0
+
+
+def test_pipeline_keeps_characters_and_columns(spark, tmp_path):
+    """Two texts share a passage up to the first byte of a letter; made-up columns are named like results."""
+    import corpus_pipeline
+
+    passage = " ".join(_prose(random.Random(k), 1).strip() + str(k) for k in range(30))
+    rows = [(1, f"{passage} café one", "en", "a", 0, 7, "x", False), (2, f"something else {passage} cafè two", "en", "b", 0, 8, None, True)]
+    table = spark.createDataFrame(rows, "doc_id bigint, text string, lang string, source string, n_chars bigint, score int, kept string, n_words boolean")
+    spark.createDataFrame([(1, "no such passage anywhere")], "item_id int, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    for stage in (corpus_pipeline.keep_known_languages, corpus_pipeline.cut_repeated_passages, corpus_pipeline.drop_contaminated):
+        after = {r.doc_id: r for r in stage(spark, table, str(tmp_path)).collect()}
+        assert {k: (r.score, r.kept, r.n_words) for k, r in after.items()} == {1: (7, "x", False), 2: (8, None, True)}
+        assert after[1].text == rows[0][1]
+    cut = {r.doc_id: r.text for r in corpus_pipeline.cut_repeated_passages(spark, table, str(tmp_path)).collect()}
+    assert cut[2] == "something else è two"
