@@ -20,39 +20,57 @@ from sparkwright.llm.tables import written
 from sparkwright.sources.tables import table_path
 
 
+def set_aside(docs: DataFrame, *used: str) -> DataFrame:
+    """The columns ``used``, and all others as one struct that no operator's result can replace."""
+    others = [F.col(f"`{c}`") for c in docs.columns if c not in used]
+    return docs.select(*used, F.struct(F.lit(True).alias("__row"), *others).alias("__others"))
+
+
+def put_back(rows: DataFrame, docs: DataFrame, *used: str) -> DataFrame:
+    """The columns of ``docs`` again, those ``used`` as they are now."""
+    return rows.select(*[F.col(c) if c in used else F.col("__others").getField(c).alias(c) for c in docs.columns])
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents without a letter or text; fill in the language where none is given.
 
-    If no text has a language to learn from, the others stay without one.
+    If no text has a language to learn from, the others stay without one. Other columns and repeated
+    ids stay as they are.
     """
     model, lettered = learn_languages(docs), docs.where(F.col("text").rlike(r"\p{L}"))
     if model is None:
         return lettered
-    found = identify_language(lettered, model)
-    return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
+    found = identify_language(set_aside(lettered, "text", "lang"), model)
+    return put_back(found.withColumn("lang", F.coalesce("lang", "lang_pred")), docs, "text", "lang")
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document of smallest id of every near-duplicate class."""
+    """Keep the document of smallest id of every near-duplicate class.
+
+    Texts without words have no near duplicates. Ids must be unique: rows of an id that goes all go.
+    """
     others = near_duplicates(docs).where("doc_id <> class_id").select("doc_id")
     return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Cut passages that an earlier document holds; documents with nothing left go."""
-    cut = remove_repeated_passages(docs, [c for c in docs.columns if c not in ("doc_id", "text")])
-    text = F.col("kept").cast("string")
-    return cut.where("n_removed = 0 or n_removed < n_bytes").withColumn("text", text).withColumn("n_chars", F.length("text").cast("bigint")).select(*docs.columns)
+    """Cut passages that an earlier document holds; documents with nothing left go.
+
+    Only whole characters are cut. Null texts become empty; rows of equal id never cut each other.
+    """
+    cut = remove_repeated_passages(set_aside(docs, "doc_id", "text"), ["__others"], whole_characters=True)
+    cut = cut.where("n_removed = 0 or n_removed < n_bytes").withColumn("text", F.col("kept").cast("string")).withColumn("n_chars", F.length("text").cast("bigint"))
+    return put_back(cut, docs, "doc_id", "text", "n_chars")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents of which benchmark passages make up a twentieth or more."""
-    found = find_benchmark_passages(docs, spark.read.parquet(table_path(data_dir, "benchmark")))
-    return contamination(found).where("not contaminated").select(*docs.columns)
+    """Drop documents of which benchmark passages make up a twentieth or more; texts without words stay."""
+    found = find_benchmark_passages(set_aside(docs, "text"), spark.read.parquet(table_path(data_dir, "benchmark")))
+    return put_back(contamination(found).where("not contaminated"), docs, "text")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Place the remaining documents in training sequences."""
+    """Place the remaining documents in training sequences; an empty text takes its separator's place alone."""
     return pack_documents(packing_input(docs), SEQUENCE_BYTES)
 
 
