@@ -21,7 +21,7 @@ class IdMemory:
     memory never grows, and frequent pieces come back soon after they were lost.
     """
 
-    def __init__(self, bits: int = 18, most: int = 8):
+    def __init__(self, bits: int = 19, most: int = 8):
         self.bits, self.most = bits, most
         self.hashes, self.sizes = np.zeros(1 << bits, U64), np.zeros(1 << bits, np.uint8)
         self.ids = np.zeros(most << bits, np.uint32)

@@ -87,7 +87,7 @@ class WordEncoder:
 
     def __call__(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For slices of the rows, the ids of all their texts and the bounds of each text."""
-        for part in slices(texts):
+        for part in slices(texts, 1 << 19):
             starts = _word_starts(part)
             ends = np.append(starts[1:], len(part.data))[: len(starts)]
             hashes = stretch_hashes(prefix_sums(part.data), starts, ends)

@@ -175,7 +175,7 @@ def test_token_round_trip(spark, docs, rows, tmp_path):
     assert [x for x, _ in got] == sorted(x for x, _ in got) and sorted(got) == want
 
 
-@pytest.mark.parametrize("bits", [18, 6])
+@pytest.mark.parametrize("bits", [19, 6])
 def test_words_encoded_once_give_the_ids_of_whole_texts(bits):
     import pyarrow as pa
     from tokenizers import Tokenizer
