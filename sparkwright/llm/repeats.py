@@ -6,19 +6,23 @@ windows always lie in phrases of equal trigger, wherever they occur. This gives
 
 1. Parse: each chunk of documents lists its distinct phrases (the dictionary) with their first
    document.
-2. Order the dictionary of the whole corpus by trigger and phrase. A phrase that an earlier
+2. Bring the dictionary of the whole corpus together by trigger. A phrase that an earlier
    document holds is repeated as a whole; copies end here.
-3. Only where one trigger stands in different phrases, the phrases' suffixes are needed: their
-   windows are put in order (by hash, since only equality matters) to find each one's first
-   document.
+3. Only where one trigger stands in different phrases, their texts are needed, each once. Two suffix
+   orders decide what they share: the parse's suffixes, which begin at triggers, in alphabetical order, and
+   the dictionary's suffixes, which end before triggers, in order of their last, then second last letter
+   and so on. In the corpus's suffix array a window that starts ``a`` bytes before its trigger is one
+   interval of both orders, so its occurrences and their first document follow without comparing windows.
 4. Every chunk marks the bytes of windows first seen in an earlier document.
 
-Chunks and hash ranges are sized by bytes, and each chunk sends a phrase or window once however
-many of its documents hold it, so a passage that every document shares never gathers in one task.
+Chunks and hash ranges are sized by bytes, and each chunk sends a phrase once however many of its
+documents hold it, so a passage that every document shares never gathers in one task. Phrases of a
+trigger that stands in very many of them are sent as single windows, spread by their own hash.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -32,15 +36,23 @@ from sparkwright.llm.bytetext import U64, Slice, mixed, powers, prefix_sums, sli
 
 WINDOW = 50
 TRIGGER = 20
+#: Bytes that a window can reach before its trigger.
+BEFORE = WINDOW - TRIGGER
 LOW = U64(0xFFFFFFFF)
 NO_ID = np.iinfo(np.int64).max
 
-LISTS = "bucket int, chunk int, triggers binary, contents binary, docs binary"
-ANSWERS = "chunk int, bucket int, places binary, firsts binary, several binary"
+PHRASES = "bucket int, chunk int, triggers binary, contents binary, docs binary"
+PHRASE_ANSWERS = "chunk int, bucket int, places binary, firsts binary, crowds binary"
+TEXTS = "bucket int, chunk int, texts binary, lefts binary, rights binary, docs binary"
+TEXT_ANSWERS = "chunk int, bucket int, places binary, repeated binary"
+#: Whether a phrase's trigger stands in no other phrase, in some, or in very many.
+ALONE, SHARED, CROWDED = 0, 1, 2
 RESULT = "doc_id bigint, n_bytes bigint, n_removed bigint, spans array<struct<start:bigint,stop:bigint>>, kept binary"
 
 
-def remove_repeated_passages(docs: DataFrame, keep: list[str] | None = None, chunk_bytes: int = 4 << 20, whole_characters: bool = False) -> DataFrame:
+def remove_repeated_passages(
+    docs: DataFrame, keep: list[str] | None = None, chunk_bytes: int | None = None, whole_characters: bool = False, crowd: int = 10_000
+) -> DataFrame:
     """Cut every byte covered by a 50-byte string that also starts in a document of smaller id.
 
     ``docs`` needs ``doc_id`` and ``text``; ``keep`` names other columns to carry along (one named
@@ -49,10 +61,13 @@ def remove_repeated_passages(docs: DataFrame, keep: list[str] | None = None, chu
     of equal id never cut each other; a null id counts as larger than all others. With
     ``whole_characters`` a character goes only if all its bytes do, so what is kept is valid text.
 
-    ``chunk_bytes`` is the text that one task holds at a time. Messages between chunks and hash
-    ranges number (corpus / chunk_bytes) ** 2 / 4, so use some 128 MB for tens of terabytes.
+    ``chunk_bytes`` is the text that one task holds at a time; it needs some ten times that in memory.
+    Messages between chunks and hash ranges number (corpus / chunk_bytes) ** 2 / 4. By default chunks
+    grow with the square root of the corpus, from 4 MB at half a gigabyte to 128 MB at half a terabyte, so that
+    messages grow in proportion to it. Phrases are sent as single windows if more than ``crowd`` share a trigger.
     """
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    chunk_bytes = chunk_bytes or min(max(4 << 20, math.isqrt(total << 15)), 128 << 20)
     chunks, buckets = total // chunk_bytes + 1, total // (4 * chunk_bytes) + 1
     result = StructType.fromDDL(RESULT)
     others = [c for c in keep or [] if c not in result.names]
@@ -63,12 +78,13 @@ def remove_repeated_passages(docs: DataFrame, keep: list[str] | None = None, chu
         *[F.col(f"`{c}`") for c in others],
     )
     texts = _gathered(placed.mapInArrow(_pack, "chunk int, rows binary"), "chunk", "rows")
-    phrases = _gathered(texts.mapInArrow(_phrase_lists(buckets), LISTS), "bucket", "lists")
-    phrase_answers = _gathered(phrases.mapInArrow(_settle, ANSWERS), "chunk", "phrase_answers")
+    phrases = _gathered(texts.mapInArrow(_phrase_lists(buckets), PHRASES), "bucket", "lists")
+    phrase_answers = _gathered(phrases.mapInArrow(_settle_phrases(crowd), PHRASE_ANSWERS), "chunk", "phrase_answers")
     known = texts.join(phrase_answers, "chunk", "left")
-    windows = _gathered(known.mapInArrow(_window_lists(buckets), LISTS), "bucket", "lists")
-    window_answers = _gathered(windows.mapInArrow(_settle, ANSWERS), "chunk", "window_answers")
-    return known.join(window_answers, "chunk", "left").mapInArrow(_cut(buckets, whole_characters), StructType([*result.fields, *placed.schema.fields[3:]]))
+    unsettled = _gathered(known.mapInArrow(_text_lists(buckets), TEXTS), "bucket", "lists")
+    text_answers = _gathered(unsettled.mapInArrow(_settle_texts, TEXT_ANSWERS), "chunk", "text_answers")
+    schema = StructType([*result.fields, *placed.schema.fields[3:]])
+    return known.join(text_answers, "chunk", "left").mapInArrow(_cut(buckets, whole_characters), schema)
 
 
 def _gathered(rows: DataFrame, key: str, name: str) -> DataFrame:
@@ -116,58 +132,64 @@ def from_planes(data: bytes, width: int = 8) -> np.ndarray:
 
 
 class Phrases:
-    """The phrases of a chunk: trigger, content, row, and first and last window of each occurrence."""
+    """The phrases of a chunk: first and last window, trigger's place and row of each occurrence, and the distinct ones."""
 
     def __init__(self, ids: np.ndarray, texts: pa.Array, buckets: int):
-        self.ids, self.buckets = ids, buckets
+        self.buckets = buckets
         self.parts = list(slices(texts))
         found = [parse(part) for part in self.parts]
         self.part_ends = np.cumsum([len(x[0]) for x in found])
-        empty = [np.zeros(0, t) for t in (np.uint64, np.uint64, np.int64, np.int64, np.int64)]
-        triggers, contents, self.first, self.last, self.row = map(np.concatenate, zip(empty, *found, strict=True))
-        self.doc = ids[self.row]
+        empty = [np.zeros(0, t) for t in (np.uint64, np.uint64, np.int64, np.int64, np.int64, np.int64)]
+        triggers, contents, self.first, self.last, self.place, row = map(np.concatenate, zip(empty, *found, strict=True))
+        self.doc = ids[row]
         # rows ascend by id, so the first occurrence is that of the smallest id
-        self.contents, at, self.entry = np.unique(contents & U64((1 << 48) - 1) | triggers << U64(48), return_index=True, return_inverse=True)
-        self.contents = contents[at] & U64((1 << 48) - 1)
-        self.triggers, self.holder = triggers[at], self.doc[at]
-
-    def several(self) -> np.ndarray:
-        """Whether this chunk has the entry's trigger in another phrase too."""
-        _, group, sizes = np.unique(self.triggers, return_inverse=True, return_counts=True)
-        return sizes[group] > 1
+        self.contents, self.sample, self.entry = np.unique(contents & U64((1 << 48) - 1) | triggers << U64(48), return_index=True, return_inverse=True)
+        self.contents = contents[self.sample] & U64((1 << 48) - 1)
+        self.triggers, self.holder = triggers[self.sample], self.doc[self.sample]
 
     def answered(self, answers: pa.Scalar) -> tuple[np.ndarray, np.ndarray]:
-        """Per entry the first document of the corpus, and whether its windows must be compared."""
+        """Per distinct phrase its first document in the corpus, and how many phrases share its trigger."""
         places, bounds = listing(self.triggers, self.holder, self.contents, self.buckets)
-        firsts, several = self.holder.copy(), self.several()
-        for bucket, at, first, more in read_answers(answers):
-            entries = places[bounds[bucket] + at]
-            firsts[entries] = first
-            several[entries] |= more
-        return firsts, several
-
-    def open_windows(self, firsts: np.ndarray, several: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Part, start and document of the windows whose phrase can't tell whether they are repeated."""
-        chosen = np.flatnonzero(several[self.entry] & (self.doc == firsts[self.entry]))
+        firsts, crowds = self.holder.copy(), np.zeros(len(self.holder), np.uint8)
+        for x in answers.values if answers.is_valid else ():
+            entries = places[bounds[x["bucket"].as_py()] + np.frombuffer(x["places"].as_buffer(), np.uint32)]
+            firsts[entries] = from_planes(x["firsts"].as_buffer()).view(np.int64)
+            crowds[entries] = np.frombuffer(x["crowds"].as_buffer(), np.uint8)
+        return firsts, crowds
+
+    def windows(self, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The chosen occurrences, once for each of their windows, and the windows' starts."""
         counts = self.last[chosen] - self.first[chosen] + 1
         starts = np.repeat(self.first[chosen] - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
-        return np.repeat(np.searchsorted(self.part_ends, chosen, "right"), counts), starts, np.repeat(self.doc[chosen], counts)
-
-    def window_hashes(self, part: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        out = np.zeros(len(starts), np.uint64)
-        bounds = np.searchsorted(part, np.arange(len(self.parts) + 1))
+        return np.repeat(chosen, counts), starts
+
+    def unsettled(self, firsts: np.ndarray, crowds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Occurrence, first and last window of what must be compared: phrases first seen here, or single windows of them."""
+        here = self.holder == firsts
+        whole = self.sample[here & (crowds == SHARED)]
+        single, starts = self.windows(self.sample[here & (crowds == CROWDED)])
+        return np.append(whole, single), np.append(self.first[whole], starts), np.append(self.last[whole], starts)
+
+    def texts(self, occurrence: np.ndarray, first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The bytes around each trigger, zero outside the given windows, and how many lie before it and from it on."""
+        left, right = self.place[occurrence] - first, last + WINDOW - self.place[occurrence]
+        out = np.zeros((len(occurrence), BEFORE + WINDOW), np.uint8)
+        part = np.searchsorted(self.part_ends, occurrence, "right")
         for k, x in enumerate(self.parts):
-            at = slice(bounds[k], bounds[k + 1])
-            if bounds[k] < bounds[k + 1]:
-                out[at] = stretch_hashes(prefix_sums(x.data), starts[at], starts[at] + WINDOW)
-        return out
+            at = np.flatnonzero(part == k)
+            if len(at):
+                around = np.lib.stride_tricks.sliding_window_view(np.pad(x.data, (BEFORE, WINDOW)), BEFORE + WINDOW)
+                out[at] = around[self.place[occurrence[at]]]
+        column = np.arange(BEFORE + WINDOW, dtype=np.int8)
+        out[(column < (BEFORE - left).astype(np.int8)[:, None]) | (column >= (BEFORE + right).astype(np.int8)[:, None])] = 0
+        return out, left.astype(np.uint8), right.astype(np.uint8)
 
 
 def parse(part: Slice) -> tuple[np.ndarray, ...]:
-    """Trigger hash, phrase hash, first and last window start, and row of every phrase."""
+    """Trigger hash, phrase hash, first and last window start, trigger's place, and row of every phrase."""
     n = len(part.data)
     if n < WINDOW:
-        return np.zeros(0, U64), np.zeros(0, U64), *(np.zeros(0, np.int64) for _ in range(3))
+        return np.zeros(0, U64), np.zeros(0, U64), *(np.zeros(0, np.int64) for _ in range(4))
     sums = prefix_sums(part.data)
     rolling = mixed((sums[TRIGGER:] - sums[:-TRIGGER]) * powers(n + 1, -1)[: n - TRIGGER + 1])
     least, reach, span = (rolling & ~LOW) | np.arange(len(rolling), dtype=np.uint64), 1, WINDOW - TRIGGER + 1
@@ -183,7 +205,8 @@ def parse(part: Slice) -> tuple[np.ndarray, ...]:
     stops[:-1] &= change | ~whole[1:]
     first, last = np.flatnonzero(begins), np.flatnonzero(stops)
     row = np.searchsorted(part.bounds, first, "right") - 1 + part.first_row
-    return rolling[(least[first] & LOW).astype(np.int64)], stretch_hashes(sums, first, last + WINDOW), first, last, row
+    place = (least[first] & LOW).astype(np.int64)
+    return rolling[place], stretch_hashes(sums, first, last + WINDOW), first, last, place, row
 
 
 def listing(triggers: np.ndarray, docs: np.ndarray, contents: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
@@ -194,101 +217,163 @@ def listing(triggers: np.ndarray, docs: np.ndarray, contents: np.ndarray, bucket
     return order, np.searchsorted(bucket[order], np.arange(buckets + 1))
 
 
-def _lists(chunk: int, triggers: np.ndarray, docs: np.ndarray, contents: np.ndarray, buckets: int, width: int) -> pa.RecordBatch:
-    order, bounds = listing(triggers, docs, contents, buckets)
-    rows = []
-    for bucket in np.flatnonzero(np.diff(bounds)):
-        at = order[bounds[bucket] : bounds[bucket + 1]]
-        own = b"" if width == 8 else triggers[at].astype(np.uint32).tobytes()
-        rows.append({"bucket": int(bucket), "chunk": chunk, "triggers": own, "contents": to_planes(contents[at], width), "docs": to_planes(docs[at])})
-    schema = pa.schema([("bucket", pa.int32()), ("chunk", pa.int32()), *((c, pa.binary()) for c in ("triggers", "contents", "docs"))])
-    return pa.RecordBatch.from_pylist(rows, schema)
+def _batch(rows: list[dict], schema: str) -> pa.RecordBatch:
+    """Messages with two numbers, then binary columns."""
+    names = [x.split()[0] for x in schema.split(", ")]
+    return pa.RecordBatch.from_pylist(rows, pa.schema([(c, pa.int32() if k < 2 else pa.binary()) for k, c in enumerate(names)]))
 
 
 def _phrase_lists(buckets: int):
     def run(batches):
         for batch in batches:
             for chunk, packed in zip(batch["chunk"], batch["rows"], strict=True):
-                p = Phrases(*_unpack(packed)[:2], buckets)
-                yield _lists(chunk.as_py(), p.triggers, p.holder, p.contents, buckets, 6)
+                p, rows = Phrases(*_unpack(packed)[:2], buckets), []
+                order, bounds = listing(p.triggers, p.holder, p.contents, buckets)
+                for bucket in np.flatnonzero(np.diff(bounds)):
+                    at = order[bounds[bucket] : bounds[bucket + 1]]
+                    triggers = p.triggers[at].astype(np.uint32).tobytes()
+                    rows.append({"bucket": int(bucket), "chunk": chunk.as_py(), "triggers": triggers, "contents": to_planes(p.contents[at], 6), "docs": to_planes(p.holder[at])})
+                yield _batch(rows, PHRASES)
 
     return run
 
 
-def _window_lists(buckets: int):
+def _settle_phrases(crowd: int):
+    """Tell every chunk, for its phrases of a hash range, their first documents and which share a trigger."""
+
     def run(batches):
         for batch in batches:
-            for chunk, packed, answers in zip(batch["chunk"], batch["rows"], batch["phrase_answers"], strict=True):
-                p = Phrases(*_unpack(packed)[:2], buckets)
-                part, starts, docs = p.open_windows(*p.answered(answers))
-                hashes, at = np.unique(p.window_hashes(part, starts), return_index=True)
-                # stable: parts and rows ascend by id, so the first of equals has the smallest id
-                yield _lists(chunk.as_py(), hashes, docs[at], hashes, buckets, 8)
+            for bucket, lists in zip(batch["bucket"], batch["lists"], strict=True):
+                parts = [[x["chunk"].as_py(), *(x[c].as_buffer() for c in ("triggers", "contents", "docs"))] for x in lists.values]
+                sizes = [len(x[3]) // 8 for x in parts]
+                triggers = np.concatenate([np.frombuffer(x[1], np.uint32) for x in parts])
+                order = np.argsort(triggers, kind="stable")
+                same = np.diff(triggers[order]) == 0
+                order = order[np.append(same, False) | np.insert(same, 0, False)]
+                contents = np.concatenate([from_planes(x[2], 6) for x in parts])[order]
+                docs = np.concatenate([from_planes(x[3]) for x in parts]).view(np.int64)[order]
+                chunk = np.repeat([x[0] for x in parts], sizes)[order]
+                place = np.concatenate([np.arange(n) for n in sizes])[order]
+                yield _phrase_answers(bucket.as_py(), triggers[order], contents, docs, chunk, place, crowd)
 
     return run
 
 
-def _settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Tell every chunk, for its entries of a hash range, what the other chunks change."""
-    for batch in batches:
-        for bucket, lists in zip(batch["bucket"], batch["lists"], strict=True):
-            parts = [[x["chunk"].as_py(), *(x[c].as_buffer() for c in ("triggers", "contents", "docs"))] for x in lists.values]
-            sizes = [len(x[3]) // 8 for x in parts]
-            contents = np.concatenate([from_planes(x[2], len(x[2]) // n) for x, n in zip(parts, sizes, strict=True)])
-            triggers = np.concatenate([np.frombuffer(x[1], np.uint32) for x in parts]) if len(parts[0][1]) else contents.astype(np.uint32)
-            order = np.argsort(triggers, kind="stable")
-            same = np.diff(triggers[order]) == 0
-            order = order[np.append(same, False) | np.insert(same, 0, False)]
-            docs = np.concatenate([from_planes(x[3]) for x in parts]).view(np.int64)[order]
-            chunk = np.repeat([x[0] for x in parts], sizes)[order]
-            place = np.concatenate([np.arange(n) for n in sizes])[order]
-            yield _answers(bucket.as_py(), triggers[order], contents[order], docs, chunk, place)
-
-
-def _answers(bucket: int, triggers, contents, docs, chunk, place) -> pa.RecordBatch:
+def _phrase_answers(bucket: int, triggers, contents, docs, chunk, place, crowd: int) -> pa.RecordBatch:
     rows = []
     if len(triggers):
         order = np.lexsort((docs, contents, triggers))
         triggers, contents, docs, chunk, place = (x[order] for x in (triggers, contents, docs, chunk, place))
         new_trigger = np.insert(np.diff(triggers) != 0, 0, True)
         new_content = new_trigger | np.insert(np.diff(contents) != 0, 0, True)
-        several = (np.add.reduceat(new_content, np.flatnonzero(new_trigger), dtype=np.int64) > 1)[np.cumsum(new_trigger) - 1]
+        phrases = np.add.reduceat(new_content, np.flatnonzero(new_trigger), dtype=np.int64)[np.cumsum(new_trigger) - 1]
+        crowds = np.where(phrases > crowd, CROWDED, np.where(phrases > 1, SHARED, ALONE)).astype(np.uint8)
         firsts = docs[new_content][np.cumsum(new_content) - 1]
-        told = np.flatnonzero(several | (firsts < docs))
-        told = told[np.argsort(chunk[told], kind="stable")]
-        keys, bounds = np.unique(chunk[told], return_index=True)
-        for key, at in zip(keys, np.split(told, bounds[1:]), strict=True) if len(keys) else ():
-            rows.append({"chunk": int(key), "bucket": bucket, "places": place[at].astype(np.uint32).tobytes(), "firsts": to_planes(firsts[at]), "several": np.packbits(several[at]).tobytes()})
-    schema = pa.schema([("chunk", pa.int32()), ("bucket", pa.int32()), *((c, pa.binary()) for c in ("places", "firsts", "several"))])
-    return pa.RecordBatch.from_pylist(rows, schema)
+        for key, at in _by_chunk(chunk, np.flatnonzero((crowds > ALONE) | (firsts < docs))):
+            rows.append({"chunk": key, "bucket": bucket, "places": place[at].astype(np.uint32).tobytes(), "firsts": to_planes(firsts[at]), "crowds": crowds[at].tobytes()})
+    return _batch(rows, PHRASE_ANSWERS)
+
+
+def _by_chunk(chunk: np.ndarray, told: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    told = told[np.argsort(chunk[told], kind="stable")]
+    keys, bounds = np.unique(chunk[told], return_index=True)
+    return zip(keys.tolist(), np.split(told, bounds[1:]), strict=True) if len(keys) else iter(())
+
 
+def _text_listing(p: Phrases, occurrence: np.ndarray, texts: np.ndarray, single: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The listing of unsettled texts: phrases by trigger, single windows by their own hash."""
+    keys = p.triggers[p.entry[occurrence]]
+    keys[single] = mixed((texts[single].view(np.uint64) * powers(texts.shape[1] // 8)).sum(axis=1, dtype=np.uint64))
+    return listing(keys, p.doc[occurrence], np.arange(len(keys)), p.buckets)
 
-def read_answers(answers: pa.Scalar) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
-    for x in answers.values if answers.is_valid else ():
-        places = np.frombuffer(x["places"].as_buffer(), np.uint32)
-        several = np.unpackbits(np.frombuffer(x["several"].as_buffer(), np.uint8), count=len(places)).astype(bool)
-        yield x["bucket"].as_py(), places, from_planes(x["firsts"].as_buffer()).view(np.int64), several
+
+def _text_lists(buckets: int):
+    def run(batches):
+        for batch in batches:
+            for chunk, packed, answers in zip(batch["chunk"], batch["rows"], batch["phrase_answers"], strict=True):
+                p, rows = Phrases(*_unpack(packed)[:2], buckets), []
+                firsts, crowds = p.answered(answers)
+                occurrence, *windows = p.unsettled(firsts, crowds)
+                texts, left, right = p.texts(occurrence, *windows)
+                order, bounds = _text_listing(p, occurrence, texts, crowds[p.entry[occurrence]] == CROWDED)
+                for bucket in np.flatnonzero(np.diff(bounds)):
+                    at = order[bounds[bucket] : bounds[bucket + 1]]
+                    sides = {"lefts": left[at].tobytes(), "rights": right[at].tobytes()}
+                    rows.append({"bucket": int(bucket), "chunk": chunk.as_py(), "texts": texts[at].tobytes(), **sides, "docs": to_planes(p.doc[occurrence[at]])})
+                yield _batch(rows, TEXTS)
+
+    return run
+
+
+def _settle_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Tell every chunk which windows of its texts an earlier document holds."""
+    for batch in batches:
+        for bucket, lists in zip(batch["bucket"], batch["lists"], strict=True):
+            column = lambda name: [np.frombuffer(x[name].as_buffer(), np.uint8) for x in lists.values]
+            lefts = column("lefts")
+            docs = np.concatenate([from_planes(x) for x in column("docs")]).view(np.int64)
+            repeated = repeated_windows(np.concatenate(column("texts")).reshape(len(docs), -1), np.concatenate(lefts), np.concatenate(column("rights")), docs)
+            chunk = np.repeat([x["chunk"].as_py() for x in lists.values], [len(x) for x in lefts])
+            place = np.concatenate([np.arange(len(x), dtype=np.uint32) for x in lefts])
+            told = _by_chunk(chunk, np.flatnonzero(repeated))
+            yield _batch([{"chunk": key, "bucket": bucket.as_py(), "places": place[at].tobytes(), "repeated": repeated[at].tobytes()} for key, at in told], TEXT_ANSWERS)
+
+
+def suffix_order(suffixes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The alphabetical order of the rows, and how many bytes each one in it shares with the one before."""
+    n, width = suffixes.shape
+    words = np.zeros((n, -(-width // 8) * 8), np.uint8)
+    words[:, :width] = suffixes
+    order = np.lexsort(words.view(">u8").T[::-1].astype(np.uint64))
+    differs = suffixes[order[1:]] != suffixes[order[:-1]]
+    return order, np.append(0, np.where(differs.any(axis=1), differs.argmax(axis=1), width))
+
+
+def repeated_windows(texts: np.ndarray, left: np.ndarray, right: np.ndarray, docs: np.ndarray) -> np.ndarray:
+    """Bit ``a`` of each text: a text of an earlier document has its window that starts ``a`` bytes before the trigger.
+
+    The texts are aligned at their triggers, with ``left`` bytes before and ``right`` bytes from there on.
+    """
+    by_doc = np.argsort(docs, kind="stable")
+    texts, left, right, docs = texts[by_doc], left[by_doc], right[by_doc], docs[by_doc]
+    phrase_order, phrase_shared = suffix_order(texts[:, BEFORE - 1 :: -1])
+    parse_order, parse_shared = suffix_order(texts[:, BEFORE:])
+    ending, following = np.zeros((2, len(docs)), np.int64)
+    found = np.zeros(len(docs), np.uint32)
+    for a in range(BEFORE + 1):
+        at = np.flatnonzero((left >= a) & (right >= WINDOW - a))
+        ending[phrase_order] = np.cumsum(phrase_shared < a)
+        following[parse_order] = np.cumsum(parse_shared < WINDOW - a)
+        # texts ascend by document, so the first of equals is of the earliest
+        _, first, window = np.unique(ending[at] * (len(docs) + 1) + following[at], return_index=True, return_inverse=True)
+        found[at] |= (docs[at[first]][window] < docs[at]).astype(np.uint32) << np.uint32(a)
+    out = np.zeros_like(found)
+    out[by_doc] = found
+    return out
 
 
 def _cut(buckets: int, whole_characters: bool):
     def run(batches):
         for batch in batches:
-            for packed, phrases, windows in zip(batch["rows"], batch["phrase_answers"], batch["window_answers"], strict=True):
+            for packed, phrases, answers in zip(batch["rows"], batch["phrase_answers"], batch["text_answers"], strict=True):
                 ids, texts, others = _unpack(packed)
                 p = Phrases(ids, texts, buckets)
-                firsts, several = p.answered(phrases)
-                part, starts, docs = p.open_windows(firsts, several)
-                hashes, at, entry = np.unique(p.window_hashes(part, starts), return_index=True, return_inverse=True)
-                places, bounds = listing(hashes, docs[at], hashes, buckets)
-                seen = docs[at].copy()
-                for bucket, where, first, _ in read_answers(windows):
-                    seen[places[bounds[bucket] + where]] = first
-                again = seen[entry] < docs
-                part, starts = part[again], starts[again]
-                whole = np.flatnonzero(firsts[p.entry] < p.doc)
-                in_part = np.searchsorted(p.part_ends, whole, "right")
+                firsts, crowds = p.answered(phrases)
+                repeated = np.zeros(len(firsts), np.uint32)
+                if answers.is_valid:
+                    occurrence, *windows = p.unsettled(firsts, crowds)
+                    places, bounds = _text_listing(p, occurrence, p.texts(occurrence, *windows)[0], crowds[p.entry[occurrence]] == CROWDED)
+                    for x in answers.values:
+                        at = places[bounds[x["bucket"].as_py()] + np.frombuffer(x["places"].as_buffer(), np.uint32)]
+                        np.bitwise_or.at(repeated, p.entry[occurrence[at]], np.frombuffer(x["repeated"].as_buffer(), np.uint32))
+                later = firsts[p.entry] < p.doc
+                whole = np.flatnonzero(later)
+                some, starts = p.windows(np.flatnonzero(~later & (repeated[p.entry] > 0)))
+                again = repeated[p.entry[some]] >> (p.place[some] - starts).astype(np.uint32) & np.uint32(1) > 0
+                some, starts = some[again], starts[again]
+                whole_part, some_part = (np.searchsorted(p.part_ends, x, "right") for x in (whole, some))
                 for k, x in enumerate(p.parts):
-                    phrase, window = whole[in_part == k], starts[part == k]
+                    phrase, window = whole[whole_part == k], starts[some_part == k]
                     yield _rows(x, ids, others, np.append(p.first[phrase], window), np.append(p.last[phrase], window) + WINDOW, whole_characters)
 
     return run

@@ -58,9 +58,10 @@ def _words(text):
     return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
 
 
-def test_repeated_passages_match_brute_force(docs, rows):
+@pytest.mark.parametrize("crowd", [0, 2, 10_000])
+def test_repeated_passages_match_brute_force(docs, rows, crowd):
     got = defaultdict(list)
-    for r in remove_repeated_passages(docs, ["source", "kept"], chunk_bytes=5000).collect():
+    for r in remove_repeated_passages(docs, ["source", "kept"], chunk_bytes=5000, crowd=crowd).collect():
         got[r.doc_id].append((r.n_bytes, r.n_removed, len(r.spans), bytes(r.kept)))
     first: dict[bytes, float] = {}
     order = lambda r: float("inf") if r[0] is None else r[0]
