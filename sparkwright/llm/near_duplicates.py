@@ -17,13 +17,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkwright.llm.bytetext import FOLDED_VALUES, U64, WORD_BYTES, column_bytes, mixed, powers, prefix_sums, runs, slices, stretch_hashes, window_hashes
-from sparkwright.llm.components import components
 from sparkwright.llm.tables import add_columns, written
+from sparkwright.operators.groups import connected, with_group_value
 
 SHINGLE = 5
 BANDS, BAND_ROWS = 20, 4
 #: Texts, and bytes of their shingles, that a task compares at once, and the columns of one matrix product.
 BLOCK_TEXTS, BLOCK_BYTES, BLOCK_COLUMNS = 256, 8 << 20, 4096
+#: Parts that the copies of a text are dealt into.
+COPY_PARTS = 64
 UNSEEN = np.iinfo(np.uint64).max
 
 
@@ -106,15 +108,18 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, keep: Sequence[str
     of_text = buckets.groupBy("text_key").agg(F.collect_list(F.struct("bucket", "blocks")).alias("buckets"))
     sets = written(described.select("text_key", "shingles").dropDuplicates(["text_key"]).join(of_text, "text_key"), "sets")
 
-    classes = components(written(_linked(_random_blocks(sets), similarity), "links"))
+    classes = connected(written(_linked(_random_blocks(sets), similarity), "links"))
     of_large = sets.where(F.exists("buckets", lambda b: b.blocks > 1)).select("text_key", "shingles")
     rest = written(_linked(_outsiders_with_all(buckets, classes).join(of_large, "text_key"), similarity), "links")
-    classes = components(rest.unionByName(classes.select(F.col("node").alias("a"), F.col("component").alias("b"))))
-
-    labelled = described.select("doc_id", "text_key", *keep).join(classes, F.col("text_key") == F.col("node"), "left")
-    labelled = labelled.select("doc_id", "text_key", *keep, F.coalesce("component", "text_key").alias("class"))
-    smallest = labelled.where("class is not null").groupBy("class").agg(F.min("doc_id").alias("smallest"))
-    return labelled.join(smallest, "class", "left").select("doc_id", F.coalesce("smallest", "doc_id").alias("class_id"), "text_key", *keep)
+    classes = connected(rest.unionByName(classes.select(F.col("node").alias("a"), F.col("component").alias("b"))))
+
+    texts = described.where("text_key is not null").groupBy("text_key").agg(F.min("doc_id").alias("first"))
+    texts = texts.join(classes.withColumnRenamed("node", "text_key"), "text_key", "left").withColumn("component", F.coalesce("component", "text_key"))
+    texts = with_group_value(texts, "component", "text_key", "smallest", F.min("first"), F.min).select("text_key", "smallest")
+    # a text may have very many copies, which are dealt into parts to meet it
+    copies = described.select("doc_id", "text_key", *keep, F.pmod(F.xxhash64("doc_id"), F.lit(COPY_PARTS)).alias("__part"))
+    met = copies.where("text_key is not null").select("text_key", "__part").distinct().join(texts, "text_key")
+    return copies.join(met, ["text_key", "__part"], "left").select("doc_id", F.coalesce("smallest", "doc_id").alias("class_id"), "text_key", *keep)
 
 
 def _blocks(n: Column, size: Column) -> Column:

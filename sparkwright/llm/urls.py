@@ -9,7 +9,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sparkwright.llm.tables import written
+from sparkwright.llm.tables import text_sample, written
 
 FEATURES = ["url_length", "host_length", "depth", "digit_ratio", "entropy", "n_parameters", "host_labels", "suffix_length", "suffix_pages", "suffix_blocked", "hyphens", "path_length"]
 
@@ -37,18 +37,20 @@ def matching_rule(rules: dict[str, str]) -> tuple[Column, Column]:
 
 
 def suffix_statistics(judged: DataFrame) -> DataFrame:
-    """For every last label of a ``host``: its pages, and the smoothed share blocked of those with a ``verdict``."""
+    """For every last label of a ``host``: its pages, those with a ``verdict``, and the blocked ones of these."""
     blocked = (F.col("verdict") == "block").cast("double")
-    share = (F.coalesce(F.sum(blocked), F.lit(0.0)) + 1) / (F.count(blocked) + 2)
     suffix = F.substring_index("host", ".", -1).alias("__suffix")
-    return judged.groupBy(suffix).agg(F.count("*").cast("double").alias("suffix_pages"), share.alias("suffix_blocked"))
+    return judged.groupBy(suffix).agg(F.count("*").cast("double").alias("suffix_pages"), F.count(blocked).alias("__judged"), F.coalesce(F.sum(blocked), F.lit(0.0)).alias("__blocked"))
 
 
-def lexical_features(pages: DataFrame, suffixes: DataFrame) -> DataFrame:
+def lexical_features(pages: DataFrame, suffixes: DataFrame, own_label: str | None = None) -> DataFrame:
     """``pages`` with the numbers that the trees look at; a null url counts as empty.
 
-    ``suffixes`` are the ``suffix_statistics`` of all pages.
+    ``suffixes`` are the ``suffix_statistics`` of all pages. Rows to learn from name the column of their own
+    label, which is then left out of their suffix's smoothed share of blocked urls.
     """
+    own, known = (F.col(own_label), 1) if own_label else (F.lit(0.0), 0)
+    blocked = (F.greatest(F.col("__blocked") - own, F.lit(0.0)) + 1) / (F.col("__judged") - known + 2)
     url = F.coalesce("url", F.lit(""))
     size = F.greatest(F.length(url), F.lit(1))
     letters = F.filter(F.split(url, ""), lambda c: c != "")
@@ -67,21 +69,20 @@ def lexical_features(pages: DataFrame, suffixes: DataFrame) -> DataFrame:
         "hyphens": count("-"),
         "path_length": F.length("path").cast("double"),
         "__suffix": F.substring_index("host", ".", -1),
-    }).join(suffixes, "__suffix", "left").drop("__suffix")
+    }).join(suffixes, "__suffix", "left").withColumn("suffix_blocked", blocked).drop("__suffix", "__judged", "__blocked")
 
 
 def learn_urls(labelled: DataFrame, suffixes: DataFrame, max_rows: int = 20_000, trees: int = 10, depth: int = 4) -> PipelineModel | None:
-    """Boosted trees learnt from ``url`` and ``blocked`` (1.0 or 0.0) of at most ``max_rows`` rows.
+    """Boosted trees learnt from ``url`` and ``blocked`` (1.0 or 0.0) of at most ``max_rows`` distinct urls.
 
     Above that number an even sample by a hash of the url is used. None without both labels.
     """
-    counts = labelled.agg(F.count("blocked"), F.min("blocked"), F.max("blocked")).first()
-    if counts[1] == counts[2]:
+    counts = labelled.agg(F.min("blocked"), F.max("blocked")).first()
+    if counts[0] == counts[1]:
         return None
-    share = min(1.0, max_rows / counts[0])
-    sample = labelled.where(F.col("blocked").isNotNull() & (F.pmod(F.xxhash64("url"), F.lit(1 << 20)) < int(share * (1 << 20))))
+    sample = text_sample(labelled.where("blocked is not null").withColumnRenamed("url", "text"), "blocked", max_rows).withColumnRenamed("text", "url")
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
-    rows = assembler.transform(lexical_features(url_parts(sample), suffixes)).select("features", "blocked").coalesce(2)
+    rows = assembler.transform(lexical_features(url_parts(sample), suffixes, "blocked")).select("features", "blocked")
     return PipelineModel([assembler, GBTClassifier(labelCol="blocked", maxIter=trees, maxDepth=depth, seed=1).fit(rows)])
 
 
@@ -90,17 +91,19 @@ def filter_urls(pages: DataFrame, rules: dict[str, str], **learning) -> DataFram
 
     The longest fitting rule decides. The urls it decides also train the trees, which judge all
     others: blocked from a probability of 0.5 on. If the rules never both allow and block, other
-    urls are allowed. Columns of ``pages`` with the name of a new column are replaced.
+    urls are allowed. Columns of ``pages`` with the name of one of these are replaced; all others stay.
     """
     rule, verdict = matching_rule(rules)
-    judged = url_parts(pages).withColumns({"rule": rule, "verdict": verdict})
+    new = ["host", "path", "rule", "verdict"]
+    others = [c for c in pages.columns if c not in ("url", "block_score", *new)]
+    judged = url_parts(pages.select("url", F.struct(F.lit(True).alias("__row"), *[F.col(f"`{c}`") for c in others]).alias("__page"))).withColumns({"rule": rule, "verdict": verdict})
     labelled = judged.where("rule is not null").select("url", (F.col("verdict") == "block").cast("double").alias("blocked"))
     suffixes = written(suffix_statistics(judged), "suffixes")
     model = learn_urls(labelled, suffixes, **learning)
-    carried = [*dict.fromkeys([*pages.columns, "host", "path", "rule", "verdict"])]
     if model is None:
-        return judged.select(*carried).withColumn("block_score", F.lit(0.0)).withColumn("verdict", F.coalesce("verdict", F.lit("allow")))
-    scored = model.transform(lexical_features(judged.drop(*FEATURES, "features", "rawPrediction", "probability", "prediction"), suffixes))
-    kept = [c for c in carried if c in judged.columns and c != "block_score"]
-    scored = scored.select(*[c for c in kept if c in scored.columns], vector_to_array("probability")[1].alias("block_score"))
-    return scored.withColumn("verdict", F.coalesce("verdict", F.when(F.col("block_score") >= 0.5, "block").otherwise("allow")))
+        scored = judged.withColumn("block_score", F.lit(0.0))
+    else:
+        scored = model.transform(lexical_features(judged, suffixes)).withColumn("block_score", vector_to_array("probability")[1])
+    guessed = F.when(F.col("block_score") >= 0.5, "block").otherwise("allow")
+    carried = [F.col("__page").getField(c).alias(c) if c in others else F.col(c) for c in pages.columns if c not in ("block_score", *new)]
+    return scored.withColumn("verdict", F.coalesce("verdict", guessed)).select(*carried, *new, "block_score")

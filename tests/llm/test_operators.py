@@ -12,11 +12,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from sparkwright.llm.components import components
 from sparkwright.llm.decontamination import find_benchmark_passages
 from sparkwright.llm.language import identify_language, learn_languages
 from sparkwright.llm.line_quality import learn_line_quality, score_line_quality
-from sparkwright.llm.near_duplicates import near_duplicates
+from sparkwright.llm.near_duplicates import dart_minhash, near_duplicates
 from sparkwright.llm.packing import pack_documents
 from sparkwright.llm.quality_rules import quality_rules
 from sparkwright.llm.queries import packed_sequences
@@ -24,6 +23,7 @@ from sparkwright.llm.repeats import remove_repeated_passages
 from sparkwright.llm.tokens import read_tokens, write_tokens
 from sparkwright.llm.toxicity import learn_toxicity, score_toxicity
 from sparkwright.llm.urls import filter_urls
+from sparkwright.operators.groups import connected
 
 SCHEMA = "doc_id bigint, text string, source string, lang string, kept string, score string, spans string"
 WORDS = [a + b for a in ("ka", "lo", "mi", "ru", "te") for b in ("na", "so", "vi", "pé", "du", "ß")]
@@ -113,7 +113,7 @@ def test_near_duplicate_classes_match_brute_force(spark, rows, block_texts, monk
 
 def test_components_of_a_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(100, 140)] + [(1, i) for i in range(2, 50)] + [(7, 7)]
-    got = {r.node: r.component for r in components(spark.createDataFrame(links, "a bigint, b bigint")).collect()}
+    got = {r.node: r.component for r in connected(spark.createDataFrame(links, "a bigint, b bigint")).collect()}
     assert got == {i: 100 for i in range(100, 141)} | {i: 1 for i in range(1, 50)}
 
 
@@ -229,6 +229,7 @@ def test_url_rules_and_trees(spark):
     urls = ["http://a.com/x/1", "https://WWW.A.com/x/1?q=1", "http://b.a.com/x/", "http://a.com/y#x", "http://xa.com/x/", "http://a.com", "http://a.org/x/", "no url", None, ""]
     pages = spark.createDataFrame([(i, u, "clash") for i, u in enumerate(urls)], "page_id int, url string, depth string")
     got = {r.page_id: r for r in filter_urls(pages, rules).collect()}
+    assert {r.depth for r in got.values()} == {"clash"}
     assert [got[i].rule for i in range(10)] == ["a.com/x/", "www.a.com/x/", "a.com/x/", "com/", "com/", None, None, None, None, None]
     assert (got[1].host, got[1].path, got[3].path, got[5].path, got[7].host, got[8].host) == ("www.a.com", "/x/1", "/y", "", "", "")
     assert all(r.verdict in ("allow", "block") for r in got.values())
@@ -327,3 +328,22 @@ def test_pipeline_keeps_characters_and_columns(spark, tmp_path):
         assert after[1].text == rows[0][1]
     cut = {r.doc_id: r.text for r in corpus_pipeline.cut_repeated_passages(spark, table, str(tmp_path)).collect()}
     assert cut[2] == "something else è two"
+
+
+def test_signatures_agree_as_often_as_weighted_sets_overlap():
+    rng = np.random.default_rng(8)
+    elements = rng.integers(0, 1 << 63, 300, dtype=np.uint64)
+    a, b = rng.uniform(0, 4, (2, 300)) * (rng.uniform(size=(2, 300)) < 0.9)
+    b = np.where(rng.uniform(size=300) < 0.7, a, b)
+    row = np.repeat([0, 1], 300)
+    signature = dart_minhash(row, np.tile(elements, 2), np.append(a, b), 2, 4096)
+    assert abs((signature[0] == signature[1]).mean() - np.minimum(a, b).sum() / np.maximum(a, b).sum()) < 0.03
+
+
+def test_languages_learn_from_a_bounded_number_of_tiny_texts(spark):
+    # Texts made up for the test: two letters of one alphabet and a number.
+    rows = [(f"{letters} {i}", lang) for i in range(3000) for letters, lang in (("ab", "x"), ("жы", "y"))]
+    model = learn_languages(spark.createDataFrame(rows, "text string, lang string"), per_language=40)
+    docs = spark.createDataFrame([(1, "ab 7777"), (2, "жы 7777")], "doc_id int, text string")
+    assert {r.doc_id: r.lang_pred for r in identify_language(docs, model).collect()} == {1: "x", 2: "y"}
+    assert model.landmarks.shape[1] <= 80
