@@ -17,6 +17,7 @@ from sparkwright.operators.metrics import accuracy, confusion_counts
 from sparkwright.operators.models import SEED, assemble, cached
 from sparkwright.operators.profile import correlate_with, describe_columns
 from sparkwright.operators.ranking import ranked
+from sparkwright.operators.segments import better_groups, trait_groups
 from sparkwright.plans.outputs import write_summary, write_table
 from sparkwright.session import run_path
 from sparkwright.sources.ingest import accepted, land
@@ -49,6 +50,8 @@ N_COMPONENTS = 3
 #: What is known of a prospect before the call; how long the call takes is not.
 BEFORE_CALL = [n for n, _ in BANK_FIELDS if n not in ("duration", "outcome")]
 HASHED_FEATURES = 1 << 12
+#: What a target group may be described by.
+TRAITS = ["job", "marital", "education", "has_default", "housing", "loan", "contact", "month", "poutcome"]
 
 
 def classify_bank_lines(lines: DataFrame) -> DataFrame:
@@ -236,3 +239,14 @@ def bank_call_list(spark: SparkSession, data_dir: str) -> DataFrame:
     report = listed.groupBy("tenth").agg(F.count(F.lit(1)).alias("n"), F.sum("outcome_flag").cast("bigint").alias("responders"))
     write_table(report, run_path(spark, "bank", "call_list_tenths"))
     return listed
+
+
+def bank_target_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of prospects with up to three common traits that respond better than every broader group.
+
+    The groups' counts are written once, since sizes and comparisons both read them.
+    """
+    groups = trait_groups(_rows(spark, data_dir), TRAITS, ~F.col("outcome").eqNullSafe("no"))
+    groups = spark.read.parquet(write_table(groups, run_path(spark, "bank", "trait_groups")))
+    rate = (F.col("positives") / F.col("n")).alias("rate")
+    return better_groups(groups).select(F.concat_ws(";", "traits").alias("traits"), "n", F.col("positives").alias("responders"), rate)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from sparkwright.functions.numeric import DECIMAL_PATTERN
-from sparkwright.plans.bank import BANK_FIELDS, BANK_HEADER, ENCODED
+from sparkwright.plans.bank import BANK_FIELDS, BANK_HEADER, ENCODED, TRAITS
 
 
 def _field(i, name, kind):
@@ -69,3 +69,25 @@ WITH {BANK_ROWS_CTE}
 SELECT job, COUNT(*) AS n, CAST(row_number() OVER (ORDER BY COUNT(*) DESC, job) - 1 AS DOUBLE) AS job_index
 FROM bank_rows WHERE job IS NOT NULL GROUP BY job
 """
+
+_TRAITS = " UNION ALL ".join(f"SELECT line_id, {i} AS pos, '{c}=' || {c} AS trait FROM bank_rows" for i, c in enumerate(TRAITS))
+
+BANK_TARGET_GROUPS_SQL = f"""
+WITH {BANK_ROWS_CTE},
+own AS ({_TRAITS}),
+chosen AS (
+  SELECT line_id, []::VARCHAR[] AS t FROM bank_rows
+  UNION ALL SELECT line_id, [trait] FROM own
+  UNION ALL SELECT a.line_id, [a.trait, b.trait] FROM own a JOIN own b ON a.line_id = b.line_id AND a.pos < b.pos
+  UNION ALL SELECT a.line_id, [a.trait, b.trait, c.trait] FROM own a JOIN own b ON a.line_id = b.line_id AND a.pos < b.pos
+    JOIN own c ON a.line_id = c.line_id AND b.pos < c.pos
+),
+large AS (
+  SELECT t, count(*) AS n, count(*) FILTER (WHERE outcome_flag = 1) AS responders
+  FROM chosen JOIN bank_encode USING (line_id) GROUP BY t HAVING 100 * count(*) >= (SELECT count(*) FROM bank_rows)
+)
+SELECT array_to_string(g.t, ';') AS traits, n, responders, responders / n AS rate FROM large g
+WHERE len(t) > 0 AND NOT EXISTS (
+  SELECT 1 FROM large s WHERE len(s.t) < len(g.t) AND list_has_all(g.t, s.t) AND s.responders * g.n >= g.responders * s.n
+)
+"""

@@ -12,20 +12,28 @@ import posixpath
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, Row, SparkSession
 
 LOG = "version bigint, folder string"
 
 
-def _newest(spark: SparkSession, path: str) -> tuple[int, str | None]:
+def log_entries(spark: SparkSession, path: str, schema: str) -> list[Row]:
+    """The entries in the log of what is kept at ``path``; none before the first one."""
     try:
-        entry = spark.read.schema(LOG).json(posixpath.join(path, "log")).agg(F.max(F.struct("version", "folder")).alias("newest")).first().newest
+        return spark.read.schema(schema).json(posixpath.join(path, "log")).collect()
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
-        entry = None
-    return (entry.version, entry.folder) if entry else (0, None)
+        return []
+
+
+def log_entry(spark: SparkSession, path: str, rows: list[tuple], schema: str) -> None:
+    """Add ``rows`` to the log in one file, so all of them appear at once."""
+    spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").json(posixpath.join(path, "log"))
+
+
+def _newest(spark: SparkSession, path: str) -> tuple[int, str | None]:
+    return max(((entry.version, entry.folder) for entry in log_entries(spark, path, LOG)), default=(0, None))
 
 
 def current_version(spark: SparkSession, path: str) -> DataFrame | None:
@@ -39,5 +47,5 @@ def publish_version(rows: DataFrame, path: str) -> DataFrame:
     spark, version = rows.sparkSession, _newest(rows.sparkSession, path)[0] + 1
     folder = f"version-{version:08d}-{uuid.uuid4().hex[:8]}"
     rows.write.parquet(posixpath.join(path, folder))
-    spark.createDataFrame([(version, folder)], LOG).coalesce(1).write.mode("append").json(posixpath.join(path, "log"))
+    log_entry(spark, path, [(version, folder)], LOG)
     return spark.read.schema(rows.schema).parquet(posixpath.join(path, folder))

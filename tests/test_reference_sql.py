@@ -18,7 +18,7 @@ from tests.conftest import assert_same_rows, data_root, duck
 MODULES = [
     "sparkwright.plans.credit", "sparkwright.plans.bank", "sparkwright.plans.sms", "sparkwright.plans.cars",
     "sparkwright.plans.mpg", "sparkwright.plans.flowers", "sparkwright.plans.staff",
-    "sparkwright.plans.ratings", "sparkwright.plans.feed", "sparkwright.streaming.feed",
+    "sparkwright.plans.reserves", "sparkwright.plans.nightly", "sparkwright.plans.ratings", "sparkwright.plans.feed", "sparkwright.streaming.feed",
 ]
 
 
