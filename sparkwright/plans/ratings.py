@@ -8,17 +8,19 @@ into blocks and exchanges factors between them each iteration.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
+import posixpath
+from collections.abc import Iterator, Sequence
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.recommendation import ALS, ALSModel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkwright.operators.models import SEED, cached
-from sparkwright.plans.outputs import write_summary
+from sparkwright.plans.outputs import write_summary, write_table
 from sparkwright.session import run_path
 from sparkwright.sources.tables import read_table
 
@@ -27,32 +29,40 @@ MAX_ITER = 5
 REG_PARAM = 0.1
 #: Items whose factors a task holds at once, and users it scores with them in one matrix product.
 ITEM_BLOCK, USER_BLOCK = 1 << 16, 128
+#: Ranks and regularisations that the backtest compares.
+SETTINGS = [(RANK, REG_PARAM), (RANK, 0.3), (4, 0.2), (2, 0.1), (2, 0.2)]
+#: Hundredths of the observations: those below the first number fit the compared models, those up to the second judge them.
+COMPARED, HELD_OUT = 64, 80
+
+
+def mean_ratings(ratings: DataFrame) -> DataFrame:
+    """One row per ``user_id`` and ``item_id``: the mean of its non-null ratings."""
+    return ratings.where(F.col("rating").isNotNull()).groupBy("user_id", "item_id").agg(F.avg("rating").alias("rating"))
 
 
 def observations(ratings: DataFrame) -> DataFrame:
-    """One observation per (user, item): the mean of its non-null ratings. Ids in the
-    ratings source are below 2^31 and are narrowed to the int ids ALS works with."""
-    rated = ratings.where(F.col("rating").isNotNull())
-    return rated.groupBy("user_id", "item_id").agg(F.avg("rating").alias("rating")).select(
+    """Mean ratings for a fit. Ids in the ratings source are below 2^31 and are narrowed to the
+    int ids ALS works with."""
+    return mean_ratings(ratings).select(
         F.col("user_id").cast("int").alias("user"),
         F.col("item_id").cast("int").alias("item"),
         F.col("rating").cast("float").alias("rating"),
     )
 
 
-def factor_model(blocks: int) -> ALS:
+def factor_model(blocks: int, rank: int = RANK, reg_param: float = REG_PARAM) -> ALS:
     """ALS over ``blocks`` blocks of users and as many of items: the most tasks that can work at once."""
     return ALS(
-        rank=RANK, maxIter=MAX_ITER, regParam=REG_PARAM, implicitPrefs=False, seed=SEED,
+        rank=rank, maxIter=MAX_ITER, regParam=reg_param, implicitPrefs=False, seed=SEED,
         userCol="user", itemCol="item", ratingCol="rating", coldStartStrategy="nan",
         numUserBlocks=blocks, numItemBlocks=blocks,
     )
 
 
-def fit_factors(obs: DataFrame, blocks: int | None = None) -> ALSModel:
+def fit_factors(obs: DataFrame, blocks: int | None = None, rank: int = RANK, reg_param: float = REG_PARAM) -> ALSModel:
     """Fit the factors; ``blocks`` defaults to the session's number of shuffle partitions."""
     blocks = blocks or int(obs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return factor_model(blocks).fit(obs)
+    return factor_model(blocks, rank, reg_param).fit(obs)
 
 
 def fit_saved_model(spark: SparkSession, data_dir: str) -> tuple[ALSModel, str]:
@@ -165,3 +175,49 @@ def item_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten items that each user has not rated and would probably rate highest."""
     model, _ = fit_saved_model(spark, data_dir)
     return recommend(model, read_table(spark, data_dir, "ratings"))
+
+
+def share_bucket() -> Column:
+    """Bucket 0 to 99 of a user and item, by the first 8 hexadecimal digits of the MD5 of both ids."""
+    head = F.substring(F.md5(F.concat_ws(",", "user_id", "item_id")), 1, 8)
+    return F.conv(head, 16, 10).cast("bigint") % 100
+
+
+def backtest(ratings: DataFrame, path: str, settings: Sequence[tuple[int, float]] = tuple(SETTINGS)) -> DataFrame:
+    """``user_id, item_id, rating, prediction`` of the held-out observations, by the best of ``settings``.
+
+    Each setting is fitted on a part of the other observations and judged on their rest; the one of smallest
+    error is fitted again on all of them. Users and items without any of these have a null prediction. The
+    errors, the chosen model and the predictions are kept below ``path``.
+    """
+    spark, out = ratings.sparkSession, lambda name: posixpath.join(path, name)
+    rows = spark.read.parquet(write_table(mean_ratings(ratings).withColumn("bucket", share_bucket()), out("observations")))
+    framed = rows.select("*", F.col("user_id").cast("int").alias("user"), F.col("item_id").cast("int").alias("item"))
+    as_seen = lambda low, high: framed.where(F.col("bucket").between(low, high - 1))
+    square = F.pow(F.col("prediction") - F.col("rating"), 2)
+    prediction = F.when(~F.isnan("prediction"), F.col("prediction").cast("double")).alias("prediction")
+    scored = lambda model, part: model.transform(part).select("user_id", "item_id", "rating", prediction)
+    learned, compared = as_seen(0, HELD_OUT), as_seen(0, COMPARED)
+    predictions, errors = as_seen(HELD_OUT, 100).select("user_id", "item_id", "rating", F.lit(None).cast("double").alias("prediction")), []
+    with cached(compared):
+        if not compared.isEmpty():
+            for rank, reg_param in settings:
+                model = fit_factors(compared, rank=rank, reg_param=reg_param)
+                errors.append((rank, reg_param, scored(model, as_seen(COMPARED, HELD_OUT)).agg(F.sqrt(F.avg(square))).first()[0]))
+    write_table(spark.createDataFrame(errors, "rank int, reg_param double, rmse double").coalesce(1), out("settings"))
+    if not learned.isEmpty():
+        rank, reg_param, _ = min(errors or [(*settings[0], None)], key=lambda e: math.inf if e[2] is None else e[2])
+        with cached(learned):
+            model = fit_factors(learned, rank=rank, reg_param=reg_param)
+        model.write().overwrite().save(out("model"))
+        predictions = scored(model, as_seen(HELD_OUT, 100))
+    return spark.read.parquet(write_table(predictions, out("predictions")))
+
+
+def recommendation_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ratings that the recommendation model has not seen beside its predictions; their error is recorded."""
+    found = backtest(read_table(spark, data_dir, "ratings"), run_path(spark, "ratings", "backtest"))
+    known = found.where("prediction is not null")
+    error = known.agg(F.sqrt(F.avg(F.pow(F.col("prediction") - F.col("rating"), 2))).alias("rmse"), F.stddev_samp("rating").alias("rating_sd"), F.count(F.lit(1)).alias("n")).first()
+    write_summary(spark, "recommendation_backtest", error.asDict())
+    return found
