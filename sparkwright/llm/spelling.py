@@ -19,7 +19,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparkwright.llm.bytetext import prefix_sums, slices, stretch_hashes
@@ -69,16 +69,20 @@ def _prefix_hashes(words: pa.Array) -> list[pa.Array]:
 def _trie_paths(words: DataFrame, least_depth: int) -> DataFrame:
     """Each word's nodes (``word``, ``position``, ``node``) in the trie it belongs to, from ``least_depth`` letters on.
 
-    Only nodes where words part or end are kept. The last bit of a node tells words read forwards (0)
-    from those read backwards (1).
+    Only nodes where words part or end are kept, each with the position of the one ``before`` it and with the
+    next one (``child``) and its position (``end``). The last bit of a node tells words read forwards (0) from
+    those read backwards (1).
     """
     both = words.select("word", F.lit(0).alias("side")).unionByName(words.select(F.reverse("word").alias("word"), F.lit(1).alias("side")))
     steps = add_columns(both, "word", _prefix_hashes, "hashes array<bigint>").select("word", "side", F.posexplode("hashes").alias("before", "hash"))
     steps = steps.select("word", (F.col("before") + 1).alias("position"), F.col("hash").bitwiseAND(-2).bitwiseOR(F.col("side")).alias("node"))
     steps = written(steps.where(F.col("position") >= least_depth), "prefixes")
-    following = F.expr("substring(word, position + 1, 1)")  # empty where the word ends
+    following = F.ascii(F.expr("substring(word, position + 1, 1)"))  # the next letter's code point, 0 where the word ends
     nodes = steps.groupBy("node").agg(F.min(following).alias("least"), F.max(following).alias("greatest"))
-    return written(steps.join(nodes.where("least = '' or least <> greatest").select("node"), "node").select("word", "position", "node"), "paths")
+    kept = steps.join(nodes.where("least = 0 or least <> greatest").select("node"), "node")
+    along = Window.partitionBy("word", F.col("node").bitwiseAND(1)).orderBy("position")
+    beside = [F.lag("position").over(along).alias("before"), F.lead("node").over(along).alias("child"), F.lead("position").over(along).alias("end")]
+    return written(kept.select("word", "position", "node", *beside), "paths")
 
 
 def near_words(words: DataFrame, least_letters: int = 7) -> DataFrame:
@@ -88,17 +92,14 @@ def near_words(words: DataFrame, least_letters: int = 7) -> DataFrame:
     """
     paths = _trie_paths(words, least_letters // 2)
     length, backwards = F.length("word"), F.col("node").bitwiseAND(1)
-    after = Window.partitionBy("word", backwards).orderBy("position")
-    edges = paths.withColumn("child", F.lead("node").over(after)).withColumn("end", F.lead("position").over(after)).where("child is not null")
-    edges = edges.groupBy("node", "child").agg(
-        F.first(F.expr("substring(word, position + 1, end - position)")).alias("label"), F.max(F.col("end") == length).alias("is_word")
-    )
+    label = F.expr("substring(word, position + 1, end - position)").alias("label")  # the same for all words on the edge
+    edges = paths.where("child is not null").groupBy("node", "child", label).agg(F.max(F.col("end") == length).alias("is_word"))
     letters = edges.groupBy(F.col("node").alias("child")).agg(F.array_join(F.collect_set(F.substring("label", 1, 1)), "").alias("letters"))
     edges = written(edges.join(letters, "child", "left").withColumn("letters", F.coalesce("letters", F.lit(""))), "edges")
 
     half = F.when(backwards == 0, F.floor(length / 2)).otherwise(length - F.floor(length / 2))
-    entries = paths.where(F.col("position") >= half).groupBy("word", backwards.alias("side")).agg(F.min(F.struct("position", "node")).alias("entry"))
-    walks = written(entries.select("word", "entry.position", "entry.node", F.lit(0).alias("edits")), "walks")
+    entries = paths.where((F.col("position") >= half) & (F.coalesce("before", F.lit(0)) < half))
+    walks = written(entries.select("word", "position", "node", F.lit(0).alias("edits")), "walks")
     levels = [walks]
     while True:
         open_walks = levels[-1].where((F.col("edits") == 0) | (F.col("position") < length))
@@ -125,16 +126,19 @@ def _next_level(walks: DataFrame, edges: DataFrame) -> DataFrame:
     at_node = walks.join(edges, "node").withColumn("rest", F.expr("substring(word, position + 1)"))
     size, unspent = F.length("label"), (F.col("edits") == 0) & (F.col("rest") != "") & ~F.col("rest").startswith(F.substring("label", 1, 1))
     without_first = F.expr("substring(rest, 2)")
+
+    def goes_on(letters: Column) -> Column:
+        following = F.substring("rest", letters + 1, F.lit(1))
+        return F.when(following == "", F.col("is_word")).otherwise(F.col("letters").contains(following))
+
     moves = [
-        (F.col("rest").startswith(F.col("label")), size, F.col("edits")),
-        (unspent & without_first.startswith(F.expr("substring(label, 2)")), size, F.lit(1)),
-        (unspent & without_first.startswith(F.col("label")), size + 1, F.lit(1)),
+        (F.col("rest").startswith(F.col("label")) & ((F.col("edits") == 0) | goes_on(size)), size, F.col("edits")),
+        (unspent & without_first.startswith(F.expr("substring(label, 2)")) & goes_on(size), size, F.lit(1)),
+        (unspent & without_first.startswith(F.col("label")) & goes_on(size + 1), size + 1, F.lit(1)),
     ]
+    at_node = at_node.where(reduce(Column.__or__, [test for test, _, _ in moves]))  # most edges lead nowhere
     steps = F.array_compact(F.array(*[F.when(test, F.struct((F.col("position") + n).alias("position"), e.alias("edits"))) for test, n, e in moves]))
-    moved = at_node.select("word", F.col("child").alias("node"), "is_word", "letters", F.inline(steps))
-    following = F.expr("substring(word, position + 1, 1)")
-    open_end = F.when(following == "", F.col("is_word")).otherwise(F.col("letters").contains(following))
-    return moved.where((F.col("edits") == 0) | open_end).select("word", "position", "node", "edits")
+    return at_node.select("word", F.col("child").alias("node"), F.inline(steps)).select("word", "position", "node", "edits")
 
 
 def spelling_variants(docs: DataFrame, least_letters: int = 7, least_count: int = 2, ratio: int = 10) -> DataFrame:
