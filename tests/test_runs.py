@@ -37,7 +37,7 @@ def test_kmeans_reports_when_it_has_not_converged(spark):
         kmeans_until_stable(points, "features", 5, max_iter=1)
 
 
-def test_factor_blocks_reach_the_estimator():
+def test_factor_blocks_reach_the_estimator(spark):
     model = ratings.factor_model(37)
     assert (model.getNumUserBlocks(), model.getNumItemBlocks()) == (37, 37)
 
