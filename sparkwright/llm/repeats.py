@@ -62,12 +62,12 @@ def remove_repeated_passages(
     ``whole_characters`` a character goes only if all its bytes do, so what is kept is valid text.
 
     ``chunk_bytes`` is the text that one task holds at a time; it needs some ten times that in memory.
-    Messages between chunks and hash ranges number (corpus / chunk_bytes) ** 2 / 4. By default chunks
-    grow with the square root of the corpus, from 4 MB at half a gigabyte to 128 MB at half a terabyte, so that
-    messages grow in proportion to it. Phrases are sent as single windows if more than ``crowd`` share a trigger.
+    Messages between chunks and hash ranges number (corpus / chunk_bytes) ** 2 / 4. By default chunks have
+    2 MB up to 8 GB of text and then grow with its square root, to 23 MB at a terabyte, so that messages keep
+    2 kB or more. Phrases are sent as single windows if more than ``crowd`` share a trigger.
     """
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    chunk_bytes = chunk_bytes or min(max(4 << 20, math.isqrt(total << 15)), 128 << 20)
+    chunk_bytes = chunk_bytes or chunk_size(total)
     chunks, buckets = total // chunk_bytes + 1, total // (4 * chunk_bytes) + 1
     result = StructType.fromDDL(RESULT)
     others = [c for c in keep or [] if c not in result.names]
@@ -87,6 +87,11 @@ def remove_repeated_passages(
     return known.join(text_answers, "chunk", "left").mapInArrow(_cut(buckets, whole_characters), schema)
 
 
+def chunk_size(total: int) -> int:
+    """Bytes of text that a task holds at a time, for ``total`` bytes in all."""
+    return max(2 << 20, math.isqrt(total << 9))
+
+
 def _gathered(rows: DataFrame, key: str, name: str) -> DataFrame:
     """One row per key with the list of its other columns."""
     others = [c for c in rows.columns if c != key]

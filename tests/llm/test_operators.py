@@ -20,7 +20,7 @@ from sparkwright.llm.near_duplicates import dart_minhash, near_duplicates
 from sparkwright.llm.packing import pack_documents
 from sparkwright.llm.quality_rules import quality_rules
 from sparkwright.llm.queries import packed_sequences
-from sparkwright.llm.repeats import remove_repeated_passages
+from sparkwright.llm.repeats import chunk_size, remove_repeated_passages
 from sparkwright.llm.tokens import read_tokens, write_tokens
 from sparkwright.llm.toxicity import learn_toxicity, score_toxicity
 from sparkwright.llm.urls import filter_urls
@@ -81,6 +81,11 @@ def test_repeated_passages_match_brute_force(docs, rows, crowd):
     assert {k: sorted(v) for k, v in got.items()} == {k: sorted(v) for k, v in want.items()}
 
 
+def test_text_held_by_a_task_hardly_grows_with_the_corpus():
+    assert chunk_size(10 << 30) < 3 << 20
+    assert chunk_size(1 << 40) < 32 << 20
+
+
 def _near_copies(rng):
     """A base text and copies of it with ever more words changed: many pairs lie on both sides of 0.8."""
     base = _prose(rng, 150).split()
@@ -178,8 +183,7 @@ def test_token_round_trip(spark, docs, rows, tmp_path):
 
 @pytest.mark.parametrize("bits", [19, 6])
 def test_words_encoded_once_give_the_ids_of_whole_texts(bits):
-    import pyarrow as pa
-    from tokenizers import Tokenizer
+        from tokenizers import Tokenizer
 
     from sparkwright.llm.idmemory import IdMemory
     from sparkwright.llm.tokens import WordEncoder
