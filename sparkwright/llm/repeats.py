@@ -17,7 +17,8 @@ windows always lie in phrases of equal trigger, wherever they occur. This gives
 
 Chunks and hash ranges are sized by bytes, and each chunk sends a phrase once however many of its
 documents hold it, so a passage that every document shares never gathers in one task. Phrases of a
-trigger that stands in very many of them are sent as single windows, spread by their own hash.
+trigger that stands in very many of them are sent as two halves, each spread by the longer stretch that
+all its windows hold: a frequent word or two no longer brings them together.
 """
 
 from __future__ import annotations
@@ -38,6 +39,9 @@ WINDOW = 50
 TRIGGER = 20
 #: Bytes that a window can reach before its trigger.
 BEFORE = WINDOW - TRIGGER
+#: Windows of half a phrase, by how far they start before the trigger, and the bytes that all of them hold.
+HALF = 16
+CORE = WINDOW - HALF + 1
 LOW = U64(0xFFFFFFFF)
 NO_ID = np.iinfo(np.int64).max
 
@@ -64,7 +68,7 @@ def remove_repeated_passages(
     ``chunk_bytes`` is the text that one task holds at a time; it needs some ten times that in memory.
     Messages between chunks and hash ranges number (corpus / chunk_bytes) ** 2 / 4. By default chunks have
     2 MB up to 8 GB of text and then grow with its square root, to 23 MB at a terabyte, so that messages keep
-    2 kB or more. Phrases are sent as single windows if more than ``crowd`` share a trigger.
+    2 kB or more. Phrases are sent as halves if more than ``crowd`` share a trigger.
     """
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     chunk_bytes = chunk_bytes or chunk_size(total)
@@ -169,11 +173,14 @@ class Phrases:
         return np.repeat(chosen, counts), starts
 
     def unsettled(self, firsts: np.ndarray, crowds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Occurrence, first and last window of what must be compared: phrases first seen here, or single windows of them."""
+        """Occurrence, first and last window of what must be compared: phrases first seen here, or halves of them."""
         here = self.holder == firsts
-        whole = self.sample[here & (crowds == SHARED)]
-        single, starts = self.windows(self.sample[here & (crowds == CROWDED)])
-        return np.append(whole, single), np.append(self.first[whole], starts), np.append(self.last[whole], starts)
+        whole, crowded = self.sample[here & (crowds == SHARED)], self.sample[here & (crowds == CROWDED)]
+        middle = self.place[crowded] - HALF  # the last window of the far half
+        far, near = self.first[crowded] <= middle, self.last[crowded] > middle
+        first = [self.first[whole], self.first[crowded][far], np.maximum(self.first[crowded], middle + 1)[near]]
+        last = [self.last[whole], np.minimum(self.last[crowded], middle)[far], self.last[crowded][near]]
+        return np.concatenate([whole, crowded[far], crowded[near]]), np.concatenate(first), np.concatenate(last)
 
     def texts(self, occurrence: np.ndarray, first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The bytes around each trigger, zero outside the given windows, and how many lie before it and from it on."""
@@ -285,10 +292,14 @@ def _by_chunk(chunk: np.ndarray, told: np.ndarray) -> Iterator[tuple[int, np.nda
     return zip(keys.tolist(), np.split(told, bounds[1:]), strict=True) if len(keys) else iter(())
 
 
-def _text_listing(p: Phrases, occurrence: np.ndarray, texts: np.ndarray, single: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The listing of unsettled texts: phrases by trigger, single windows by their own hash."""
+def _text_listing(p: Phrases, occurrence: np.ndarray, texts: np.ndarray, left: np.ndarray, crowded: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The listing of unsettled texts: phrases by trigger, halves of crowded ones by the bytes that all their windows hold."""
     keys = p.triggers[p.entry[occurrence]]
-    keys[single] = mixed((texts[single].view(np.uint64) * powers(texts.shape[1] // 8)).sum(axis=1, dtype=np.uint64))
+    for half, begin in ((left < HALF, BEFORE), (left >= HALF, BEFORE - HALF)):
+        at = np.flatnonzero(crowded & half)
+        core = np.zeros((len(at), -(-CORE // 8) * 8), np.uint8)
+        core[:, :CORE] = texts[at, begin : begin + CORE]
+        keys[at] = mixed((core.view(np.uint64) * powers(core.shape[1] // 8)).sum(axis=1, dtype=np.uint64))
     return listing(keys, p.doc[occurrence], np.arange(len(keys)), p.buckets)
 
 
@@ -300,11 +311,11 @@ def _text_lists(buckets: int):
                 firsts, crowds = p.answered(answers)
                 occurrence, *windows = p.unsettled(firsts, crowds)
                 texts, left, right = p.texts(occurrence, *windows)
-                order, bounds = _text_listing(p, occurrence, texts, crowds[p.entry[occurrence]] == CROWDED)
+                order, bounds = _text_listing(p, occurrence, texts, left, crowds[p.entry[occurrence]] == CROWDED)
                 for bucket in np.flatnonzero(np.diff(bounds)):
                     at = order[bounds[bucket] : bounds[bucket + 1]]
                     sides = {"lefts": left[at].tobytes(), "rights": right[at].tobytes()}
-                    rows.append({"bucket": int(bucket), "chunk": chunk.as_py(), "texts": texts[at].tobytes(), **sides, "docs": to_planes(p.doc[occurrence[at]])})
+                    rows.append({"bucket": int(bucket), "chunk": chunk.as_py(), "texts": pa.compress(texts[at].tobytes(), "zstd", asbytes=True), **sides, "docs": to_planes(p.doc[occurrence[at]])})
                 yield _batch(rows, TEXTS)
 
     return run
@@ -317,7 +328,8 @@ def _settle_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             column = lambda name: [np.frombuffer(x[name].as_buffer(), np.uint8) for x in lists.values]
             lefts = column("lefts")
             docs = np.concatenate([from_planes(x) for x in column("docs")]).view(np.int64)
-            repeated = repeated_windows(np.concatenate(column("texts")).reshape(len(docs), -1), np.concatenate(lefts), np.concatenate(column("rights")), docs)
+            texts = [pa.decompress(x["texts"].as_buffer(), len(left) * (BEFORE + WINDOW), "zstd") for x, left in zip(lists.values, lefts, strict=True)]
+            repeated = repeated_windows(np.frombuffer(b"".join(texts), np.uint8).reshape(len(docs), -1), np.concatenate(lefts), np.concatenate(column("rights")), docs)
             chunk = np.repeat([x["chunk"].as_py() for x in lists.values], [len(x) for x in lefts])
             place = np.concatenate([np.arange(len(x), dtype=np.uint32) for x in lefts])
             told = _by_chunk(chunk, np.flatnonzero(repeated))
@@ -367,7 +379,7 @@ def _cut(buckets: int, whole_characters: bool):
                 repeated = np.zeros(len(firsts), np.uint32)
                 if answers.is_valid:
                     occurrence, *windows = p.unsettled(firsts, crowds)
-                    places, bounds = _text_listing(p, occurrence, p.texts(occurrence, *windows)[0], crowds[p.entry[occurrence]] == CROWDED)
+                    places, bounds = _text_listing(p, occurrence, *p.texts(occurrence, *windows)[:2], crowds[p.entry[occurrence]] == CROWDED)
                     for x in answers.values:
                         at = places[bounds[x["bucket"].as_py()] + np.frombuffer(x["places"].as_buffer(), np.uint32)]
                         np.bitwise_or.at(repeated, p.entry[occurrence[at]], np.frombuffer(x["repeated"].as_buffer(), np.uint32))

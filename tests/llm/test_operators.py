@@ -9,6 +9,7 @@ import re
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -20,7 +21,7 @@ from sparkwright.llm.near_duplicates import dart_minhash, near_duplicates
 from sparkwright.llm.packing import pack_documents
 from sparkwright.llm.quality_rules import quality_rules
 from sparkwright.llm.queries import packed_sequences
-from sparkwright.llm.repeats import chunk_size, remove_repeated_passages
+from sparkwright.llm.repeats import CROWDED, Phrases, chunk_size, remove_repeated_passages
 from sparkwright.llm.tokens import read_tokens, write_tokens
 from sparkwright.llm.toxicity import learn_toxicity, score_toxicity
 from sparkwright.llm.urls import filter_urls
@@ -81,6 +82,15 @@ def test_repeated_passages_match_brute_force(docs, rows, crowd):
     assert {k: sorted(v) for k, v in got.items()} == {k: sorted(v) for k, v in want.items()}
 
 
+def test_phrases_of_a_crowded_trigger_are_sent_at_most_twice():
+    text = " ".join(str(k * k) for k in range(3000))  # made up for the test
+    p = Phrases(np.array([1]), pa.array([text], pa.large_string()), 1)
+    occurrence, first, last = p.unsettled(p.holder, np.full(len(p.holder), CROWDED))
+    assert len(occurrence) <= 2 * len(p.holder)
+    sent = sorted(x for a, b in zip(first, last, strict=True) for x in range(a, b + 1))
+    assert sent == sorted(p.windows(p.sample)[1])
+
+
 def test_text_held_by_a_task_hardly_grows_with_the_corpus():
     assert chunk_size(10 << 30) < 3 << 20
     assert chunk_size(1 << 40) < 32 << 20
@@ -183,7 +193,8 @@ def test_token_round_trip(spark, docs, rows, tmp_path):
 
 @pytest.mark.parametrize("bits", [19, 6])
 def test_words_encoded_once_give_the_ids_of_whole_texts(bits):
-        from tokenizers import Tokenizer
+    import pyarrow as pa
+    from tokenizers import Tokenizer
 
     from sparkwright.llm.idmemory import IdMemory
     from sparkwright.llm.tokens import WordEncoder
