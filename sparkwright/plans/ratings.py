@@ -27,8 +27,10 @@ from sparkwright.sources.tables import read_table
 RANK = 10
 MAX_ITER = 5
 REG_PARAM = 0.1
-#: Items whose factors a task holds at once, and users it scores with them in one matrix product.
-ITEM_BLOCK, USER_BLOCK = 1 << 16, 128
+#: Items whose factors a task holds at once, and users and items of one matrix product.
+ITEM_BLOCK, USER_BLOCK, PIECE = 1 << 18, 1024, 2048
+#: Pairs of users and items that one task looks at: a few seconds of work.
+TASK_PAIRS = 1 << 30
 #: Ranks and regularisations that the backtest compares.
 SETTINGS = [(RANK, REG_PARAM), (RANK, 0.3), (4, 0.2), (2, 0.1), (2, 0.2)]
 #: Hundredths of the observations: those below the first number fit the compared models, those up to the second judge them.
@@ -112,32 +114,54 @@ def rating_sum(spark: SparkSession, data_dir: str) -> DataFrame:
 def best_items(users: np.ndarray, items: np.ndarray, rated: list[np.ndarray | None], top: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """User row, item row and score of the ``top`` best items of each user, ties to the earlier item.
 
-    ``rated`` gives the item rows to leave out. Users with fewer items left get fewer.
+    ``rated`` gives the item rows to leave out. Users with fewer items left get fewer. Items are taken from
+    the longest factors down. No score exceeds the product of both lengths, so a user is done once that is
+    less than the last of the best so far.
+    """
+    lengths = np.linalg.norm(items, axis=1)
+    order = np.argsort(-lengths, kind="stable")
+    place = np.empty(len(order), np.int64)
+    place[order] = np.arange(len(order))
+    out = [place[x] for x in rated if x is not None]
+    out_user = np.repeat([k for k, x in enumerate(rated) if x is not None], [len(x) for x in out]).astype(np.int64)
+    out = np.concatenate([np.zeros(0, np.int64), *out])
+    by_place = np.argsort(out)
+    out_user, out = out_user[by_place], out[by_place]
+    reach = np.linalg.norm(users, axis=1) * np.float32(1.0001)  # more than rounding can add
+    least = np.full(len(users), -np.inf, np.float32)
+    user, item, score = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.float32)
+    for first in range(0, len(order), PIECE):
+        rows, open_users = order[first : first + PIECE], np.flatnonzero(reach * lengths[order[first]] >= least)
+        if not len(open_users):
+            break
+        scores = users[open_users] @ items[rows].T
+        seen = slice(*np.searchsorted(out, [first, first + PIECE]))
+        at = np.searchsorted(open_users, out_user[seen])
+        known = np.append(open_users, -1)[at] == out_user[seen]
+        scores[at[known], out[seen][known] - first] = -np.inf
+        if not first and len(rows) > top:
+            least = -np.partition(-scores, top - 1, axis=1)[:, top - 1]
+        row, column = np.nonzero((scores >= least[open_users, None]) & (scores > -np.inf))
+        user, item, score = np.append(user, open_users[row]), np.append(item, rows[column]), np.append(score, scores[row, column])
+        best = np.lexsort((item, -score, user))
+        user, item, score = user[best], item[best], score[best]
+        rank = np.arange(len(user)) - np.searchsorted(user, user)
+        least[user[rank == top - 1]] = score[rank == top - 1]
+        user, item, score = user[rank < top], item[rank < top], score[rank < top]
+    return user, item, score
+
+
+def _best_of_block(users: DataFrame, rated: DataFrame, items: DataFrame, top: int, tasks: int) -> DataFrame:
+    """Each user's ``top`` unrated items among ``items``, one block of item factors.
+
+    Factors are few bytes but much work, so the users are dealt over ``tasks`` tasks whatever their size.
     """
-    scores = users @ items.T
-    for row, out in enumerate(rated):
-        if out is not None:
-            scores[row, out] = -np.inf
-    if scores.shape[1] > top:
-        least = -np.partition(-scores, top - 1, axis=1)[:, top - 1 : top]
-    else:
-        least = np.full((len(users), 1), -np.inf, np.float32)
-    user, item = np.nonzero((scores >= least) & (scores > -np.inf))
-    order = np.lexsort((item, -scores[user, item], user))
-    user, item = user[order], item[order]
-    place = np.arange(len(user)) - np.searchsorted(user, user)
-    user, item = user[place < top], item[place < top]
-    return user, item, scores[user, item]
-
-
-def _best_of_block(users: DataFrame, rated: DataFrame, items: DataFrame, top: int) -> DataFrame:
-    """Each user's ``top`` unrated items among ``items``, one block of item factors."""
     rows = items.orderBy("id").toArrow()  # at most about ITEM_BLOCK rows
     ids = rows["id"].to_numpy()
-    factors = np.array(rows["features"].to_pylist(), np.float32).reshape(len(ids), -1)
+    factors = rows["features"].combine_chunks().flatten().to_numpy().astype(np.float32).reshape(len(ids), -1)
     block = users.sparkSession.sparkContext.broadcast((ids, factors))
     seen = rated.join(F.broadcast(items.select(F.col("id").alias("item_id"))), "item_id").groupBy("user_id").agg(F.collect_set("item_id").alias("seen"))
-    joined = users.join(seen, F.col("id") == F.col("user_id"), "left").select("id", "features", "seen")
+    joined = users.join(seen, F.col("id") == F.col("user_id"), "left").select("id", "features", "seen").repartition(tasks, "id")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, factors = block.value
@@ -163,10 +187,12 @@ def recommend(model: ALSModel, rated: DataFrame, top: int = 10, item_block: int
     the table of all users and items never exists.
     """
     items = model.itemFactors
-    blocks = max(1, -(-items.count() // item_block))
+    n_items, n_users = items.count(), model.userFactors.count()
+    blocks = max(1, -(-n_items // item_block))
+    tasks = n_users * n_items // blocks // TASK_PAIRS + 1
     pairs = rated.select("user_id", "item_id").distinct()
     in_block = lambda k: items.where(F.pmod(F.xxhash64("id"), F.lit(blocks)) == k)
-    found = reduce(DataFrame.unionByName, [_best_of_block(model.userFactors, pairs, in_block(k), top) for k in range(blocks)])
+    found = reduce(DataFrame.unionByName, [_best_of_block(model.userFactors, pairs, in_block(k), top, tasks) for k in range(blocks)])
     best = F.row_number().over(Window.partitionBy("user_id").orderBy(F.desc("prediction"), "item_id"))
     return found.withColumn("pos", best).where(F.col("pos") <= top).select("user_id", "pos", "item_id", "prediction")
 

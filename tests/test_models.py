@@ -239,3 +239,21 @@ def test_tied_items_come_in_the_order_of_their_ids():
     users, items = np.ones((2, 1), np.float32), np.array([[1], [2], [2], [2], [0]], np.float32)
     user, item, _ = ratings.best_items(users, items, [None, np.array([1])], 2)
     assert list(zip(user.tolist(), item.tolist())) == [(0, 1), (0, 2), (1, 2), (1, 3)]
+
+
+def test_best_items_of_long_lists_equal_all_scores_sorted():
+    rng = np.random.default_rng(3)
+    users, items = rng.normal(1, 1, (40, 4)).astype(np.float32), rng.normal(0, 1, (7000, 4)).astype(np.float32)
+    rated = [None if k % 3 else rng.choice(7000, 3000, replace=False) for k in range(40)]
+    user, item, _ = ratings.best_items(users, items, rated, 10)
+    for k in range(40):
+        scores = users[k].astype(float) @ items.T.astype(float)
+        scores[rated[k] if rated[k] is not None else []] = -np.inf
+        assert item[user == k].tolist() == np.argsort(-scores)[:10].tolist()
+
+
+def test_recommending_is_dealt_over_as_many_tasks_as_asked(spark, small_dir):
+    given = read_table(spark, small_dir, "ratings")
+    model = ratings.fit_factors(ratings.observations(given))
+    found = ratings._best_of_block(model.userFactors, given.select("user_id", "item_id"), model.itemFactors, 3, tasks=7)
+    assert found.select(F.spark_partition_id()).distinct().count() == 7
