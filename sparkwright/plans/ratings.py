@@ -61,9 +61,14 @@ def factor_model(blocks: int, rank: int = RANK, reg_param: float = REG_PARAM) ->
     )
 
 
+def factor_blocks(n: int) -> int:
+    """Blocks for ``n`` observations: every pair of blocks exchanges factors, so pairs grow in proportion to them."""
+    return max(4, math.isqrt(n // 10_000))
+
+
 def fit_factors(obs: DataFrame, blocks: int | None = None, rank: int = RANK, reg_param: float = REG_PARAM) -> ALSModel:
-    """Fit the factors; ``blocks`` defaults to the session's number of shuffle partitions."""
-    blocks = blocks or int(obs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    """Fit the factors; ``blocks`` defaults to a number that suits the observations, which should be cached."""
+    blocks = blocks or factor_blocks(obs.count())
     return factor_model(blocks, rank, reg_param).fit(obs)
 
 

@@ -257,3 +257,8 @@ def test_recommending_is_dealt_over_as_many_tasks_as_asked(spark, small_dir):
     model = ratings.fit_factors(ratings.observations(given))
     found = ratings._best_of_block(model.userFactors, given.select("user_id", "item_id"), model.itemFactors, 3, tasks=7)
     assert found.select(F.spark_partition_id()).distinct().count() == 7
+
+
+def test_pairs_of_factor_blocks_grow_no_faster_than_observations():
+    assert ratings.factor_blocks(2_000_000) ** 2 <= 200
+    assert ratings.factor_blocks(200_000_000) ** 2 <= 20_000
