@@ -67,8 +67,8 @@ def factor_blocks(n: int) -> int:
 
 
 def fit_factors(obs: DataFrame, blocks: int | None = None, rank: int = RANK, reg_param: float = REG_PARAM) -> ALSModel:
-    """Fit the factors; ``blocks`` defaults to a number that suits the observations, which should be cached."""
-    blocks = blocks or factor_blocks(obs.count())
+    """Fit the factors; ``blocks`` defaults to the session's number of shuffle partitions."""
+    blocks = blocks or int(obs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return factor_model(blocks, rank, reg_param).fit(obs)
 
 
@@ -231,15 +231,16 @@ def backtest(ratings: DataFrame, path: str, settings: Sequence[tuple[int, float]
     learned, compared = as_seen(0, HELD_OUT), as_seen(0, COMPARED)
     predictions, errors = as_seen(HELD_OUT, 100).select("user_id", "item_id", "rating", F.lit(None).cast("double").alias("prediction")), []
     with cached(compared):
-        if not compared.isEmpty():
+        n = compared.count()
+        if n:
             for rank, reg_param in settings:
-                model = fit_factors(compared, rank=rank, reg_param=reg_param)
+                model = fit_factors(compared, factor_blocks(n), rank=rank, reg_param=reg_param)
                 errors.append((rank, reg_param, scored(model, as_seen(COMPARED, HELD_OUT)).agg(F.sqrt(F.avg(square))).first()[0]))
     write_table(spark.createDataFrame(errors, "rank int, reg_param double, rmse double").coalesce(1), out("settings"))
     if not learned.isEmpty():
         rank, reg_param, _ = min(errors or [(*settings[0], None)], key=lambda e: math.inf if e[2] is None else e[2])
         with cached(learned):
-            model = fit_factors(learned, rank=rank, reg_param=reg_param)
+            model = fit_factors(learned, factor_blocks(learned.count()), rank=rank, reg_param=reg_param)
         model.write().overwrite().save(out("model"))
         predictions = scored(model, as_seen(HELD_OUT, 100))
     return spark.read.parquet(write_table(predictions, out("predictions")))
