@@ -2,24 +2,24 @@
 
 from __future__ import annotations
 
-from sparkwright.plans.bank_sql import BANK_INGEST_SQL
+from sparkwright.plans import bank_sql
 from sparkwright.plans.bank import BANK_HEADER
-from sparkwright.plans.cars_sql import CAR_INGEST_SQL
-from sparkwright.plans.credit_sql import CREDIT_INGEST_SQL
-from sparkwright.plans.flowers_sql import FLOWER_INGEST_SQL
-from sparkwright.plans.mpg_sql import MPG_CLEAN_SQL
-from sparkwright.plans.sms_sql import SMS_INGEST_SQL
-from sparkwright.plans.staff_sql import STAFF_INGEST_SQL
+from sparkwright.plans import cars_sql
+from sparkwright.plans import credit_sql
+from sparkwright.plans import flowers_sql
+from sparkwright.plans import mpg_sql
+from sparkwright.plans import sms_sql
+from sparkwright.plans import staff_sql
 
 # Each source with the lines that its rules drop and the rows that they type.
 _SOURCES = [
-    ("card_lines", "contains(line, 'EDUCATION') OR contains(line, 'aaaaaa') OR line IS NULL", CREDIT_INGEST_SQL),
-    ("bank_lines", f"line = '{BANK_HEADER}' OR line IS NULL", BANK_INGEST_SQL),
-    ("sms_lines", "false", SMS_INGEST_SQL),
-    ("car_lines", "line = (SELECT line FROM car_lines ORDER BY line_id LIMIT 1) OR line IS NULL", CAR_INGEST_SQL),
-    ("mpg_lines", "contains(line, 'CYLINDERS') OR line IS NULL", MPG_CLEAN_SQL),
-    ("flower_lines", "line = (SELECT line FROM flower_lines ORDER BY line_id LIMIT 1) OR line IS NULL", FLOWER_INGEST_SQL),
-    ("staff_json", "false", STAFF_INGEST_SQL),
+    ("card_lines", "contains(line, 'EDUCATION') OR contains(line, 'aaaaaa') OR line IS NULL", credit_sql.CREDIT_INGEST_SQL),
+    ("bank_lines", f"line = '{BANK_HEADER}' OR line IS NULL", bank_sql.BANK_INGEST_SQL),
+    ("sms_lines", "false", sms_sql.SMS_INGEST_SQL),
+    ("car_lines", "line = (SELECT line FROM car_lines ORDER BY line_id LIMIT 1) OR line IS NULL", cars_sql.CAR_INGEST_SQL),
+    ("mpg_lines", "contains(line, 'CYLINDERS') OR line IS NULL", mpg_sql.MPG_CLEAN_SQL),
+    ("flower_lines", "line = (SELECT line FROM flower_lines ORDER BY line_id LIMIT 1) OR line IS NULL", flowers_sql.FLOWER_INGEST_SQL),
+    ("staff_json", "false", staff_sql.STAFF_INGEST_SQL),
 ]
 
 NIGHTLY_LOAD_SQL = " UNION ALL ".join(
