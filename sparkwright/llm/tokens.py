@@ -49,6 +49,16 @@ def decode_block(n: int, planes: list[bytes]) -> np.ndarray:
     return np.ascontiguousarray(np.stack(columns, axis=1)).view("<u4").ravel()
 
 
+def id_bytes(ids: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The ids between each two bounds as binary values that share the memory of ``ids``.
+
+    Arrow's own builder would keep several times that memory for each row it has put together.
+    """
+    if 4 * len(ids) >= 1 << 31:
+        raise ValueError(f"{len(ids)} ids are too many for one binary column")
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, pa.py_buffer((4 * bounds).astype(np.int32)), pa.py_buffer(ids)])
+
+
 def separable(tokenizer: bytes) -> bool:
     """Whether single blanks between letters part a text into words that are encoded on their own.
 
@@ -192,10 +202,9 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
             for row in (batch.slice(k, 1).to_pylist()[0] for k in range(batch.num_rows)):
                 ids = np.concatenate([decode_block(**block) for block in row["blocks"]])
                 bounds = np.cumsum([0, *row["lengths"]])
-                data = memoryview(ids.tobytes())
                 yield pa.record_batch({
                     "doc_id": pa.array(row["doc_ids"], pa.int64()), "start": pa.array(bounds[:-1] + row["start"] + row["before"]),
-                    "n_tokens": pa.array(np.diff(bounds)), "ids": pa.array([data[4 * a : 4 * b] for a, b in zip(bounds[:-1], bounds[1:], strict=True)], pa.binary()),
+                    "n_tokens": pa.array(np.diff(bounds)), "ids": id_bytes(ids, bounds),
                 })
 
     return table.join(F.broadcast(before), "shard").select("start", "before", "doc_ids", "lengths", "blocks").mapInArrow(run, "doc_id bigint, start bigint, n_tokens bigint, ids binary")

@@ -22,7 +22,7 @@ from sparkwright.llm.packing import pack_documents
 from sparkwright.llm.quality_rules import quality_rules
 from sparkwright.llm.queries import packed_sequences
 from sparkwright.llm.repeats import CROWDED, Phrases, chunk_size, remove_repeated_passages
-from sparkwright.llm.tokens import read_tokens, write_tokens
+from sparkwright.llm.tokens import id_bytes, read_tokens, write_tokens
 from sparkwright.llm.toxicity import learn_toxicity, score_toxicity
 from sparkwright.llm.urls import filter_urls
 
@@ -175,6 +175,13 @@ def test_quality_rules_find_noise_at_the_end_of_good_text(spark):
     assert {r.doc_id: r.kept for r in got} == {n: n > 0 for n, _ in texts}
 
 
+def test_ids_read_back_are_not_copied():
+    ids = np.arange(10, dtype="<u4")
+    found = id_bytes(ids, np.array([0, 3, 3, 10]))
+    assert found.to_pylist() == [ids[:3].tobytes(), b"", ids[3:].tobytes()]
+    assert found.buffers()[2].address == ids.ctypes.data
+
+
 def test_token_round_trip(spark, docs, rows, tmp_path):
     from tokenizers import Tokenizer
 
