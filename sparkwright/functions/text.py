@@ -22,7 +22,7 @@ def field(fields: Column, index: int) -> Column:
 def strip_quotes(text: Column | str) -> Column:
     """Remove every double quote."""
     col = F.col(text) if isinstance(text, str) else text
-    return F.translate(col, '"', "")
+    return F.replace(col, F.lit('"'), F.lit(""))
 
 
 def count_fields(text: Column | str, sep: str = ",") -> Column:

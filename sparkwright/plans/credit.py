@@ -30,7 +30,7 @@ from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkwright.functions.numeric import is_decimal, round_to_multiple, row_mean
+from sparkwright.functions.numeric import DECIMAL_CORE, is_decimal, round_to_multiple, row_mean
 from sparkwright.functions.text import field, strip_quotes, with_fields
 from sparkwright.operators.drift import population_shift
 from sparkwright.operators.metrics import accuracy, accuracy_and_weighted_f1, confusion_counts, ordered_share
@@ -58,6 +58,9 @@ CREDIT_ROW_COLUMNS = ["line_id", "batch_name", *CARD_FIELDS]
 HEADER_MARKER = "EDUCATION"
 JUNK_MARKER = "aaaaaa"
 VALID_SEX = ["1", "2", "M", "F"]
+# A whole valid line without quotes: blanks may surround each field, and only the custid is free text.
+_FIELD_PATTERNS = {"custid": "[^, ][^,]*+", "sex": f"(?:{'|'.join(VALID_SEX)}) *+"}
+VALID_LINE_PATTERN = "^" + ",".join(" *+" + _FIELD_PATTERNS.get(name, f"(?:{DECIMAL_CORE}) *+") for name in CARD_FIELDS) + r"\z"
 
 FEATURE_COLUMNS = [
     "line_id", "custid", "limit_bal", "sex", "education", "marriage", "age",
@@ -99,19 +102,22 @@ def classify_card_lines(lines: DataFrame) -> DataFrame:
     Header and junk lines are filtered out first (they are neither rows nor rejects).
     Quotes are removed, the line is split on commas; a valid line has exactly 25
     fields, a non-empty custid, a sex of 1, 2, M or F and decimal numbers elsewhere.
+    One pattern tells valid lines; only the others are searched field by field for the reason.
     """
     kept = lines.where(~is_dropped_line(F.col("line")))
     parts = with_fields(kept.select("line_id", "batch_name", "line"), strip_quotes("line"), ",")
-    raw = {name: F.trim(field(F.col("f"), i)) for i, name in enumerate(CARD_FIELDS)}
-    reason = F.when(F.size("f") != len(CARD_FIELDS), F.lit("field_count"))
-    reason = reason.when(raw["custid"] == "", F.lit("empty_custid"))
-    reason = reason.when(~raw["sex"].isin(VALID_SEX), F.lit("bad_sex"))
-    for name in CARD_FIELDS:
-        if name not in CARD_TEXT_FIELDS:
-            reason = reason.when(~is_decimal(raw[name], trim=False), F.lit(f"not_numeric:{name}"))
+    # Arrays of all numbers, and of which fields are decimals, keep the generated code small enough to be compiled.
+    parts = parts.select("*", F.explode(F.array(F.transform("f", lambda x: F.trim(x).try_cast("double")))).alias("numbers"))
+    custid, sex = (F.trim(field(F.col("f"), CARD_FIELDS.index(name))) for name in ("custid", "sex"))
+    texts = [CARD_FIELDS.index(name) for name in sorted(CARD_TEXT_FIELDS)]
+    wrong = F.array_position(F.transform("f", lambda x, i: i.isin(texts) | is_decimal(x)), F.lit(False))
+    reason = F.when(strip_quotes("line").rlike(VALID_LINE_PATTERN), F.lit(None).cast("string"))
+    reason = reason.when(F.size("f") != len(CARD_FIELDS), F.lit("field_count"))
+    reason = reason.when(custid == "", F.lit("empty_custid")).when(~sex.isin(VALID_SEX), F.lit("bad_sex"))
+    reason = reason.otherwise(F.concat(F.lit("not_numeric:"), F.get(F.array(*map(F.lit, CARD_FIELDS)), (wrong - 1).cast("int"))))
     typed = [
-        raw[name].alias(name) if name in CARD_TEXT_FIELDS else raw[name].try_cast("double").alias(name)
-        for name in CARD_FIELDS
+        {"custid": custid, "sex": sex}[name].alias(name) if name in CARD_TEXT_FIELDS else F.get("numbers", F.lit(i)).alias(name)
+        for i, name in enumerate(CARD_FIELDS)
     ]
     return parts.select("line_id", "batch_name", "line", *typed, reason.alias("reason"))
 

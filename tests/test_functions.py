@@ -32,6 +32,13 @@ def test_rounding_modes(spark):
     assert [r[3] for r in rows][-2:] == [30.0, 40.0]
 
 
+def test_multiples_round_like_bround(spark):
+    values = [-0.3, -0.5, 0.49999999999999994, 4503599627370495.5, 1e300, float("inf"), float("nan"), None]
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    found = df.select(round_to_multiple("x", 1), round_half_even("x")).collect()
+    assert [repr(r[0]) for r in found] == [repr(r[1]) for r in found]
+
+
 def test_row_mean_and_fields(spark):
     df = spark.createDataFrame([(1.0, 2.0, 6.0, 'a,"b",,c,')], "a double, b double, c double, line string")
     r = df.select(

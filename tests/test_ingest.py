@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 
 from pyspark.sql import functions as F
 
@@ -32,6 +33,13 @@ def card_lines(spark):
     return spark.createDataFrame(lines, "line_id bigint, batch_name string, line string")
 
 
+def test_parsing_is_compiled(spark, capsys):
+    """The virtual machine only interprets methods of more than 8,000 bytes."""
+    credit.classify_card_lines(card_lines(spark)).explain("codegen")
+    sizes = [int(x) for x in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000
+
+
 def test_classification_reasons(spark):
     got = {r["line_id"]: r["reason"] for r in credit.classify_card_lines(card_lines(spark)).collect()}
     assert got == {
